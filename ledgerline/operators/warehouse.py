@@ -19,7 +19,8 @@ keys.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -103,23 +104,35 @@ def split_valid(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------- surrogate keys
 
 
+# Up to this many new keys are numbered by one sorted window in a single
+# task; larger sets use the distributed numbering below.
+SINGLE_TASK_KEYS = 1_000_000
+
+
 def assign_surrogate_keys(
     new_rows: DataFrame,
     key_col: str,
     order_by: Sequence[str],
     start_after: int = 0,
+    single_task_keys: int = SINGLE_TASK_KEYS,
 ) -> DataFrame:
     """Number ``new_rows`` as ``start_after + 1 ...`` in ``order_by`` order, without gaps.
 
-    A global ``row_number`` would pull every row into one task. Instead the
-    rows are range-partitioned and sorted, each row gets its position inside
-    its partition from ``monotonically_increasing_id`` (partition index in the
-    upper bits), and a per-partition offset is added. The numbered rows are
-    checkpointed first so both uses see the same partitioning; the offset
-    table has one row per partition, a size bounded by the partition count,
-    and is broadcast.
+    ``order_by`` must identify a row. When the set holds at most
+    ``single_task_keys`` rows (checked with a bounded count), one sorted
+    window numbers it; its order is total, so a recomputation gives the same
+    keys. Larger sets are range-partitioned and sorted, each row takes its
+    position inside its partition from ``monotonically_increasing_id``
+    (partition index in the upper bits), and a per-partition offset is
+    added. Those numbered rows are checkpointed first so both uses see the
+    same partitioning; the offset table has one row per partition, a size
+    bounded by the partition count, and is broadcast.
     """
     order_cols = list(order_by)
+    if new_rows.limit(single_task_keys + 1).count() <= single_task_keys:
+        w = Window.orderBy(*order_cols)
+        key = (F.lit(start_after) + F.row_number().over(w)).cast("long")
+        return new_rows.select(key.alias(key_col), *new_rows.columns)
     ordered = new_rows.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
     numbered = cut_lineage(ordered.withColumn("_mid", F.monotonically_increasing_id()))
     pid = F.shiftright(F.col("_mid"), 33)
@@ -371,13 +384,20 @@ def _append_new_keys(
     keyed.write.mode("append").parquet(path)
 
 
+def _run_concurrently(steps: Sequence[Callable[[], None]]) -> None:
+    """Run independent write steps as concurrent Spark jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def load_batch(
     spark: SparkSession,
     location: str,
     batch: DataFrame,
     batch_label: str,
     customer_rule: str = "first_batch",
-) -> dict[str, int]:
+) -> None:
     """Load one delivery into the warehouse at ``location``; idempotent.
 
     Steps: validate (a key-rule failure raises before anything is written),
@@ -385,7 +405,6 @@ def load_batch(
     table, append unseen dimension rows, append unseen facts, log the batch.
     Every append is an anti-join against what is already stored, so a rerun
     after a stop at any step completes the batch without doubling rows.
-    Returns row counts of the run.
     """
     paths = table_paths(location)
     lines = batch.select(*BUSINESS_COLUMNS, "batch_id", "received_at")
@@ -395,50 +414,66 @@ def load_batch(
     customers = customer_first_variants(valid, customer_rule)
     if existing_customers is not None:
         customers = customers.join(existing_customers.select("customer_id"), "customer_id", "left_anti")
-    customers = cut_lineage(customers)
     if customer_rule == "first_batch":
         raise_on_customer_conflicts(customers)
 
-    (
-        bad.withColumn("batch_label", F.lit(batch_label))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_label")
-        .parquet(paths["quarantine"])
-    )
-    valid.select(*BUSINESS_COLUMNS, "batch_id", "received_at").write.mode("overwrite").parquet(paths["staging"])
+    def write_quarantine() -> None:
+        (
+            bad.withColumn("batch_label", F.lit(batch_label))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_label")
+            .parquet(paths["quarantine"])
+        )
+
+    def write_staging() -> None:
+        valid.select(*BUSINESS_COLUMNS, "batch_id", "received_at").write.mode("overwrite").parquet(paths["staging"])
+
+    _run_concurrently([write_quarantine, write_staging])
     staged = spark.read.parquet(paths["staging"])
 
-    _append_new_keys(
-        customers.select(*CUSTOMER_ATTRS), existing_customers, "customer_key", ["customer_id"], paths["dim_customer"]
+    def append_customers() -> None:
+        _append_new_keys(
+            customers.select(*CUSTOMER_ATTRS), existing_customers, "customer_key", ["customer_id"], paths["dim_customer"]
+        )
+
+    def appender(name: str, key_col: str, natural: Sequence[str]):
+        def append() -> None:
+            existing = _existing(spark, paths[name])
+            _append_new_keys(staged.select(*natural).distinct(), existing, key_col, natural, paths[name])
+
+        return append
+
+    def append_dates() -> None:
+        existing_dates = _existing(spark, paths["dim_date"])
+        dates = date_rows(order_dates(staged))
+        if existing_dates is not None:
+            dates = dates.join(existing_dates.select("date_key"), "date_key", "left_anti")
+        dates.write.mode("append").parquet(paths["dim_date"])
+
+    # The five dimensions depend only on the staged batch: append them as
+    # concurrent jobs.
+    _run_concurrently(
+        [
+            append_customers,
+            appender("dim_product", "product_key", PRODUCT_KEY),
+            appender("dim_location", "location_key", LOCATION_KEY),
+            appender("dim_ship_mode", "ship_mode_key", SHIP_MODE_KEY),
+            append_dates,
+        ]
     )
-    for name, key_col, natural in (
-        ("dim_product", "product_key", PRODUCT_KEY),
-        ("dim_location", "location_key", LOCATION_KEY),
-        ("dim_ship_mode", "ship_mode_key", SHIP_MODE_KEY),
-    ):
-        _append_new_keys(staged.select(*natural).distinct(), _existing(spark, paths[name]), key_col, natural, paths[name])
-
-    existing_dates = _existing(spark, paths["dim_date"])
-    dates = date_rows(order_dates(staged))
-    if existing_dates is not None:
-        dates = dates.join(existing_dates.select("date_key"), "date_key", "left_anti")
-    dates.write.mode("append").parquet(paths["dim_date"])
-
-    wh = read_warehouse(spark, location) if _existing(spark, paths["fact_sales"]) is not None else None
+
+    stored_facts = _existing(spark, paths["fact_sales"])
     facts = first_received(staged)
-    if wh is not None:
-        facts = facts.join(wh.fact_sales.select(F.col("sales_key").alias("row_id")), "row_id", "left_anti")
+    if stored_facts is not None:
+        facts = facts.join(stored_facts.select(F.col("sales_key").alias("row_id")), "row_id", "left_anti")
     dims = {n: spark.read.parquet(paths[n]) for n in ("dim_customer", "dim_product", "dim_location", "dim_ship_mode")}
     new_facts = resolve_fact(facts, dims["dim_customer"], dims["dim_product"], dims["dim_location"], dims["dim_ship_mode"])
-    new_facts = cut_lineage(new_facts)
-    added = new_facts.count()
     write_fact_layout(new_facts, paths["fact_sales"], mode="append")
 
-    spark.createDataFrame(
-        [(batch_label, added)], "batch_label string, new_facts long"
-    ).withColumn("loaded_at", F.localtimestamp()).write.mode("append").parquet(paths["batch_log"])
-    return {"new_facts": added}
+    spark.createDataFrame([(batch_label,)], "batch_label string").withColumn(
+        "loaded_at", F.localtimestamp()
+    ).write.mode("append").parquet(paths["batch_log"])
 
 
 def loaded_batches(spark: SparkSession, location: str) -> set[str]:
