@@ -281,31 +281,93 @@ def resolve_fact(
 # ------------------------------------------------------------ one-shot star
 
 
+KEY_SETS: dict[str, tuple[str, ...]] = {
+    "customer": ("customer_id", "batch_id", "customer_name", "segment"),
+    "product": PRODUCT_KEY,
+    "location": LOCATION_KEY,
+    "ship_mode": SHIP_MODE_KEY,
+    "order_date": ("order_date",),
+    "ship_date": ("ship_date",),
+}
+
+
+def first_seen_keys(valid: DataFrame) -> DataFrame:
+    """Every dimension's distinct natural keys with their first batch, in one pass.
+
+    One aggregation over grouping sets (one set per dimension) reads the
+    lines once and combines map-side; ``key_set`` names the dimension of
+    each output row. Customer rows keep their batch so the first batch's
+    variants can be checked.
+    """
+    columns = sorted({c for cols in KEY_SETS.values() for c in cols})
+    sets = [[F.col(c) for c in cols] for cols in KEY_SETS.values()]
+    agg = valid.groupingSets(sets, *columns).agg(
+        F.min("batch_id").alias("first_batch"), F.grouping_id().alias("_gid")
+    )
+    gid_of = {}
+    for name, cols in KEY_SETS.items():
+        gid_of[name] = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in cols)
+    label = None
+    for name, gid in gid_of.items():
+        cond = F.col("_gid") == gid
+        label = F.when(cond, name) if label is None else label.when(cond, name)
+    return agg.withColumn("key_set", label).drop("_gid")
+
+
+def _customers_from_keys(keys: DataFrame) -> DataFrame:
+    per_batch = (
+        keys.where(F.col("key_set") == "customer")
+        .groupBy("customer_id", "batch_id")
+        .agg(F.count(F.lit(1)).alias("variants"), F.min(F.struct("customer_name", "segment")).alias("_v"))
+    )
+    first = per_batch.groupBy("customer_id").agg(F.min(F.struct("batch_id", "variants", "_v")).alias("_f"))
+    return first.select(
+        "customer_id",
+        F.col("_f.batch_id").alias("first_batch"),
+        F.col("_f.variants").alias("variants"),
+        F.col("_f._v.customer_name").alias("customer_name"),
+        F.col("_f._v.segment").alias("segment"),
+    )
+
+
 def build_star(lines: DataFrame, customer_rule: str = "first_batch") -> Warehouse:
     """The warehouse content after loading every batch of ``lines`` in order.
 
     ``lines`` carries the business columns plus ``batch_id`` and
-    ``received_at``. Raises :class:`LoadError` when a customer id enters with
-    two variants in its first batch (that batch would fail to load).
+    ``received_at``. Two passes over the lines: one aggregation of every
+    dimension's first-seen keys (small; checkpointed) and one reduction of
+    each row id to its earliest valid row (the facts). Dimensions are
+    numbered and checkpointed before the fact joins them. Raises
+    :class:`LoadError` when a customer id enters with two variants in its
+    first batch (that batch would fail to load).
     """
     valid = lines.where(is_valid_line())
-
-    customers = customer_first_variants(valid, customer_rule)
     if customer_rule == "first_batch":
+        keys = cut_lineage(first_seen_keys(valid))
+        customers = _customers_from_keys(keys)
         raise_on_customer_conflicts(customers)
-    dim_customer = assign_surrogate_keys(
-        customers.select("first_batch", *CUSTOMER_ATTRS), "customer_key", ["first_batch", "customer_id"]
-    ).drop("first_batch")
-    dim_product = assign_surrogate_keys(
-        first_seen(valid, PRODUCT_KEY), "product_key", ["first_batch", *PRODUCT_KEY]
-    ).drop("first_batch")
-    dim_location = assign_surrogate_keys(
-        first_seen(valid, LOCATION_KEY), "location_key", ["first_batch", *LOCATION_KEY]
-    ).drop("first_batch")
-    dim_ship_mode = assign_surrogate_keys(
-        first_seen(valid, SHIP_MODE_KEY), "ship_mode_key", ["first_batch", *SHIP_MODE_KEY]
-    ).drop("first_batch")
-    dim_date = date_rows(order_dates(valid))
+    else:
+        keys = cut_lineage(first_seen_keys(valid))
+        customers = customer_first_variants(valid, customer_rule)
+
+    def numbered(name: str, key_col: str, natural: Sequence[str]) -> DataFrame:
+        rows = keys.where(F.col("key_set") == name).select("first_batch", *natural)
+        return cut_lineage(assign_surrogate_keys(rows, key_col, ["first_batch", *natural]).drop("first_batch"))
+
+    dim_customer = cut_lineage(
+        assign_surrogate_keys(
+            customers.select("first_batch", *CUSTOMER_ATTRS), "customer_key", ["first_batch", "customer_id"]
+        ).drop("first_batch")
+    )
+    dim_product = numbered("product", "product_key", PRODUCT_KEY)
+    dim_location = numbered("location", "location_key", LOCATION_KEY)
+    dim_ship_mode = numbered("ship_mode", "ship_mode_key", SHIP_MODE_KEY)
+    dates = (
+        keys.where(F.col("key_set").isin("order_date", "ship_date"))
+        .select(F.coalesce("order_date", "ship_date").alias("full_date"))
+        .distinct()
+    )
+    dim_date = cut_lineage(date_rows(dates))
 
     facts = first_received(valid.select(*BUSINESS_COLUMNS, "batch_id", "received_at"))
     fact_sales = resolve_fact(facts, dim_customer, dim_product, dim_location, dim_ship_mode)

@@ -68,11 +68,15 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_dir(spark), run, *parts])
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably in the checkpoint folder and return the copy.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where a result must not be recomputed differently (numbering) or
-    where a long lineage would be replayed after a lost executor.
+    where a long lineage would be replayed after a lost executor. One job
+    writes the table; the returned DataFrame reads it with column pruning
+    and filter pushdown like any other table.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
