@@ -280,6 +280,8 @@ def state_sales_share(df: DataFrame) -> DataFrame:
     return states.select(
         "state",
         "total_sales",
-        (F.col("total_sales") / F.sum("total_sales").over(everything)).cast("double").alias("share"),
+        F.try_divide(
+            F.col("total_sales").cast("double"), F.sum("total_sales").over(everything).cast("double")
+        ).alias("share"),
         F.rank().over(ranked).alias("sales_rank"),
     )

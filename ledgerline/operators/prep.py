@@ -144,8 +144,8 @@ def add_date_features(df: DataFrame, start: str = "order_date", end: str = "ship
 
 
 def add_profit_margin(df: DataFrame, profit: str = "profit", sales: str = "sales") -> DataFrame:
-    """Profit over sales per line as a ratio; a zero or missing operand gives 0."""
-    ratio = F.try_divide(F.col(profit), F.col(sales)).cast("double")
+    """Profit over sales per line as a floating-point ratio; a zero or missing operand gives 0."""
+    ratio = F.try_divide(F.col(profit).cast("double"), F.col(sales).cast("double"))
     return df.withColumn("profit_margin", F.coalesce(ratio, F.lit(0.0)))
 
 
