@@ -282,27 +282,42 @@ def resolve_fact(
 
 
 KEY_SETS: dict[str, tuple[str, ...]] = {
-    "customer": ("customer_id", "batch_id", "customer_name", "segment"),
+    "customer": ("customer_id", "_batch_no", "customer_name", "segment"),
     "product": PRODUCT_KEY,
     "location": LOCATION_KEY,
     "ship_mode": SHIP_MODE_KEY,
     "order_date": ("order_date",),
     "ship_date": ("ship_date",),
 }
+# Deliveries are few (one per period); their ordinals are broadcast after a size check.
+MAX_BROADCAST_BATCHES = 1_000_000
+
+
+def batch_ordinals(lines: DataFrame) -> DataFrame:
+    """(batch_id, _batch_no): each delivery's position in ascending batch order, stored.
+
+    Aggregating the minimum of an integer runs as a hash aggregate, where the
+    minimum of a string needs a sort-based one; the table maps back.
+    """
+    ids = lines.select("batch_id").distinct()
+    return cut_lineage(assign_surrogate_keys(ids, "_batch_no", ["batch_id"]), "batch_ordinals")
 
 
 def first_seen_keys(valid: DataFrame) -> DataFrame:
     """Every dimension's distinct natural keys with their first batch, in one pass.
 
     One aggregation over grouping sets (one set per dimension) reads the
-    lines once and combines map-side; ``key_set`` names the dimension of
-    each output row. Customer rows keep their batch so the first batch's
-    variants can be checked.
+    lines once and combines map-side in a hash aggregate over the batch
+    ordinal; ``key_set`` names the dimension of each output row. Customer
+    rows keep their batch so the first batch's variants can be checked.
     """
+    ordinals = batch_ordinals(valid)
+    small = ordinals.limit(MAX_BROADCAST_BATCHES + 1).count() <= MAX_BROADCAST_BATCHES
+    numbered = valid.join(F.broadcast(ordinals) if small else ordinals, "batch_id")
     columns = sorted({c for cols in KEY_SETS.values() for c in cols})
     sets = [[F.col(c) for c in cols] for cols in KEY_SETS.values()]
-    agg = valid.groupingSets(sets, *columns).agg(
-        F.min("batch_id").alias("first_batch"), F.grouping_id().alias("_gid")
+    agg = numbered.groupingSets(sets, *columns).agg(
+        F.min("_batch_no").alias("_first_no"), F.grouping_id().alias("_gid")
     )
     gid_of = {}
     for name, cols in KEY_SETS.items():
@@ -311,19 +326,22 @@ def first_seen_keys(valid: DataFrame) -> DataFrame:
     for name, gid in gid_of.items():
         cond = F.col("_gid") == gid
         label = F.when(cond, name) if label is None else label.when(cond, name)
-    return agg.withColumn("key_set", label).drop("_gid")
+    names = ordinals.select(F.col("_batch_no").alias("_first_no"), F.col("batch_id").alias("first_batch"))
+    return agg.withColumn("key_set", label).drop("_gid").join(F.broadcast(names) if small else names, "_first_no")
 
 
 def _customers_from_keys(keys: DataFrame) -> DataFrame:
     per_batch = (
         keys.where(F.col("key_set") == "customer")
-        .groupBy("customer_id", "batch_id")
+        .groupBy("customer_id", "_batch_no", "first_batch")
         .agg(F.count(F.lit(1)).alias("variants"), F.min(F.struct("customer_name", "segment")).alias("_v"))
     )
-    first = per_batch.groupBy("customer_id").agg(F.min(F.struct("batch_id", "variants", "_v")).alias("_f"))
+    first = per_batch.groupBy("customer_id").agg(
+        F.min(F.struct("_batch_no", "first_batch", "variants", "_v")).alias("_f")
+    )
     return first.select(
         "customer_id",
-        F.col("_f.batch_id").alias("first_batch"),
+        F.col("_f.first_batch").alias("first_batch"),
         F.col("_f.variants").alias("variants"),
         F.col("_f._v.customer_name").alias("customer_name"),
         F.col("_f._v.segment").alias("segment"),
