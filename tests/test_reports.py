@@ -91,3 +91,21 @@ def test_top_products_per_category_plan_limits_before_shuffle(spark, sf001):
 
     plan = reports.top_products_per_category(loaded_warehouse(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_date_range_prunes_year_partitions(spark, sf001):
+    from ledgerline.plans.context import loaded_warehouse
+
+    df = reports.kpi_by_date_range(loaded_warehouse(spark, sf001), "2017-01-01", "2017-03-31")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_year" in plan and "(order_year#" in plan
+    assert "PushedFilters: [IsNotNull(order_date_key), GreaterThanOrEqual(order_date_key,20170101)" in plan
+
+
+def test_reports_run_without_python(spark, sf001):
+    from ledgerline.plans.context import loaded_warehouse
+
+    wh = loaded_warehouse(spark, sf001)
+    for df in (reports.customer_summary(wh), reports.kpi_category_year(wh, None), reports.monthly_growth(wh)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
