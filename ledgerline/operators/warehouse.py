@@ -401,6 +401,24 @@ def table_paths(location: str) -> dict[str, str]:
     return {name: f"{base}/{name}" for name in names}
 
 
+def write_fact_table(fact: DataFrame, table: str, bucket_by: str, buckets: int, mode: str = "overwrite") -> None:
+    """Save facts as a catalog table partitioned by ``order_year`` and bucketed on one key.
+
+    Joins and aggregations on ``bucket_by`` between tables bucketed the same
+    way then run without a shuffle of the fact.
+    """
+    cols = [*FACT_COLUMNS, "order_year"]
+    (
+        fact.select(*cols)
+        .write.mode(mode)
+        .partitionBy("order_year")
+        .bucketBy(buckets, bucket_by)
+        .sortBy("order_date_key")
+        .format("parquet")
+        .saveAsTable(table)
+    )
+
+
 def write_fact_layout(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write facts partitioned by ``order_year``, sorted by ``order_date_key`` in each partition.
 

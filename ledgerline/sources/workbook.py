@@ -93,10 +93,16 @@ def _sheet_paths(zf: zipfile.ZipFile) -> dict[str, str]:
     return out
 
 
-def read_sheet(content: bytes, sheet_name: str) -> list[list[object]] | None:
-    """Rows of one sheet as lists of cell values (str, float or None); None if absent."""
+def read_sheet(content: bytes, sheet_name: str | int) -> list[list[object]] | None:
+    """Rows of one sheet (by name, or by 0-based position) as lists of cell values
+    (str, float or None); None if absent."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         paths = _sheet_paths(zf)
+        if isinstance(sheet_name, int):
+            names = list(paths)
+            if not 0 <= sheet_name < len(names):
+                return None
+            sheet_name = names[sheet_name]
         if sheet_name not in paths:
             return None
         shared: list[str] = []
@@ -168,7 +174,7 @@ def _to_text(value: object, column: str) -> str | None:
     return str(value)
 
 
-def decode_workbook(path: str, content: bytes, sheet_name: str = "Orders") -> list[dict[str, object]]:
+def decode_workbook(path: str, content: bytes, sheet_name: str | int = "Orders") -> list[dict[str, object]]:
     """One output record per data row of the sheet, mapped by column title."""
     try:
         rows = read_sheet(content, sheet_name)
@@ -210,7 +216,7 @@ def _arrow_schema() -> pa.Schema:
     return pa.schema([pa.field(name, types[kind]) for name, kind in fields])
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch], sheet_name: str) -> Iterator[pa.RecordBatch]:
+def _decode_batches(batches: Iterator[pa.RecordBatch], sheet_name: str | int) -> Iterator[pa.RecordBatch]:
     schema = _arrow_schema()
     for batch in batches:
         records: list[dict[str, object]] = []
@@ -220,7 +226,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], sheet_name: str) -> Itera
         yield pa.RecordBatch.from_pydict(columns, schema=schema)
 
 
-def decode_workbooks(files: DataFrame, sheet_name: str = "Orders") -> DataFrame:
+def decode_workbooks(files: DataFrame, sheet_name: str | int = "Orders") -> DataFrame:
     """Decode the named sheet of every workbook in a binary-file listing.
 
     Rows carry ``problem`` = null; a workbook that lacks the sheet or cannot

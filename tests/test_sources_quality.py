@@ -132,3 +132,20 @@ def quality_valid():
     from ledgerline.functions.columns import is_valid_line
 
     return is_valid_line()
+
+
+def test_typed_csv_reader_round_trip(spark, tmp_path):
+    from ledgerline.sources.csv_extract import load_csv_typed
+
+    # A made-up extract file written for the test.
+    path = tmp_path / "orders.csv"
+    path.write_text(HEADER + "\n" + GOOD + "\n")
+    r = load_csv_typed(spark, str(path)).first()
+    assert (r.row_id, r.product_name, float(r.profit), str(r.ship_date)) == (5, 'x "y", z', -1.25, "2017-03-04")
+
+
+def test_sheet_by_position(spark):
+    book = _xlsx({"Notes": [["Row ID"], [1]], "Orders": [["Row ID"], [2]]})
+    files = spark.createDataFrame([("a.xlsx", bytearray(book))], "path string, content binary")
+    assert [r.row_id for r in workbook_rows(decode_workbooks(files, 0)).collect()] == [1]
+    assert [r.row_id for r in workbook_rows(decode_workbooks(files, 1)).collect()] == [2]

@@ -129,3 +129,15 @@ def test_orphan_facts_counts_missing_parents(spark):
     broken = type(wh)(wh.dim_customer, wh.dim_product, wh.dim_location, wh.dim_ship_mode.subtract(missing), wh.dim_date, wh.fact_sales)
     counts = {r.constraint_name: r.orphans for r in reports.orphan_facts(broken).collect()}
     assert counts["fk_ship_mode"] == 1 and counts["fk_customer"] == 0
+
+
+def test_create_warehouse_registers_tables_and_keeps_data(spark):
+    from ledgerline.operators.catalog import create_warehouse
+
+    location = work_path(spark, "catalog")
+    write_warehouse(build_star(lines_df(spark, [line(row_id=1), line(row_id=2, order_id="O2")])), location)
+    names = create_warehouse(spark, "retail_test", location)
+    assert len(names) == 7
+    assert spark.sql("SELECT count(*) AS n FROM retail_test.fact_sales").first().n == 2
+    create_warehouse(spark, "retail_test", location)
+    assert spark.table("retail_test.dim_customer").count() == 1
