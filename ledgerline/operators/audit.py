@@ -3,8 +3,9 @@
 The warehouse keeps the first valid version of every line and customer.
 These reports make the rest visible: per-batch reconciliation, later
 corrections, changed customer attributes, product variants and late rows.
-Each is a few hash aggregations keyed by row id, customer or batch; the
-hot customer only ever meets map-side combining, never a single task.
+Each is a few aggregations keyed by row id, customer or batch, with first
+batches taken over batch ordinals so they stay hash aggregates; the hot
+customer only ever meets map-side combining, never a single task.
 """
 
 from __future__ import annotations
@@ -13,7 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import PRODUCT_KEY, is_valid_line
-from ledgerline.operators.warehouse import assign_surrogate_keys, customer_first_variants
+from ledgerline.operators.warehouse import (
+    assign_surrogate_keys,
+    batch_of_number,
+    with_batch_numbers,
+)
 
 
 def batch_reconciliation(lines: DataFrame) -> DataFrame:
@@ -86,13 +91,19 @@ def ignored_corrections(lines: DataFrame) -> DataFrame:
 
 def customer_attribute_changes(lines: DataFrame) -> DataFrame:
     """(customer, name, segment) pairs in valid rows that differ from the loaded pair."""
-    valid = lines.where(is_valid_line())
-    loaded = customer_first_variants(valid).select(
-        "customer_id", F.col("customer_name").alias("loaded_name"), F.col("segment").alias("loaded_segment")
-    )
+    valid, ordinals = with_batch_numbers(lines.where(is_valid_line()))
     pairs = valid.groupBy("customer_id", "customer_name", "segment").agg(
-        F.min("batch_id").alias("first_batch_id"), F.count(F.lit(1)).alias("rows")
+        F.min("_batch_no").alias("_first_no"), F.count(F.lit(1)).alias("rows")
+    )
+    # The loaded pair is the (smallest) pair of the customer's first batch.
+    first = pairs.groupBy("customer_id").agg(F.min("_first_no").alias("_first_no"))
+    loaded = (
+        pairs.join(first, ["customer_id", "_first_no"])
+        .groupBy("customer_id")
+        .agg(F.min(F.struct("customer_name", "segment")).alias("_l"))
+        .select("customer_id", F.col("_l.customer_name").alias("loaded_name"), F.col("_l.segment").alias("loaded_segment"))
     )
+    pairs = batch_of_number(pairs, ordinals, "_first_no", "first_batch_id")
     return (
         pairs.join(loaded, "customer_id")
         .where((F.col("customer_name") != F.col("loaded_name")) | (F.col("segment") != F.col("loaded_segment")))
@@ -111,13 +122,13 @@ def customer_attribute_changes(lines: DataFrame) -> DataFrame:
 def product_name_variants(lines: DataFrame) -> DataFrame:
     """Product ids seen under two or more (name, category, sub-category) tuples,
     each tuple with its first batch and row count."""
-    tuples = (
-        lines.where(is_valid_line())
-        .groupBy(*PRODUCT_KEY)
-        .agg(F.min("batch_id").alias("first_batch_id"), F.count(F.lit(1)).alias("rows"))
-    )
+    valid, ordinals = with_batch_numbers(lines.where(is_valid_line()))
+    tuples = valid.groupBy(*PRODUCT_KEY).agg(F.min("_batch_no").alias("_first_no"), F.count(F.lit(1)).alias("rows"))
     n = F.count(F.lit(1)).over(Window.partitionBy("product_id"))
-    return tuples.withColumn("_n", n).where(F.col("_n") > 1).drop("_n")
+    multi = tuples.withColumn("_n", n).where(F.col("_n") > 1).drop("_n")
+    return batch_of_number(multi, ordinals, "_first_no", "first_batch_id").select(
+        *PRODUCT_KEY, "first_batch_id", "rows"
+    )
 
 
 def late_arrivals(lines: DataFrame, threshold_days: int = 30) -> DataFrame:
@@ -138,10 +149,9 @@ def customer_key_assignment(lines: DataFrame) -> DataFrame:
     Each batch's unseen ids are numbered after the largest key so far; in one
     pass that is the numbering of ids in (first batch, id) order.
     """
-    first = (
-        lines.where(is_valid_line())
-        .groupBy("customer_id")
-        .agg(F.min("batch_id").alias("first_batch_id"))
+    valid, ordinals = with_batch_numbers(lines.where(is_valid_line()))
+    first = batch_of_number(
+        valid.groupBy("customer_id").agg(F.min("_batch_no").alias("_first_no")), ordinals, "_first_no", "first_batch_id"
     )
     return assign_surrogate_keys(first, "customer_key", ["first_batch_id", "customer_id"]).select(
         "customer_id", "customer_key", "first_batch_id"

@@ -303,6 +303,19 @@ def batch_ordinals(lines: DataFrame) -> DataFrame:
     return cut_lineage(assign_surrogate_keys(ids, "_batch_no", ["batch_id"]), "batch_ordinals")
 
 
+def with_batch_numbers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(lines with ``_batch_no``, the ordinal table) for hash-aggregated first batches."""
+    ordinals = batch_ordinals(lines)
+    small = ordinals.limit(MAX_BROADCAST_BATCHES + 1).count() <= MAX_BROADCAST_BATCHES
+    return lines.join(F.broadcast(ordinals) if small else ordinals, "batch_id"), ordinals
+
+
+def batch_of_number(df: DataFrame, ordinals: DataFrame, number_col: str, out_col: str) -> DataFrame:
+    """Replace a batch ordinal column by its ``batch_id`` (small broadcast lookup)."""
+    names = ordinals.select(F.col("_batch_no").alias(number_col), F.col("batch_id").alias(out_col))
+    return df.join(F.broadcast(names), number_col).drop(number_col)
+
+
 def first_seen_keys(valid: DataFrame) -> DataFrame:
     """Every dimension's distinct natural keys with their first batch, in one pass.
 
