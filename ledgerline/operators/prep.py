@@ -213,6 +213,7 @@ def prepare_orders(
     fill: Mapping[str, object] | None = None,
     outlier_columns: Sequence[str] = ("sales", "profit"),
     drop: Sequence[str] = ("row_id", "batch_id", "received_at"),
+    deduplicate: bool = True,
 ) -> DataFrame:
     """The preparation pipeline over delivered order lines.
 
@@ -220,13 +221,12 @@ def prepare_orders(
     columns dropped; postal code filled with '5401' unless ``fill`` says
     otherwise; sales and profit capped at their IQR fences; then shipping
     days, profit margin, calendar parts and the sales tier from the capped
-    values. The deduplicated lines are checkpointed once because the
-    quantile steps read them several times.
+    values. Pass ``deduplicate=False`` for lines already reduced to one per
+    row id. The cleaned lines are stored once because the quantile steps
+    read them several times.
     """
     fill = {"postal_code": "5401"} if fill is None else fill
-    base = lines
-    if "received_at" in lines.columns:
-        base = first_received(lines)
+    base = first_received(lines) if deduplicate else lines
     base = cut_lineage(fill_missing(drop_index_columns(base, drop), fill))
     capped = cap_outliers_iqr(base, outlier_columns)
     featured = add_profit_margin(add_date_features(capped))

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.prep import prepare_orders
 from ledgerline.operators.warehouse import Warehouse, build_star, write_warehouse
-from ledgerline.session import work_path
-from ledgerline.sources.tables import read_order_lines
+from ledgerline.session import cut_lineage, work_path
+from ledgerline.sources.tables import first_received, read_order_lines
 
 T = TypeVar("T")
 _BUILT: dict[tuple[str, str, str], object] = {}
@@ -41,13 +41,21 @@ def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return _memo(spark, source_dir, "warehouse", build)
 
 
+def unique_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One order line per row id (its earliest-received copy), stored once for reuse."""
+
+    def build() -> DataFrame:
+        return cut_lineage(first_received(read_order_lines(spark, source_dir)), "unique_lines")
+
+    return _memo(spark, source_dir, "unique", build)
+
+
 def prepared_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The exploration track's prepared order lines, stored once for reuse."""
 
     def build() -> DataFrame:
-        path = work_path(spark, "prepared_lines")
-        prepare_orders(read_order_lines(spark, source_dir)).write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+        prepared = prepare_orders(unique_lines(spark, source_dir), deduplicate=False)
+        return cut_lineage(prepared, "prepared_lines")
 
     return _memo(spark, source_dir, "prepared", build)
 

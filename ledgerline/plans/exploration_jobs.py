@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import explore, prep
-from ledgerline.plans.context import prepared_lines
+from ledgerline.plans.context import prepared_lines, unique_lines
 from ledgerline.session import work_path
-from ledgerline.sources.tables import first_received, read_order_lines
 
 
 def _prepared(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -21,7 +20,7 @@ def _prepared(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _unique_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return first_received(read_order_lines(spark, source_dir))
+    return unique_lines(spark, source_dir)
 
 
 def order_prep(spark: SparkSession, source_dir: str) -> DataFrame:
