@@ -14,11 +14,13 @@ from __future__ import annotations
 import datetime as dt
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -234,6 +236,9 @@ def decode_workbooks(files: DataFrame, sheet_name: str | int = "Orders") -> Data
     Workbooks are spread over tasks by the listing's partitions and decoded
     batch by batch into Arrow record batches with the output types.
     """
+    # Ship this module's decoding functions with the task, so executors need
+    # only the standard library and pyarrow, not an installed copy of ledgerline.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     listing = files.select("path", "content")
     return listing.mapInArrow(lambda it: _decode_batches(it, sheet_name), WORKBOOK_ROW_SCHEMA)
 
