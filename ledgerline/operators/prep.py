@@ -1,7 +1,7 @@
 """Cleaning and feature building for the exploration track.
 
-The chain mirrors a notebook's preparation of order lines: drop index
-columns, fill missing values, cap outliers at IQR fences, then derive
+The chain prepares order lines for exploration: drop index columns,
+fill missing values, cap outliers at IQR fences, then derive
 shipping days, profit margin, calendar parts and a sales tier. Quantiles are
 exact (see :func:`ledgerline.functions.quantiles.exact_quantiles`) and money
 stays decimal, so fences and capped values are exact. The few scalars a

@@ -31,7 +31,7 @@ def first_received(lines: DataFrame) -> DataFrame:
 
     A hash aggregate keeps the minimum of a struct led by ``received_at``, so
     the reduction combines map-side and never sorts a whole key group. Copies
-    with the same arrival time are identical by contract; the remaining
+    with the same row id and arrival time are identical; the remaining
     struct fields break any tie deterministically.
     """
     cols = [c for c in lines.columns if c not in ("row_id", "received_at")]
