@@ -29,10 +29,11 @@ def read_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def first_received(lines: DataFrame) -> DataFrame:
     """One row per ``row_id``: its earliest-received copy, every column unchanged.
 
-    A hash aggregate keeps the minimum of a struct led by ``received_at``, so
-    the reduction combines map-side and never sorts a whole key group. Copies
-    with the same row id and arrival time are identical; the remaining
-    struct fields break any tie deterministically.
+    An aggregation keeps the minimum of a struct led by ``received_at``: one
+    shuffle on ``row_id`` with map-side partial aggregation (a sort-based
+    aggregate, since the buffer is a struct), never a whole key group in one
+    task. Copies with the same row id and arrival time are identical; the
+    remaining struct fields break any tie deterministically.
     """
     cols = [c for c in lines.columns if c not in ("row_id", "received_at")]
     picked = lines.groupBy("row_id").agg(
