@@ -28,6 +28,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.sizing import bounded_broadcast
+from ledgerline.session import cut_lineage
+
 DEFAULT_ACCURACY = 10_000
 
 
@@ -38,10 +41,16 @@ def _prob_literal(p: float | str | Decimal) -> Column:
 
 
 def _attach(big: DataFrame, small: DataFrame, keys: list[str], global_: bool) -> DataFrame:
-    """Join per-group scalars onto rows; one-row scalars are broadcast."""
+    """Join per-group scalars onto rows.
+
+    The global case has one row and is always broadcast. Per-group tables
+    have one row per group; they are broadcast after a size check, so a
+    low-cardinality group key (one group may hold a third of the rows) never
+    becomes a sort-merge join that sends a whole group to one task.
+    """
     if global_:
         return big.join(F.broadcast(small), keys)
-    return big.join(small, keys)
+    return big.join(bounded_broadcast(small), keys)
 
 
 def exact_quantiles(
@@ -86,6 +95,8 @@ def exact_quantiles(
             (pos - F.floor(pos)).alias(f"_f{i}"),
         ]
     bounds = approx.select(*groups, "_n", *targets)
+    if not global_:
+        bounds = cut_lineage(bounds, "quantile_bounds")
 
     # Pass 2: verify that every bracket holds its target ranks; widen it if not.
     checks = []
@@ -109,6 +120,8 @@ def exact_quantiles(
             f"_f{i}",
         ]
     fixed = checked.select(*groups, "_n", *fixed_cols)
+    if not global_:
+        fixed = cut_lineage(fixed, "quantile_brackets")
 
     # Pass 3: rank the distinct values inside each bracket and pick the order statistics.
     in_bracket = []

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.numeric import round_ratio
 from ledgerline.functions.quantiles import approx_quantiles, exact_quantiles
+from ledgerline.functions.sizing import bounded_broadcast
+from ledgerline.session import cut_lineage
 
 MEASURES = ("sales", "profit", "quantity", "discount", "shipping_days", "profit_margin")
 STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
@@ -168,15 +170,17 @@ def profit_box_stats(df: DataFrame, by: str = "segment", value: str = "profit",
         (F.col("q0") - F.lit(w) * iqr).cast("double").alias("_lo"),
         (F.col("q2") + F.lit(w) * iqr).cast("double").alias("_hi"),
     )
+    fences = cut_lineage(fences, "box_fences")
     v = F.col(value).cast("double")
-    joined = data.join(fences, by)
+    joined = data.join(bounded_broadcast(fences), by)
     whiskers = joined.groupBy(by).agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("whisker_high"),
         F.count(F.lit(1)).alias("lines"),
     )
+    whiskers = cut_lineage(whiskers, "box_whiskers")
     beyond = (
-        data.join(whiskers.select(by, "whisker_low", "whisker_high"), by)
+        data.join(bounded_broadcast(whiskers.select(by, "whisker_low", "whisker_high")), by)
         .groupBy(by)
         .agg(
             F.count_if(

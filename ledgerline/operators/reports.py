@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import key_to_date
 from ledgerline.functions.numeric import percent, round_ratio
+from ledgerline.functions.sizing import bounded_broadcast
 from ledgerline.operators.warehouse import Warehouse
+from ledgerline.session import cut_lineage
 
 
 def _year(key: str = "order_date_key") -> Column:
@@ -235,8 +237,11 @@ def customers_above_segment_average(wh: Warehouse) -> DataFrame:
     per_segment = per_customer.groupBy("segment").agg(
         F.sum("customer_profit").alias("_seg_total"), F.count(F.lit(1)).alias("_seg_n")
     )
+    # Few segments, each holding many customers: broadcast the per-segment
+    # totals (size-checked) rather than shuffling customers by segment.
+    per_segment = cut_lineage(per_segment, "segment_totals")
     return (
-        per_customer.join(per_segment, "segment")
+        per_customer.join(bounded_broadcast(per_segment), "segment")
         .where(F.col("customer_profit") * F.col("_seg_n") > F.col("_seg_total"))
         .select("customer_id", "customer_name", "segment", "customer_profit")
     )

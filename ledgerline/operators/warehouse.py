@@ -37,6 +37,7 @@ from ledgerline.functions.columns import (
     is_valid_line,
 )
 from ledgerline.functions.dates import date_key, month_name
+from ledgerline.functions.sizing import bounded_broadcast
 from ledgerline.session import cut_lineage
 from ledgerline.sources.tables import first_received
 
@@ -236,9 +237,7 @@ def date_rows(dates: DataFrame) -> DataFrame:
 
 def _bounded_broadcast(dim: DataFrame, limit: int = SMALL_DIMENSION_ROWS) -> DataFrame:
     """Broadcast a dimension only after checking that it holds at most ``limit`` rows."""
-    if dim.limit(limit + 1).count() <= limit:
-        return F.broadcast(dim)
-    return dim
+    return bounded_broadcast(dim, limit)
 
 
 def resolve_fact(
