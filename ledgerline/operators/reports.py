@@ -405,7 +405,7 @@ def segment_summary(wh: Warehouse) -> DataFrame:
     agg = per_order.groupBy("segment").agg(
         F.countDistinct("customer_key").alias("num_customers"),
         F.countDistinct("order_id").alias("num_orders"),
-        F.sum("_sales").alias("total_sales"),
+        F.sum("_sales").cast("decimal(20,4)").alias("total_sales"),
     )
     return agg.select(
         "segment",
