@@ -431,21 +431,26 @@ def write_fact_table(fact: DataFrame, table: str, bucket_by: str, buckets: int,
     )
 
 
-def write_fact_layout(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_fact_layout(fact: DataFrame, path: str, mode: str = "overwrite", ordered: bool = True) -> None:
     """Write facts partitioned by ``order_year``, sorted by ``order_date_key`` in each partition.
 
     Rows are range-partitioned on (date key, sales key) so every task writes
     a contiguous date range into one or two year folders, and a single busy
     date can still split across tasks. Files in a year folder therefore hold
     ascending date keys, file after file, and a date-range filter prunes
-    both folders (by year) and row groups (by date-key statistics).
+    both folders (by year) and row groups (by date-key statistics). With
+    ``ordered=False`` (appends of one delivery) rows are spread by sales key
+    instead, and each file is sorted by date key on its own.
     """
     cols = [*FACT_COLUMNS, "order_year"] if "order_year" in fact.columns else list(FACT_COLUMNS)
-    laid_out = (
-        fact.select(*cols)
-        .repartitionByRange("order_date_key", "sales_key")
-        .sortWithinPartitions("order_date_key", "sales_key")
-    )
+    selected = fact.select(*cols)
+    if ordered:
+        spread = selected.repartitionByRange("order_date_key", "sales_key")
+    else:
+        # Appends: spread rows evenly by sales key (no sampling job); every
+        # file is still sorted by date key.
+        spread = selected.repartition("sales_key")
+    laid_out = spread.sortWithinPartitions("order_date_key", "sales_key")
     writer = laid_out.write.mode(mode)
     if "order_year" in cols:
         writer = writer.partitionBy("order_year")
@@ -579,7 +584,7 @@ def load_batch(
         facts = facts.join(stored_facts.select(F.col("sales_key").alias("row_id")), "row_id", "left_anti")
     dims = {n: spark.read.parquet(paths[n]) for n in ("dim_customer", "dim_product", "dim_location", "dim_ship_mode")}
     new_facts = resolve_fact(facts, dims["dim_customer"], dims["dim_product"], dims["dim_location"], dims["dim_ship_mode"])
-    write_fact_layout(new_facts, paths["fact_sales"], mode="append")
+    write_fact_layout(new_facts, paths["fact_sales"], mode="append", ordered=False)
 
     spark.createDataFrame([(batch_label,)], "batch_label string").withColumn(
         "loaded_at", F.localtimestamp()
