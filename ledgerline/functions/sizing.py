@@ -18,3 +18,25 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
+
+
+def without_known_keys(
+    rows: DataFrame, stored: DataFrame | None, key: str, stored_key: str | None = None, limit: int = BROADCAST_ROWS
+) -> DataFrame:
+    """``rows`` whose ``key`` does not occur in ``stored``.
+
+    A left anti join can only broadcast the stored side, so it would shuffle
+    every stored key on each call. When the new rows carry at most ``limit``
+    distinct keys, those keys are broadcast instead: a semi join scans the
+    stored keys without shuffling them and returns only the few that are
+    already there, and the anti join runs against that small set. Beyond the
+    limit the plain shuffle anti join is used.
+    """
+    if stored is None:
+        return rows
+    stored_keys = stored.select(F.col(stored_key or key).alias(key))
+    new_keys = rows.select(key).distinct()
+    if new_keys.limit(limit + 1).count() > limit:
+        return rows.join(stored_keys, key, "left_anti")
+    known = stored_keys.join(F.broadcast(new_keys), key, "left_semi").distinct()
+    return rows.join(F.broadcast(known), key, "left_anti")

@@ -37,7 +37,7 @@ from ledgerline.functions.columns import (
     is_valid_line,
 )
 from ledgerline.functions.dates import date_key, month_name
-from ledgerline.functions.sizing import bounded_broadcast
+from ledgerline.functions.sizing import bounded_broadcast, without_known_keys
 from ledgerline.session import cut_lineage
 from ledgerline.sources.tables import first_received
 
@@ -494,7 +494,12 @@ def _append_new_keys(
     path: str,
 ) -> None:
     """Append keys absent from ``existing``, numbered after its largest key."""
-    unseen = new_keys if existing is None else new_keys.join(existing.select(*natural), list(natural), "left_anti")
+    if len(natural) == 1:
+        unseen = without_known_keys(new_keys, existing, natural[0])
+    elif existing is None:
+        unseen = new_keys
+    else:
+        unseen = new_keys.join(existing.select(*natural), list(natural), "left_anti")
     keyed = assign_surrogate_keys(unseen, key_col, natural, max_key(existing, key_col))
     keyed.write.mode("append").parquet(path)
 
@@ -527,8 +532,7 @@ def load_batch(
 
     existing_customers = _existing(spark, paths["dim_customer"])
     customers = customer_first_variants(valid, customer_rule)
-    if existing_customers is not None:
-        customers = customers.join(existing_customers.select("customer_id"), "customer_id", "left_anti")
+    customers = without_known_keys(customers, existing_customers, "customer_id")
     if customer_rule == "first_batch":
         raise_on_customer_conflicts(customers)
 
@@ -579,9 +583,7 @@ def load_batch(
     )
 
     stored_facts = _existing(spark, paths["fact_sales"])
-    facts = first_received(staged)
-    if stored_facts is not None:
-        facts = facts.join(stored_facts.select(F.col("sales_key").alias("row_id")), "row_id", "left_anti")
+    facts = without_known_keys(first_received(staged), stored_facts, "row_id", "sales_key")
     dims = {n: spark.read.parquet(paths[n]) for n in ("dim_customer", "dim_product", "dim_location", "dim_ship_mode")}
     new_facts = resolve_fact(facts, dims["dim_customer"], dims["dim_product"], dims["dim_location"], dims["dim_ship_mode"])
     write_fact_layout(new_facts, paths["fact_sales"], mode="append", ordered=False)

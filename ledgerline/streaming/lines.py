@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.columns import ORDER_LINE_SCHEMA, is_valid_line
 from ledgerline.functions.numeric import percent, round_ratio
+from ledgerline.functions.sizing import without_known_keys
 from ledgerline.session import cut_lineage
 from ledgerline.sources.tables import first_received
 
@@ -70,10 +71,8 @@ def new_rows_of_epoch(batch: DataFrame, rows_path: str, epoch: int, valid_only:
     lines = batch.where(is_valid_line()) if valid_only else batch
     first = first_received(lines)
     stored = _stored(spark, rows_path)
-    if stored is not None:
-        earlier = stored.where(F.col(EPOCH) < epoch).select("row_id")
-        first = first.join(earlier, "row_id", "left_anti")
-    return first
+    earlier = None if stored is None else stored.where(F.col(EPOCH) < epoch)
+    return without_known_keys(first, earlier, "row_id")
 
 
 def start_first_lines(
