@@ -14,14 +14,18 @@ TABLES = ("order_lines", "landing_csv", "workbook_files")
 SLOW = {"warehouse_incremental_load"}
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def _duck(folder: str):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck(sf001):
+    return _duck(sf001)
+
+
 @pytest.mark.parametrize("name", [n for n in reference_sql_names() if n not in SLOW])
 def test_job_matches_reference(spark, sf001, duck, name):
     result = JOBS[name](spark, sf001)
@@ -30,3 +34,19 @@ def test_job_matches_reference(spark, sf001, duck, name):
     rows = expected.fetchall()
     assert result.columns == columns
     assert same_rows([tuple(r) for r in result.collect()], rows)
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    folder = data_root / "odd"
+    if not (folder / "order_lines.parquet").exists():
+        pytest.skip("no odd tables next to the scale folders")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", [n for n in reference_sql_names() if n not in SLOW])
+def test_job_matches_reference_on_odd_rows(spark, odd_dir, name):
+    """The same check on tables with nulls, repeated rows and repeated keys."""
+    result = JOBS[name](spark, odd_dir)
+    expected = _duck(odd_dir).execute(reference_sql(name))
+    assert same_rows([tuple(r) for r in result.collect()], expected.fetchall())
