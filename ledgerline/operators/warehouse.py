@@ -467,9 +467,11 @@ def write_warehouse(wh: Warehouse, location: str) -> Warehouse:
     return read_warehouse(spark, location)
 
 
-def read_warehouse(spark: SparkSession, location: str) -> Warehouse:
+def read_warehouse(spark: SparkSession, location: str, fact_table: str | None = None) -> Warehouse:
+    """The stored tables; the fact comes from the catalog table ``fact_table`` when given."""
     paths = table_paths(location)
-    tables = {name: spark.read.parquet(paths[name]) for name in (*DIMENSION_NAMES, "fact_sales")}
+    tables = {name: spark.read.parquet(paths[name]) for name in DIMENSION_NAMES}
+    tables["fact_sales"] = spark.table(fact_table) if fact_table else spark.read.parquet(paths["fact_sales"])
     return Warehouse(**tables)
 
 
@@ -517,6 +519,8 @@ def load_batch(
     batch: DataFrame,
     batch_label: str,
     customer_rule: str = "first_batch",
+    fact_table: str | None = None,
+    fact_buckets: int = 64,
 ) -> None:
     """Load one delivery into the warehouse at ``location``; idempotent.
 
@@ -525,6 +529,11 @@ def load_batch(
     table, append unseen dimension rows, append unseen facts, log the batch.
     Every append is an anti-join against what is already stored, so a rerun
     after a stop at any step completes the batch without doubling rows.
+
+    With ``fact_table``, facts go to that catalog table, partitioned by order
+    year and bucketed by sales key into ``fact_buckets`` buckets: the check
+    for already-loaded row ids then reads the stored keys already
+    partitioned and shuffles only the delivery, however large either is.
     """
     paths = table_paths(location)
     lines = batch.select(*BUSINESS_COLUMNS, "batch_id", "received_at")
@@ -582,11 +591,17 @@ def load_batch(
         ]
     )
 
-    stored_facts = _existing(spark, paths["fact_sales"])
+    if fact_table:
+        stored_facts = spark.table(fact_table) if spark.catalog.tableExists(fact_table) else None
+    else:
+        stored_facts = _existing(spark, paths["fact_sales"])
     facts = without_known_keys(first_received(staged), stored_facts, "row_id", "sales_key")
     dims = {n: spark.read.parquet(paths[n]) for n in ("dim_customer", "dim_product", "dim_location", "dim_ship_mode")}
     new_facts = resolve_fact(facts, dims["dim_customer"], dims["dim_product"], dims["dim_location"], dims["dim_ship_mode"])
-    write_fact_layout(new_facts, paths["fact_sales"], mode="append", ordered=False)
+    if fact_table:
+        write_fact_table(new_facts, fact_table, "sales_key", fact_buckets, mode="append")
+    else:
+        write_fact_layout(new_facts, paths["fact_sales"], mode="append", ordered=False)
 
     spark.createDataFrame([(batch_label,)], "batch_label string").withColumn(
         "loaded_at", F.localtimestamp()
@@ -607,6 +622,7 @@ def load_batches(
     lines: DataFrame,
     batch_ids: Sequence[str] | None = None,
     skip_loaded: bool = True,
+    fact_table: str | None = None,
 ) -> Warehouse:
     """Load the given batches of ``lines`` (all, by default) in ascending order.
 
@@ -620,8 +636,8 @@ def load_batches(
     for bid in sorted(batch_ids):
         if bid in done:
             continue
-        load_batch(spark, location, lines.where(F.col("batch_id") == bid), bid)
-    return read_warehouse(spark, location)
+        load_batch(spark, location, lines.where(F.col("batch_id") == bid), bid, fact_table=fact_table)
+    return read_warehouse(spark, location, fact_table)
 
 
 def star_view(wh: Warehouse) -> DataFrame:

@@ -141,3 +141,44 @@ def test_create_warehouse_registers_tables_and_keeps_data(spark):
     assert spark.sql("SELECT count(*) AS n FROM retail_test.fact_sales").first().n == 2
     create_warehouse(spark, "retail_test", location)
     assert spark.table("retail_test.dim_customer").count() == 1
+
+
+def test_load_into_bucketed_fact_table(spark):
+    rows = [
+        line(row_id=1, batch_id="B2017-01", received_at=dt.datetime(2017, 1, 5)),
+        line(row_id=2, order_id="O2", batch_id="B2017-01", received_at=dt.datetime(2017, 1, 6)),
+        line(row_id=2, order_id="O2", sales=5, batch_id="B2017-02", received_at=dt.datetime(2017, 2, 6)),
+        line(row_id=3, order_id="O3", batch_id="B2017-02", received_at=dt.datetime(2017, 2, 7)),
+    ]
+    lines = lines_df(spark, rows)
+    spark.sql("CREATE DATABASE IF NOT EXISTS bucket_test")
+    location = work_path(spark, "bucketed")
+    load_batches(spark, location, lines, fact_table="bucket_test.fact_sales")
+    wh = load_batches(spark, location, lines, skip_loaded=False, fact_table="bucket_test.fact_sales")
+    assert sorted((r.sales_key, float(r.sales)) for r in wh.fact_sales.collect()) == [(1, 100.0), (2, 100.0), (3, 100.0)]
+
+
+def test_stored_key_check_does_not_shuffle_a_bucketed_table(spark):
+    from ledgerline.functions.sizing import without_known_keys
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS bucket_plan")
+    (
+        spark.range(0, 1000).withColumnRenamed("id", "sales_key")
+        .write.mode("overwrite").bucketBy(8, "sales_key").format("parquet").saveAsTable("bucket_plan.facts")
+    )
+    rows = spark.range(990, 1010).withColumnRenamed("id", "row_id")
+    # Plan as for tables too large to broadcast.
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        out = without_known_keys(rows, spark.table("bucket_plan.facts"), "row_id", "sales_key", limit=0)
+        assert sorted(r.row_id for r in out.collect()) == list(range(1000, 1010))
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    final = plan.split("== Initial Plan ==")[0]
+    assert "Bucketed: true" in final
+    assert final.count("Exchange hashpartitioning") == 1
