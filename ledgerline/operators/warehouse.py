@@ -24,7 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import (
@@ -114,12 +114,13 @@ def assign_surrogate_keys(
     new_rows: DataFrame,
     key_col: str,
     order_by: Sequence[str],
-    start_after: int = 0,
+    start_after: int | Column = 0,
     single_task_keys: int = SINGLE_TASK_KEYS,
 ) -> DataFrame:
     """Number ``new_rows`` as ``start_after + 1 ...`` in ``order_by`` order, without gaps.
 
-    ``order_by`` must identify a row. When the set holds at most
+    ``order_by`` must identify a row; ``start_after`` is a number or a
+    scalar column (such as a subquery on the current table). When the set holds at most
     ``single_task_keys`` rows (checked with a bounded count), one sorted
     window numbers it; its order is total, so a recomputation gives the same
     keys. Larger sets are range-partitioned and sorted, each row takes its
@@ -132,7 +133,7 @@ def assign_surrogate_keys(
     order_cols = list(order_by)
     if new_rows.limit(single_task_keys + 1).count() <= single_task_keys:
         w = Window.orderBy(*order_cols)
-        key = (F.lit(start_after) + F.row_number().over(w)).cast("long")
+        key = (_start(start_after) + F.row_number().over(w)).cast("long")
         return new_rows.select(key.alias(key_col), *new_rows.columns)
     ordered = new_rows.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
     numbered = cut_lineage(ordered.withColumn("_mid", F.monotonically_increasing_id()))
@@ -142,10 +143,14 @@ def assign_surrogate_keys(
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_before"))
     keyed = numbered.join(F.broadcast(offsets), pid == F.col("_pid"))
     position = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    key = (F.lit(start_after) + F.col("_before") + position + 1).cast("long")
+    key = (_start(start_after) + F.col("_before") + position + 1).cast("long")
     return keyed.select(key.alias(key_col), *new_rows.columns)
 
 
+def _start(start_after: int | Column) -> Column:
+    return start_after if isinstance(start_after, Column) else F.lit(start_after)
+
+
 def max_key(existing: DataFrame | None, key_col: str) -> int:
     """Largest surrogate key of a table, 0 when there is none."""
     if existing is None:
@@ -254,11 +259,23 @@ def resolve_fact(
     with skew splitting otherwise). Location and ship mode are bounded and
     broadcast after a size check.
     """
+    locations = dim_location.select("location_key", *LOCATION_KEY)
+    modes = dim_ship_mode.select("ship_mode_key", *SHIP_MODE_KEY)
+    limit = SMALL_DIMENSION_ROWS
+    # Both size checks in one job: two bounded counts as scalar subqueries.
+    sizes = facts.sparkSession.range(1).select(
+        locations.limit(limit + 1).select(F.count(F.lit(1))).scalar().alias("loc"),
+        modes.limit(limit + 1).select(F.count(F.lit(1))).scalar().alias("mode"),
+    ).first()
+    if sizes.loc <= limit:
+        locations = F.broadcast(locations)
+    if sizes.mode <= limit:
+        modes = F.broadcast(modes)
     joined = (
         facts.join(dim_customer.select("customer_key", "customer_id"), "customer_id")
         .join(dim_product.select("product_key", *PRODUCT_KEY), list(PRODUCT_KEY))
-        .join(_bounded_broadcast(dim_location.select("location_key", *LOCATION_KEY)), list(LOCATION_KEY))
-        .join(_bounded_broadcast(dim_ship_mode.select("ship_mode_key", *SHIP_MODE_KEY)), list(SHIP_MODE_KEY))
+        .join(locations, list(LOCATION_KEY))
+        .join(modes, list(SHIP_MODE_KEY))
     )
     return joined.select(
         F.col("row_id").alias("sales_key"),
@@ -494,15 +511,23 @@ def _append_new_keys(
     key_col: str,
     natural: Sequence[str],
     path: str,
+    unseen_already: bool = False,
 ) -> None:
-    """Append keys absent from ``existing``, numbered after its largest key."""
-    if len(natural) == 1:
-        unseen = without_known_keys(new_keys, existing, natural[0])
-    elif existing is None:
+    """Append keys absent from ``existing``, numbered after its largest key.
+
+    The largest key enters the numbering as a scalar subquery, so it costs no
+    separate job. ``unseen_already`` says ``new_keys`` were filtered before.
+    """
+    if unseen_already or existing is None:
         unseen = new_keys
+    elif len(natural) == 1:
+        unseen = without_known_keys(new_keys, existing, natural[0])
     else:
         unseen = new_keys.join(existing.select(*natural), list(natural), "left_anti")
-    keyed = assign_surrogate_keys(unseen, key_col, natural, max_key(existing, key_col))
+    start: int | Column = 0
+    if existing is not None:
+        start = existing.select(F.coalesce(F.max(key_col), F.lit(0)).cast("long")).scalar()
+    keyed = assign_surrogate_keys(unseen, key_col, natural, start)
     keyed.write.mode("append").parquet(path)
 
 
@@ -562,7 +587,12 @@ def load_batch(
 
     def append_customers() -> None:
         _append_new_keys(
-            customers.select(*CUSTOMER_ATTRS), existing_customers, "customer_key", ["customer_id"], paths["dim_customer"]
+            customers.select(*CUSTOMER_ATTRS),
+            existing_customers,
+            "customer_key",
+            ["customer_id"],
+            paths["dim_customer"],
+            unseen_already=True,
         )
 
     def appender(name: str, key_col: str, natural: Sequence[str]):
