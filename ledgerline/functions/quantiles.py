@@ -4,8 +4,10 @@ Spark's exact ``percentile`` builds a map of every distinct value in a single
 task per group, which does not survive a large, high-cardinality column. The
 exact quantiles here use selection instead:
 
-1. one pass computes each group's count and approximate quantiles just below
-   and just above every target probability (``percentile_approx``; its rank
+1. a count of the largest group sets the sketch accuracy, so that every
+   bracket below holds at most about ten million values; one pass then
+   computes each group's count and approximate quantiles just below and
+   just above every target probability (``percentile_approx``; its rank
    error is at most ``n / accuracy``);
 2. a second pass counts, per group, the values below each lower bound and up
    to each upper bound, and widens a bound to unbounded in the rare case the
@@ -32,6 +34,10 @@ from ledgerline.functions.sizing import bounded_broadcast
 from ledgerline.session import cut_lineage
 
 DEFAULT_ACCURACY = 10_000
+# Largest number of values ranked in one task per group and probability;
+# the sketch accuracy grows with the largest group to keep brackets this narrow.
+SLICE_ROWS = 10_000_000
+MAX_ACCURACY = 100_000_000
 
 
 def _prob_literal(p: float | str | Decimal) -> Column:
@@ -53,6 +59,13 @@ def _attach(big: DataFrame, small: DataFrame, keys: list[str], global_: bool) ->
     return big.join(bounded_broadcast(small), keys)
 
 
+def _accuracy_for(vals: DataFrame, groups: list[str], accuracy: int) -> int:
+    """Sketch accuracy so that a bracket (about 6·n/accuracy values) stays within SLICE_ROWS."""
+    largest = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    needed = -(-6 * largest // SLICE_ROWS)
+    return int(min(max(accuracy, needed), MAX_ACCURACY))
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -72,6 +85,7 @@ def exact_quantiles(
     base = df.withColumn("_g", F.lit(0)) if global_ else df
     vals = base.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     k = range(len(probs))
+    accuracy = _accuracy_for(vals, groups, accuracy)
     delta = 3.0 / accuracy
     bracket_probs: list[float] = []
     for p in probs:

@@ -135,3 +135,14 @@ def test_date_features_keep_negative_durations(spark):
     df = spark.createDataFrame([(dt.date(2017, 3, 5), dt.date(2017, 3, 3))], "order_date date, ship_date date")
     r = prep.add_date_features(df).first()
     assert (r.shipping_days, r.order_month, r.order_year, r.year_month) == (-2, 3, 2017, dt.date(2017, 3, 1))
+
+
+def test_exact_quantiles_with_narrow_slices(spark, monkeypatch):
+    import ledgerline.functions.quantiles as q
+
+    monkeypatch.setattr(q, "SLICE_ROWS", 50)
+    rng = np.random.default_rng(11)
+    values = np.round(rng.normal(0, 100, 20000), 4)
+    df = spark.createDataFrame(pd.DataFrame({"v": values}))
+    r = q.exact_quantiles(df, "v", ["0.1", "0.5", "0.9"]).first()
+    assert np.allclose([r.q0, r.q1, r.q2], np.quantile(values, [0.1, 0.5, 0.9]), rtol=1e-12)
