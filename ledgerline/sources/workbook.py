@@ -239,10 +239,30 @@ def decode_workbooks(files: DataFrame, sheet_name: str | int = "Orders") -> Data
     # Ship this module's decoding functions with the task, so executors need
     # only the standard library and pyarrow, not an installed copy of ledgerline.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    listing = files.select("path", "content")
+    listing = spread_listing(files.select("path", "content"))
     return listing.mapInArrow(lambda it: _decode_batches(it, sheet_name), WORKBOOK_ROW_SCHEMA)
 
 
+def spread_listing(listing: DataFrame) -> DataFrame:
+    """Give each task a share of the workbooks when the listing has fewer splits than files.
+
+    A listing stored as one file arrives as one split, which would decode
+    every workbook in a single task; it is spread by path over up to four
+    tasks per core. A listing that already has enough splits is left as is,
+    so file contents are shuffled only when that buys parallelism.
+    """
+    spark = listing.sparkSession
+    splits = listing.rdd.getNumPartitions()
+    target = spark.sparkContext.defaultParallelism * 4
+    if splits >= target:
+        return listing
+    files = listing.limit(target + 1).count()
+    wanted = min(files, target)
+    if wanted <= splits:
+        return listing
+    return listing.repartition(wanted, "path")
+
+
 def workbook_rows(decoded: DataFrame) -> DataFrame:
     """The decoded sheet rows, without the problem column."""
     return decoded.where(F.col("problem").isNull()).drop("problem")
