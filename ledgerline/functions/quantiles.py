@@ -4,11 +4,11 @@ Spark's exact ``percentile`` builds a map of every distinct value in a single
 task per group, which does not survive a large, high-cardinality column. The
 exact quantiles here use selection instead:
 
-1. a count of the largest group sets the sketch accuracy, so that every
-   bracket below holds at most about ten million values; one pass then
-   computes each group's count and approximate quantiles just below and
-   just above every target probability (``percentile_approx``; its rank
-   error is at most ``n / accuracy``);
+1. one pass computes each group's count and approximate quantiles just
+   below and just above every target probability (``percentile_approx``;
+   its rank error is at most ``n / accuracy``); when the largest group is
+   so large that a bracket would hold more than about ten million values,
+   the pass is repeated with a sharper sketch;
 2. a second pass counts, per group, the values below each lower bound and up
    to each upper bound, and widens a bound to unbounded in the rare case the
    approximation missed the target ranks (small groups);
@@ -59,13 +59,6 @@ def _attach(big: DataFrame, small: DataFrame, keys: list[str], global_: bool) ->
     return big.join(bounded_broadcast(small), keys)
 
 
-def _accuracy_for(vals: DataFrame, groups: list[str], accuracy: int) -> int:
-    """Sketch accuracy so that a bracket (about 6·n/accuracy values) stays within SLICE_ROWS."""
-    largest = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    needed = -(-6 * largest // SLICE_ROWS)
-    return int(min(max(accuracy, needed), MAX_ACCURACY))
-
-
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -85,32 +78,38 @@ def exact_quantiles(
     base = df.withColumn("_g", F.lit(0)) if global_ else df
     vals = base.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     k = range(len(probs))
-    accuracy = _accuracy_for(vals, groups, accuracy)
-    delta = 3.0 / accuracy
-    bracket_probs: list[float] = []
-    for p in probs:
-        pf = float(p)
-        bracket_probs += [max(0.0, pf - delta), min(1.0, pf + delta)]
-
-    # Pass 1: count and approximate brackets around every target rank.
-    approx = vals.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", bracket_probs, accuracy).alias("_b"),
-    )
-    targets = []
-    for i, p in enumerate(probs):
-        pos = _prob_literal(p) * (F.col("_n") - 1)
-        lo_rank = F.floor(pos).cast("long")
-        targets += [
-            F.col("_b")[2 * i].alias(f"_lo{i}"),
-            F.col("_b")[2 * i + 1].alias(f"_hi{i}"),
-            lo_rank.alias(f"_r{i}"),
-            F.least(lo_rank + 1, F.col("_n") - 1).alias(f"_rh{i}"),
-            (pos - F.floor(pos)).alias(f"_f{i}"),
-        ]
-    bounds = approx.select(*groups, "_n", *targets)
-    if not global_:
-        bounds = cut_lineage(bounds, "quantile_bounds")
+
+    def brackets(acc: int) -> DataFrame:
+        """Pass 1: count and approximate brackets around every target rank (stored; small)."""
+        delta = 3.0 / acc
+        bracket_probs: list[float] = []
+        for p in probs:
+            pf = float(p)
+            bracket_probs += [max(0.0, pf - delta), min(1.0, pf + delta)]
+        approx = vals.groupBy(*groups).agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.percentile_approx("_v", bracket_probs, acc).alias("_b"),
+        )
+        targets = []
+        for i, p in enumerate(probs):
+            pos = _prob_literal(p) * (F.col("_n") - 1)
+            lo_rank = F.floor(pos).cast("long")
+            targets += [
+                F.col("_b")[2 * i].alias(f"_lo{i}"),
+                F.col("_b")[2 * i + 1].alias(f"_hi{i}"),
+                lo_rank.alias(f"_r{i}"),
+                F.least(lo_rank + 1, F.col("_n") - 1).alias(f"_rh{i}"),
+                (pos - F.floor(pos)).alias(f"_f{i}"),
+            ]
+        return cut_lineage(approx.select(*groups, "_n", *targets), "quantile_bounds")
+
+    bounds = brackets(accuracy)
+    # A bracket holds about 6·n/accuracy values; sharpen the sketch when the
+    # largest group would put more than SLICE_ROWS values into one ranking task.
+    largest = bounds.agg(F.max("_n")).first()[0] or 0
+    needed = -(-6 * largest // SLICE_ROWS)
+    if needed > accuracy:
+        bounds = brackets(int(min(needed, MAX_ACCURACY)))
 
     # Pass 2: verify that every bracket holds its target ranks; widen it if not.
     checks = []
@@ -133,9 +132,7 @@ def exact_quantiles(
             f"_rh{i}",
             f"_f{i}",
         ]
-    fixed = checked.select(*groups, "_n", *fixed_cols)
-    if not global_:
-        fixed = cut_lineage(fixed, "quantile_brackets")
+    fixed = cut_lineage(checked.select(*groups, "_n", *fixed_cols), "quantile_brackets")
 
     # Pass 3: rank the distinct values inside each bracket and pick the order statistics.
     in_bracket = []
