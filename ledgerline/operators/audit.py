@@ -86,6 +86,8 @@ def ignored_corrections(lines: DataFrame) -> DataFrame:
             F.col("_l.profit").alias("loaded_profit"),
             F.col("profit").alias("later_profit"),
         )
+        # Exact copies of one later delivery (same row id and arrival) report once.
+        .distinct()
     )
 
 
