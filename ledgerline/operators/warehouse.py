@@ -9,9 +9,10 @@ ascending ``batch_id`` is a function of each key's *first* appearance:
 - a product, location or ship mode enters in its first batch;
 - a fact is its ``row_id``'s earliest-received valid row.
 
-:func:`build_star` computes that final content in one pass of hash
-aggregations (map-side combined, no per-batch loop), and numbers surrogate
-keys in (first batch, natural key) order. :func:`load_batch` is the
+:func:`build_star` computes that final content in two passes, with no
+per-batch loop: one grouping-sets aggregation of every dimension's
+first-seen keys and one reduction of each row id to its earliest valid row.
+It numbers surrogate keys in (first batch, natural key) order. :func:`load_batch` is the
 incremental loader for a single delivery; it numbers each batch's new keys
 in natural-key order after the current maximum, so both paths give the same
 keys.
