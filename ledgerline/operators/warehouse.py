@@ -455,7 +455,10 @@ def write_fact_layout(fact: DataFrame, path: str, mode: str = "overwrite", order
         # Appends: spread rows evenly by sales key (no sampling job); every
         # file is still sorted by date key.
         spread = selected.repartition("sales_key")
-    laid_out = spread.sortWithinPartitions("order_date_key", "sales_key")
+    # Leading with the partition column keeps the writer from re-sorting each
+    # task by year alone, which would lose the date order inside a year.
+    order = ["order_year", "order_date_key", "sales_key"] if "order_year" in cols else ["order_date_key", "sales_key"]
+    laid_out = spread.sortWithinPartitions(*order)
     writer = laid_out.write.mode(mode)
     if "order_year" in cols:
         writer = writer.partitionBy("order_year")

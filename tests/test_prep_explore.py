@@ -146,3 +146,12 @@ def test_exact_quantiles_with_narrow_slices(spark, monkeypatch):
     df = spark.createDataFrame(pd.DataFrame({"v": values}))
     r = q.exact_quantiles(df, "v", ["0.1", "0.5", "0.9"]).first()
     assert np.allclose([r.q0, r.q1, r.q2], np.quantile(values, [0.1, 0.5, 0.9]), rtol=1e-12)
+
+
+def test_exploration_report_writes_every_table(spark, sf001):
+    from ledgerline.plans.exploration_jobs import EXPLORATION_REPORTS, exploration_report
+
+    got = {r.report: r.rows for r in exploration_report(spark, sf001).collect()}
+    assert set(got) == set(EXPLORATION_REPORTS)
+    assert got["kpi_summary"] == 6 and got["describe_numeric"] == 8 and got["sales_tier_counts"] == 3
+    assert all(n > 0 for n in got.values())

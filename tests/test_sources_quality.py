@@ -149,3 +149,15 @@ def test_sheet_by_position(spark):
     files = spark.createDataFrame([("a.xlsx", bytearray(book))], "path string, content binary")
     assert [r.row_id for r in workbook_rows(decode_workbooks(files, 0)).collect()] == [1]
     assert [r.row_id for r in workbook_rows(decode_workbooks(files, 1)).collect()] == [2]
+
+
+def test_binary_file_listing_reads_workbooks(spark, tmp_path):
+    from ledgerline.sources.workbook import read_workbook_files
+
+    folder = tmp_path / "books"
+    folder.mkdir()
+    (folder / "one.xlsx").write_bytes(_xlsx({"Orders": [["Row ID"], [7]]}))
+    (folder / "notes.txt").write_text("not a workbook")
+    listing = read_workbook_files(spark, str(folder))
+    assert [r.path.rsplit("/", 1)[-1] for r in listing.collect()] == ["one.xlsx"]
+    assert [r.row_id for r in workbook_rows(decode_workbooks(listing)).collect()] == [7]

@@ -182,3 +182,25 @@ def test_stored_key_check_does_not_shuffle_a_bucketed_table(spark):
     final = plan.split("== Initial Plan ==")[0]
     assert "Bucketed: true" in final
     assert final.count("Exchange hashpartitioning") == 1
+
+
+def test_fact_layout_sorted_by_date_key_within_year(spark, sf001):
+    from pyspark.sql import Window
+
+    from ledgerline.operators.warehouse import write_fact_layout
+    from ledgerline.plans.context import loaded_warehouse
+
+    path = work_path(spark, "layout")
+    facts = loaded_warehouse(spark, sf001).fact_sales
+    write_fact_layout(facts, path)
+    back = spark.read.parquet(path)
+    assert back.count() == facts.count()
+    assert back.select("sales_key").distinct().count() == facts.count()
+    # Within every written file the date keys ascend, and each file holds one year.
+    per_file = back.withColumn("_file", F.input_file_name()).withColumn("_pos", F.monotonically_increasing_id())
+    w = Window.partitionBy("_file").orderBy("_pos")
+    steps = per_file.withColumn("_prev", F.lag("order_date_key").over(w))
+    assert steps.where(F.col("_prev") > F.col("order_date_key")).count() == 0
+    years = per_file.groupBy("_file").agg(F.countDistinct("order_year").alias("n"))
+    assert years.where("n > 1").count() == 0
+    assert all((r.order_date_key // 10000) == r.order_year for r in back.select("order_date_key", "order_year").distinct().collect())
