@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from ledgerline.operators import reports
 from ledgerline.operators.warehouse import build_star
 from tests.helpers import line, lines_df
@@ -109,3 +111,26 @@ def test_reports_run_without_python(spark, sf001):
     for df in (reports.customer_summary(wh), reports.kpi_category_year(wh, None), reports.monthly_growth(wh)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize(
+    "name, key, descending",
+    [
+        ("profit_by_region_category", lambda r: r.total_profit, True),
+        ("customer_order_counts", lambda r: r.order_count, True),
+        ("top_months", lambda r: r.sales_rank, False),
+        ("segment_summary", lambda r: r.total_sales, True),
+        ("yearly_trend", lambda r: r.calendar_year, False),
+        ("monthly_growth", lambda r: (r.calendar_year, dt.datetime.strptime(r.month_name, "%B").month), False),
+        ("profit_tiers_by_category", lambda r: (r.category, r.profit_tier), False),
+        ("subcategory_margins", lambda r: r.margin_pct, False),
+        ("monthly_sales", lambda r: r.year_month, False),
+        ("profit_by_discount", lambda r: r.discount, False),
+        ("subcategory_profit", lambda r: r.total_profit, False),
+    ],
+)
+def test_reports_come_back_in_their_order(spark, sf001, name, key, descending):
+    from ledgerline.plans.catalog import JOBS
+
+    keys = [key(r) for r in JOBS[name](spark, sf001).collect()]
+    assert keys == sorted(keys, reverse=descending)
