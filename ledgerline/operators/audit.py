@@ -61,8 +61,12 @@ def batch_reconciliation(lines: DataFrame) -> DataFrame:
 
 def ignored_corrections(lines: DataFrame) -> DataFrame:
     """Later valid copies of a loaded line whose measures differ from the loaded one."""
-    valid = lines.where(is_valid_line()).select(
-        "row_id", "batch_id", "received_at", "sales", "quantity", "discount", "profit"
+    # Exact copies collapse map-side first, so a line delivered many times
+    # reaches the join once per distinct delivery.
+    valid = (
+        lines.where(is_valid_line())
+        .select("row_id", "batch_id", "received_at", "sales", "quantity", "discount", "profit")
+        .distinct()
     )
     loaded = (
         valid.groupBy("row_id")
@@ -86,8 +90,6 @@ def ignored_corrections(lines: DataFrame) -> DataFrame:
             F.col("_l.profit").alias("loaded_profit"),
             F.col("profit").alias("later_profit"),
         )
-        # Exact copies of one later delivery (same row id and arrival) report once.
-        .distinct()
     )
 
 
