@@ -63,62 +63,81 @@ def narrow_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, sample std, min, quartiles and max per measure, to 2 places (half to even)."""
     return explore.describe_numeric(_prepared(spark, source_dir))
 
 
 def approx_describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, sample std, min, quartiles and max per measure, to 2 places (half to even)."""
     return explore.describe_numeric(_prepared(spark, source_dir), exact=False)
 
 
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Six headline KPIs as formatted text (metric, value)."""
     return explore.kpi_summary(_prepared(spark, source_dir))
 
 
 def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson correlation of every pair over the rows where both are present."""
     return explore.correlation_matrix(_prepared(spark, source_dir))
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capped sales per order month (first day of the month), ascending."""
     return explore.monthly_sales(_prepared(spark, source_dir))
 
 
 def category_sales_profit_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and profit per category, melted to (category, variable, value)."""
     return explore.category_sales_profit_long(_prepared(spark, source_dir))
 
 
 def profit_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box-plot numbers per group: quartiles, whiskers at the most extreme values within
+    ``whisker`` × IQR of the box, and the count of points beyond them.
+    """
     return explore.profit_box_stats(_prepared(spark, source_dir))
 
 
 def shipping_days_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean shipping days per ship mode (exact text), negative durations included."""
     return explore.shipping_days_by_mode(_prepared(spark, source_dir))
 
 
 def sales_tier_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines per sales tier in label order; a tier without lines shows 0."""
     return explore.sales_tier_counts(_prepared(spark, source_dir))
 
 
 def profit_by_discount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean capped profit per discount level, ascending."""
     return explore.profit_by_discount(_prepared(spark, source_dir))
 
 
 def top_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``n`` states with the largest capped sales; ties by state name."""
     return explore.top_states(_prepared(spark, source_dir))
 
 
 def subcategory_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capped profit per sub-category (category not in the key), lowest first."""
     return explore.subcategory_profit(_prepared(spark, source_dir))
 
 
 def region_mean_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region, the unweighted mean of the lines' profit-margin ratios."""
     return explore.region_mean_margin(_prepared(spark, source_dir))
 
 
 def discount_breakeven(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sub-category: the lowest discount whose mean capped profit is negative, that mean, the
+    lines at or above it, and all lines.
+    """
     return explore.discount_breakeven(_prepared(spark, source_dir))
 
 
 def state_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capped sales per state, its share of all sales and its rank (ties share a rank)."""
     return explore.state_sales_share(_prepared(spark, source_dir))
 
 

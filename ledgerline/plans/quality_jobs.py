@@ -29,20 +29,31 @@ def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def batch_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per batch: all rows, invalid rows, distinct valid ids, ids already loaded by an earlier
+    batch, new facts, and the new facts' sales and profit.
+    """
     return audit.batch_reconciliation(read_order_lines(spark, source_dir))
 
 
 def ignored_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Later valid copies of a loaded line whose measures differ from the loaded one."""
     return audit.ignored_corrections(read_order_lines(spark, source_dir))
 
 
 def customer_attribute_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(customer, name, segment) pairs in valid rows that differ from the loaded pair."""
     return audit.customer_attribute_changes(read_order_lines(spark, source_dir))
 
 
 def product_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product ids seen under two or more (name, category, sub-category) tuples, each tuple with
+    its first batch and row count.
+    """
     return audit.product_name_variants(read_order_lines(spark, source_dir))
 
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per batch: rows, rows arriving more than ``threshold_days`` after shipping (order date when
+    the ship date is missing), and the largest delay.
+    """
     return audit.late_arrivals(read_order_lines(spark, source_dir))

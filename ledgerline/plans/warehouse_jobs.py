@@ -73,97 +73,125 @@ def fact_layout_write(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category and order year: orders, units, sales, profit, margin % and mean discount."""
     return reports.kpi_category_year(_wh(spark, source_dir))
 
 
 def kpi_by_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One KPI row for the inclusive order-date range [start, end]."""
     return reports.kpi_by_date_range(_wh(spark, source_dir), "2017-01-01", "2017-12-31")
 
 
 def kpi_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The date-range KPI row of every calendar quarter from the first to the last order."""
     return reports.kpi_by_quarter(_wh(spark, source_dir))
 
 
 def sales_by_region_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per region and product category, in no set order."""
     return reports.sales_by_region_category(_wh(spark, source_dir))
 
 
 def sales_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fact with its order date, customer, product, place and ship mode."""
     return reports.sales_detail(_wh(spark, source_dir))
 
 
 def profit_by_region_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and profit per region and category, most profitable first."""
     return reports.profit_by_region_category(_wh(spark, source_dir))
 
 
 def profit_tiers_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines per category and profit tier (tiers by profit amount)."""
     return reports.profit_tiers_by_category(_wh(spark, source_dir))
 
 
 def above_average_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts whose sales exceed the mean sales of all facts, compared exactly."""
     return reports.above_average_lines(_wh(spark, source_dir))
 
 
 def customers_above_segment_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose total profit is strictly above the mean customer total of their segment."""
     return reports.customers_above_segment_average(_wh(spark, source_dir))
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``n`` product names with the largest revenue; ids sharing a name merge."""
     return reports.top_products(_wh(spark, source_dir))
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``n`` product names with the largest revenue within each category."""
     return reports.top_products_per_category(_wh(spark, source_dir))
 
 
 def customer_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every dimension customer with its distinct order count (0 without facts), most first."""
     return reports.customer_order_counts(_wh(spark, source_dir))
 
 
 def top_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months ranked by sales, keeping every month ranked ``n`` or better (ties included)."""
     return reports.top_months(_wh(spark, source_dir))
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``n`` largest spenders (ties at the cut by customer id), then ranked."""
     return reports.top_customers(_wh(spark, source_dir))
 
 
 def subcategory_margins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, profit, margin % and margin tier per category and sub-category, worst first."""
     return reports.subcategory_margins(_wh(spark, source_dir))
 
 
 def discount_by_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line count and mean discount of loss-making (profit < 0) versus profitable facts."""
     return reports.discount_by_outcome(_wh(spark, source_dir))
 
 
 def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers with facts ordered once, and how many more than once."""
     return reports.repeat_customers(_wh(spark, source_dir))
 
 
 def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per segment: customers with facts, distinct orders, sales and average order value."""
     return reports.segment_summary(_wh(spark, source_dir))
 
 
 def yearly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and profit per order year, ascending."""
     return reports.yearly_trend(_wh(spark, source_dir))
 
 
 def monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales with the previous row's sales and month-over-month growth %."""
     return reports.monthly_growth(_wh(spark, source_dir))
 
 
 def category_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category and year: sales, the previous calendar year's sales and growth %."""
     return reports.category_yoy_growth(_wh(spark, source_dir))
 
 
 def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per dimension customer: orders, lines, sales, profit, first and last order date,
+    one-time or repeat, and average order value.
+    """
     return reports.customer_summary(_wh(spark, source_dir))
 
 
 def loss_share_by_subcategory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category and sub-category: facts, loss-making facts, their share, and the mean discount
+    of loss-making versus other facts (3 places).
+    """
     return reports.loss_share_by_subcategory(_wh(spark, source_dir))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct customers and orders per order month (HyperLogLog++)."""
     return reports.approx_distinct_customers_by_month(_wh(spark, source_dir))
 
