@@ -78,7 +78,7 @@ def kpi_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_by_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One KPI row for the inclusive order-date range [start, end]."""
+    """One KPI row for the order dates of 2017, both ends included (the default range)."""
     return reports.kpi_by_date_range(_wh(spark, source_dir), "2017-01-01", "2017-12-31")
 
 
