@@ -26,7 +26,7 @@ def _extract(spark, lines):
 
 def test_csv_quotes_bom_crlf_and_rejects(spark):
     lines = [
-        "﻿" + HEADER + "\r",
+        "\ufeff" + HEADER + "\r",
         GOOD + "\r",
         "",
         HEADER,
@@ -161,3 +161,66 @@ def test_binary_file_listing_reads_workbooks(spark, tmp_path):
     listing = read_workbook_files(spark, str(folder))
     assert [r.path.rsplit("/", 1)[-1] for r in listing.collect()] == ["one.xlsx"]
     assert [r.row_id for r in workbook_rows(decode_workbooks(listing)).collect()] == [7]
+
+
+def _python_good_records(table) -> list[tuple]:
+    """Line-by-line parse with the csv module and the staging rules (brute force)."""
+    import csv
+    import datetime as dt
+    import re
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+    from ledgerline.functions.columns import BUSINESS_COLUMNS, STAGING_SCHEMA, TEXT_LIMITS
+
+    out = []
+    for _, group in table.sort_values(["file_name", "line_no"]).groupby("file_name"):
+        header = None
+        for line_no, line in zip(group.line_no, group.line):
+            text = line[1:] if line.startswith("\ufeff") else line
+            text = text[:-1] if text.endswith("\r") else text
+            if line_no == 1:
+                header = text
+                continue
+            if text == header or text.strip() == "":
+                continue
+            fields = next(csv.reader([text]))
+            if len(fields) != 21 or any(f == "" for f in fields):
+                continue
+            row = []
+            ok = True
+            for name, raw in zip(BUSINESS_COLUMNS, fields):
+                kind = STAGING_SCHEMA[name].dataType.typeName()
+                try:
+                    if kind == "date":
+                        if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", raw):
+                            raise ValueError
+                        row.append(dt.datetime.strptime(raw, "%Y-%m-%d").date())
+                    elif kind in ("long", "integer"):
+                        row.append(int(raw))
+                    elif kind == "decimal":
+                        scale = STAGING_SCHEMA[name].dataType.scale
+                        value = Decimal(raw.strip()).quantize(Decimal(1).scaleb(-scale), ROUND_HALF_UP)
+                        if abs(value) >= Decimal(10) ** (STAGING_SCHEMA[name].dataType.precision - scale):
+                            raise ValueError
+                        row.append(value)
+                    else:
+                        if len(raw) > TEXT_LIMITS.get(name, 10**9):
+                            raise ValueError
+                        row.append(raw)
+                except (ValueError, InvalidOperation):
+                    ok = False
+                    break
+            if ok:
+                out.append(tuple(row))
+    return out
+
+
+def test_csv_extract_matches_brute_force_parse(spark, sf001):
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    path = f"{sf001}/landing_csv.parquet"
+    expected = Counter(_python_good_records(pq.read_table(path).to_pandas()))
+    got = Counter(tuple(r) for r in good_records(parse_extract_lines(spark.read.parquet(path))).collect())
+    assert got == expected
