@@ -224,3 +224,25 @@ def test_csv_extract_matches_brute_force_parse(spark, sf001):
     expected = Counter(_python_good_records(pq.read_table(path).to_pandas()))
     got = Counter(tuple(r) for r in good_records(parse_extract_lines(spark.read.parquet(path))).collect())
     assert got == expected
+
+
+def test_workbook_rows_match_sheet_row_elements(spark, sf001):
+    import re
+
+    import pyarrow.parquet as pq
+
+    path = f"{sf001}/workbook_files.parquet"
+    expected = {}
+    for wb_path, content in zip(*pq.read_table(path, columns=["path", "content"]).to_pydict().values()):
+        with zipfile.ZipFile(io.BytesIO(content)) as z:
+            book = z.read("xl/workbook.xml").decode()
+            rels = z.read("xl/_rels/workbook.xml.rels").decode()
+            rid = re.search(r'<sheet[^>]*name="Orders"[^>]*r:id="([^"]+)"', book).group(1)
+            target = re.search(rf'<Relationship[^>]*Id="{rid}"[^>]*Target="([^"]+)"', rels)
+            if target is None:
+                target = re.search(rf'<Relationship[^>]*Target="([^"]+)"[^>]*Id="{rid}"', rels)
+            sheet = z.read("xl/" + target.group(1).lstrip("/").removeprefix("xl/")).decode()
+        expected[wb_path] = len(re.findall(r"<row[ >]", sheet)) - 1
+    decoded = decode_workbooks(spark.read.parquet(path))
+    got = {r.path: r["count"] for r in workbook_rows(decoded).groupBy("path").count().collect()}
+    assert got == expected
