@@ -13,6 +13,8 @@ from ledgerline.llm.decontaminate import find_passages
 from ledgerline.llm.folds import held_out
 from ledgerline.llm.language_id import identify, train
 from ledgerline.llm.line_dedup import drop_repeated_lines
+from ledgerline.llm.mixing import copy_counts
+from ledgerline.llm.near_duplicates import group_near_duplicates
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -47,3 +49,18 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     model = train(docs.where(~away))
     found = identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", away.alias("held_out"), "lang_pred", "score", "lang_spans")
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes.
+
+    The sources weigh 3, 1 and 2, repeating, and share one and a half times
+    all words; no document is taken more than twice.
+    """
+    counts = copy_counts(_table(spark, source_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2)
+    return counts.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: the group of near duplicates it belongs to, and whether it is the one to keep."""
+    return group_near_duplicates(_table(spark, source_dir, "documents"))
