@@ -6,6 +6,9 @@ result row per document, conversation or query vector.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from ledgerline.llm.language_id import identify, train
 from ledgerline.llm.line_dedup import drop_repeated_lines
 from ledgerline.llm.mixing import copy_counts
 from ledgerline.llm.near_duplicates import group_near_duplicates
+from ledgerline.llm.token_counts import count_tokens
+from ledgerline.llm.top_k import highest_products
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -64,3 +69,22 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: the group of near duplicates it belongs to, and whether it is the one to keep."""
     return group_near_duplicates(_table(spark, source_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its bytes and tokens, and whether it exceeds a context of 512 tokens.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR names.
+    """
+    definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    counted = count_tokens(_table(spark, source_dir, "documents").select("doc_id", "text"), definition)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five highest integer inner products for every fiftieth embedding, among all others."""
+    vectors = _table(spark, source_dir, "embeddings")
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    vectors = vectors.where(finite).select("vec_id", scaled.alias("vector"))
+    return highest_products(vectors, F.col("vec_id") % 50 == 0, k=5)
