@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm import toxicity
 from ledgerline.llm.decontaminate import find_passages
 from ledgerline.llm.folds import held_out
 from ledgerline.llm.language_id import identify, train
@@ -88,3 +89,13 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     vectors = vectors.where(finite).select("vec_id", scaled.alias("vector"))
     return highest_products(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: the probability that it is toxic, learned from three quarters of the labelled documents."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    away = held_out("doc_id", 4, 2)
+    labels = _table(spark, source_dir, "labels").where(~away).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.train(docs.join(labels, "doc_id"))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", away.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
