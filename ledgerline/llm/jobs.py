@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import toxicity
+from ledgerline.llm import language_model, toxicity
 from ledgerline.llm.decontaminate import find_passages
 from ledgerline.llm.folds import held_out
 from ledgerline.llm.language_id import identify, train
@@ -99,3 +99,11 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     model = toxicity.train(docs.join(labels, "doc_id"))
     scored = toxicity.score(docs, model)
     return scored.select("doc_id", away.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a language model of six sevenths of all documents."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    away = held_out("doc_id", 7, 2)
+    scored = language_model.score(docs, language_model.train(docs.where(~away)))
+    return scored.select("doc_id", away.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

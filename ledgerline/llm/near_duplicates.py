@@ -115,7 +115,7 @@ def _compare(block: pa.Table, percent: int) -> pa.Table:
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
+    """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_hash`` for every row of ``docs``.
 
     Two documents are linked if their sets of five-word shingles have at least
     ``percent`` of their union in common. ``component_id`` is the smallest
@@ -127,7 +127,8 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, doc_id: str = "doc
     component's id if the component has no other.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    signed = append_columns(docs, "text", "n_shingles long, node long, bands array<long>", _signatures)
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    signed = append_columns(hashed, "text", "n_shingles long, node long, bands array<long>", _signatures)
     signed = cut_lineage(signed.drop("text"), "signatures")
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
     buckets = cut_lineage(nodes.select("node", "doc_id", F.explode("bands").alias("band")), "bands")
@@ -167,4 +168,4 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, doc_id: str = "doc
     grouped = grouped.join(smallest, "component").select("node", "component_id")
     alone = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     found = signed.drop("bands").join(grouped, "node", "left").withColumn("component_id", alone)
-    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash")
