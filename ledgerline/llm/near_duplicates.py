@@ -29,6 +29,8 @@ PERMUTATIONS = 64
 BAND_VALUES = 4
 #: Nodes on either side of one block of comparisons.
 BLOCK = 500
+#: Size of the filter that picks candidate documents, 8 MB.
+FILTER_BITS = 1 << 26
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(1, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -59,14 +61,14 @@ def _shingle_sets(texts: pa.Array):
 
 def _signatures(texts: pa.Array) -> list[pa.Array]:
     n, width = len(texts), 2 * PERMUTATIONS // BAND_VALUES
-    sizes, content, bands, filled = np.zeros(n, np.int64), np.zeros(n, np.uint64), [], np.zeros(n + 1, np.int64)
+    sizes, content, bands, filled = np.zeros(n, np.int64), np.zeros(n, np.int64), [], np.zeros(n + 1, np.int64)
     for first, shingles, counts in _shingle_sets(texts):
         rows = np.flatnonzero(counts)
         sizes[first : first + len(counts)] = counts
         if not len(rows):
             continue
         at = np.concatenate([[0], np.cumsum(counts[rows])])[:-1]
-        content[first + rows] = mix(np.add.reduceat(mix(shingles), at) + counts[rows].astype(np.uint64))
+        content[first + rows] = _content(shingles, counts[rows])
         values = np.empty((2 * PERMUTATIONS, len(rows)), np.uint64)
         for k, factor in enumerate(_FACTORS):
             order = shingles * factor
@@ -77,18 +79,46 @@ def _signatures(texts: pa.Array) -> list[pa.Array]:
         filled[first + 1 + rows] = width
     return [
         pa.array(sizes),
-        pa.array(content.view(np.int64)),
-        pa.ListArray.from_arrays(pa.array(np.cumsum(filled), pa.int32()), pa.array(np.concatenate(bands or [content[:0]]).view(np.int64))),
+        pa.array(content),
+        pa.ListArray.from_arrays(pa.array(np.cumsum(filled), pa.int32()), pa.array(np.concatenate(bands or [np.zeros(0, np.uint64)]).view(np.int64))),
     ]
 
 
-def _full_sets(texts: pa.Array) -> list[pa.Array]:
-    parts, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
-    for _, shingles, sizes in _shingle_sets(texts):
-        parts.append(shingles)
-        counts.append(sizes)
-    offsets = pa.array(np.cumsum(np.concatenate(counts)), pa.int64())
-    return [pa.LargeListArray.from_arrays(offsets, pa.array(np.concatenate(parts).view(np.int64))).cast(pa.list_(pa.int64()))]
+def _content(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One hash for each shingle set; ``counts`` has no zeros."""
+    at = np.cumsum(counts) - counts
+    return mix(np.add.reduceat(mix(shingles), at) + counts.astype(np.uint64)).view(np.int64)
+
+
+def _full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and ``shingles`` of at least all ``nodes``, each once, without a shuffle of texts.
+
+    A bitmap of fixed size, with a bit for the last digits of each node, goes
+    to all tasks. It lets few other documents through while nodes are fewer
+    than its bits; with more of them it filters less, but loses none.
+    """
+    slot = F.pmod("node", F.lit(FILTER_BITS)) + 1
+    parts = nodes.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toLocalIterator():
+        part = np.frombuffer(row["bits"], np.uint8)
+        bits[(row["part"] - 1) * len(part) : row["part"] * len(part)] = part
+    wanted = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def run(batches):
+        for batch in batches:
+            for _, shingles, counts in _shingle_sets(batch["text"]):
+                counts = counts[counts > 0]
+                if not len(counts):
+                    continue
+                node = _content(shingles, counts)
+                place = node % FILTER_BITS
+                kept = wanted.value[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
+                offsets = pa.array(np.concatenate([[0], np.cumsum(counts[kept])]), pa.int32())
+                sets = pa.ListArray.from_arrays(offsets, pa.array(shingles[np.repeat(kept, counts)].view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(node[kept]), sets], names=["node", "shingles"])
+
+    return docs.select("text").mapInArrow(run, "node long, shingles array<long>").dropDuplicates(["node"])
 
 
 def _compare(block: pa.Table, percent: int) -> pa.Table:
@@ -131,16 +161,12 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, doc_id: str = "doc
     signed = append_columns(hashed, "text", "n_shingles long, node long, bands array<long>", _signatures)
     signed = cut_lineage(signed.drop("text"), "signatures")
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
-    buckets = cut_lineage(nodes.select("node", "doc_id", F.explode("bands").alias("band")), "bands")
+    buckets = cut_lineage(nodes.select("node", F.explode("bands").alias("band")), "bands")
     leaders = buckets.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    shared = buckets.join(leaders.select("band", "leader"), "band").select("leader", "node", "doc_id").distinct()
+    shared = buckets.join(leaders.select("band", "leader"), "band").select("leader", "node").distinct()
     shared = cut_lineage(shared, "candidates")
 
-    ids = shared.select("doc_id").distinct()
-    candidates = docs.join(ids, docs.doc_id.eqNullSafe(ids.doc_id), "left_semi")
-    sets = append_columns(append_columns(candidates, "text", "n_shingles long, node long, bands array<long>", _signatures), "text", "shingles array<long>", _full_sets)
-    sets = cut_lineage(sets.select("node", "shingles").dropDuplicates(["node"]), "sets")
-
+    sets = cut_lineage(_full_sets(docs, shared.select("node")), "sets")
     pairs = shared.where("leader <> node").select("leader", "node")
     pairs = pairs.join(sets, "node").join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("others")), "leader")
     common = F.size(F.array_intersect("shingles", "others"))
