@@ -14,8 +14,8 @@ per-batch loop: one grouping-sets aggregation of every dimension's
 first-seen keys and one reduction of each row id to its earliest valid row.
 It numbers surrogate keys in (first batch, natural key) order. :func:`load_batch` is the
 incremental loader for a single delivery; it numbers each batch's new keys
-in natural-key order after the current maximum, so both paths give the same
-keys.
+above the current maximum, in no set order. Both paths give the same rows, under
+keys of their own.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.columns import (
     BUSINESS_COLUMNS,
@@ -39,7 +40,7 @@ from ledgerline.functions.columns import (
 )
 from ledgerline.functions.dates import date_key, month_name
 from ledgerline.functions.sizing import without_known_keys
-from ledgerline.session import cut_lineage
+from ledgerline.session import cut_lineage, work_path
 from ledgerline.sources.tables import first_received
 
 DIMENSION_NAMES = ("dim_customer", "dim_product", "dim_location", "dim_ship_mode", "dim_date")
@@ -57,9 +58,6 @@ FACT_COLUMNS = (
     "discount",
     "profit",
 )
-# Dimensions whose size is bounded by the business (places, ship modes,
-# calendar days) are broadcast into the fact join after a row-count check.
-SMALL_DIMENSION_ROWS = 2_000_000
 
 
 class LoadError(RuntimeError):
@@ -242,28 +240,14 @@ def resolve_fact(
 ) -> DataFrame:
     """Look up the four surrogate keys by the full natural keys and shape fact rows.
 
-    Customer and product dimensions grow with the data, so their joins are
-    left to adaptive execution (broadcast when small at run time, shuffle
-    with skew splitting otherwise). Location and ship mode are bounded and
-    broadcast after a size check.
+    Adaptive execution decides each join by the dimension's size in bytes:
+    broadcast when small, else a shuffle with skewed keys split.
     """
-    locations = dim_location.select("location_key", *LOCATION_KEY)
-    modes = dim_ship_mode.select("ship_mode_key", *SHIP_MODE_KEY)
-    limit = SMALL_DIMENSION_ROWS
-    # Both size checks in one job: two bounded counts as scalar subqueries.
-    sizes = facts.sparkSession.range(1).select(
-        locations.limit(limit + 1).select(F.count(F.lit(1))).scalar().alias("loc"),
-        modes.limit(limit + 1).select(F.count(F.lit(1))).scalar().alias("mode"),
-    ).first()
-    if sizes.loc <= limit:
-        locations = F.broadcast(locations)
-    if sizes.mode <= limit:
-        modes = F.broadcast(modes)
     joined = (
         facts.join(dim_customer.select("customer_key", "customer_id"), "customer_id")
         .join(dim_product.select("product_key", *PRODUCT_KEY), list(PRODUCT_KEY))
-        .join(locations, list(LOCATION_KEY))
-        .join(modes, list(SHIP_MODE_KEY))
+        .join(dim_location.select("location_key", *LOCATION_KEY), list(LOCATION_KEY))
+        .join(dim_ship_mode.select("ship_mode_key", *SHIP_MODE_KEY), list(SHIP_MODE_KEY))
     )
     return joined.select(
         F.col("row_id").alias("sales_key"),
@@ -486,40 +470,44 @@ def read_warehouse(spark: SparkSession, location: str, fact_table: str | None =
 # ------------------------------------------------------ incremental loader
 
 
+#: Columns of the stored tables; with them given, opening a table reads no file.
+TABLE_SCHEMAS: dict[str, str] = {
+    "dim_customer": "customer_key long, customer_id string, customer_name string, segment string",
+    "dim_product": "product_key long, " + ", ".join(f"{c} string" for c in PRODUCT_KEY),
+    "dim_location": "location_key long, " + ", ".join(f"{c} string" for c in LOCATION_KEY),
+    "dim_ship_mode": "ship_mode_key long, " + ", ".join(f"{c} string" for c in SHIP_MODE_KEY),
+    "dim_date": "date_key int, full_date date, day_num int, month_num int, month_name string, "
+    "calendar_quarter int, calendar_year int",
+    "fact_sales": "sales_key long, order_id string, order_date_key int, ship_date_key int, customer_key long, "
+    "product_key long, location_key long, ship_mode_key long, sales decimal(10,4), quantity int, "
+    "discount decimal(4,2), profit decimal(10,4), order_year int",
+    "batch_log": "batch_label string, loaded_at timestamp_ntz",
+}
+
+
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table at ``path``, or None before its first load."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(TABLE_SCHEMAS[path.rsplit("/", 1)[-1]]).parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
 
-def _append_new_keys(
-    new_keys: DataFrame,
-    existing: DataFrame | None,
-    key_col: str,
-    natural: Sequence[str],
-    path: str,
-    unseen_already: bool = False,
-) -> None:
-    """Append keys absent from ``existing``, numbered after its largest key.
+def _append_new_keys(new_keys: DataFrame, existing: DataFrame | None, key_col: str, natural: Sequence[str], path: str) -> None:
+    """Append keys absent from ``existing``, numbered above its largest key.
 
-    The largest key enters the numbering as a scalar subquery, so it costs no
-    separate job. ``unseen_already`` says ``new_keys`` were filtered before.
+    Every task numbers its own rows from a base of its own, so a delivery of
+    any size needs no sort and no extra job; the keys are unique 64-bit
+    numbers with gaps. They are fixed once written.
     """
-    if unseen_already or existing is None:
-        unseen = new_keys
-    elif len(natural) == 1:
-        unseen = without_known_keys(new_keys, existing, natural[0])
-    else:
-        unseen = new_keys.join(existing.select(*natural), list(natural), "left_anti")
     start: int | Column = 0
     if existing is not None:
+        new_keys = new_keys.join(existing.select(*natural), list(natural), "left_anti")
         start = existing.select(F.coalesce(F.max(key_col), F.lit(0)).cast("long")).scalar()
-    keyed = assign_surrogate_keys(unseen, key_col, natural, start)
-    keyed.write.mode("append").parquet(path)
+    key = _start(start) + F.monotonically_increasing_id() + 1
+    new_keys.select(key.alias(key_col), *new_keys.columns).write.mode("append").parquet(path)
 
 
 def _run_concurrently(steps: Sequence[Callable[[], None]]) -> None:
@@ -557,7 +545,8 @@ def load_batch(
 
     existing_customers = _existing(spark, paths["dim_customer"])
     customers = customer_first_variants(valid, customer_rule)
-    customers = without_known_keys(customers, existing_customers, "customer_id")
+    if existing_customers is not None:
+        customers = customers.join(existing_customers.select("customer_id"), "customer_id", "left_anti")
     if customer_rule == "first_batch":
         raise_on_customer_conflicts(customers)
 
@@ -574,7 +563,7 @@ def load_batch(
         valid.select(*BUSINESS_COLUMNS, "batch_id", "received_at").write.mode("overwrite").parquet(paths["staging"])
 
     _run_concurrently([write_quarantine, write_staging])
-    staged = spark.read.parquet(paths["staging"])
+    staged = spark.read.schema(lines.schema).parquet(paths["staging"])
 
     def append_customers() -> None:
         _append_new_keys(
@@ -583,7 +572,6 @@ def load_batch(
             "customer_key",
             ["customer_id"],
             paths["dim_customer"],
-            unseen_already=True,
         )
 
     def appender(name: str, key_col: str, natural: Sequence[str]):
@@ -617,7 +605,7 @@ def load_batch(
     else:
         stored_facts = _existing(spark, paths["fact_sales"])
     facts = without_known_keys(first_received(staged), stored_facts, "row_id", "sales_key")
-    dims = {n: spark.read.parquet(paths[n]) for n in ("dim_customer", "dim_product", "dim_location", "dim_ship_mode")}
+    dims = {n: spark.read.schema(TABLE_SCHEMAS[n]).parquet(paths[n]) for n in ("dim_customer", "dim_product", "dim_location", "dim_ship_mode")}
     new_facts = resolve_fact(facts, dims["dim_customer"], dims["dim_product"], dims["dim_location"], dims["dim_ship_mode"])
     if fact_table:
         write_fact_table(new_facts, fact_table, "sales_key", fact_buckets, mode="append")
@@ -654,10 +642,15 @@ def load_batches(
     if batch_ids is None:
         batch_ids = [r.batch_id for r in lines.select("batch_id").distinct().orderBy("batch_id").collect()]
     done = loaded_batches(spark, location) if skip_loaded else set()
-    for bid in sorted(batch_ids):
-        if bid in done:
-            continue
-        load_batch(spark, location, lines.where(F.col("batch_id") == bid), bid, fact_table=fact_table)
+    left = sorted(set(batch_ids) - done)
+    if left:
+        # One pass deals the source out to a folder for each delivery; every run reads only its own.
+        lines = lines.select(*BUSINESS_COLUMNS, "batch_id", "received_at").where(F.col("batch_id").isin(left))
+        deliveries = work_path(spark, "deliveries")
+        lines.hint("rebalance", "batch_id").withColumn("delivery", F.col("batch_id")).write.partitionBy("delivery").parquet(deliveries)
+        folders = spark.read.schema(T.StructType([*lines.schema, T.StructField("delivery", T.StringType())])).parquet(deliveries)
+    for bid in left:
+        load_batch(spark, location, folders.where(F.col("delivery") == bid), bid, fact_table=fact_table)
     return read_warehouse(spark, location, fact_table)
 
 
