@@ -170,7 +170,7 @@ def exact_quantiles(
     result = fixed.select(*groups, "_n", *[f"_f{i}" for i in k]).join(order_stats, groups, "left")
     out = []
     for i in k:
-        a, b, f = F.col(f"_a{i}"), F.col(f"_b{i}"), F.col(f"_f{i}")
+        a, b, f = F.col(f"_a{i}"), F.col(f"_b{i}"), F.col(f"_f{i}").cast("decimal(11,10)")
         out.append((a + f * (b - a)).alias(f"q{i}"))
     keep = [] if global_ else list(group_cols)
     return result.select(*keep, F.col("_n").alias("n"), *out)

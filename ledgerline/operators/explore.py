@@ -9,6 +9,8 @@ business, not by the number of lines.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -95,10 +97,10 @@ def kpi_summary(
     values = agg.select(
         F.concat(F.lit("$"), F.format_number("s", 2)).alias("Total Revenue"),
         F.concat(F.lit("$"), F.format_number("p", 2)).alias("Total Profit"),
-        F.format_string("%.2f%%", margin).alias("Overall Profit Margin"),
+        F.when(margin.isNotNull(), F.format_string("%.2f%%", margin)).alias("Overall Profit Margin"),
         F.format_number("o", 0).alias("Total Orders"),
         F.format_number("q", 0).alias("Units Sold"),
-        F.format_string("%.1f Days", avg_days).alias("Avg Shipping Time"),
+        F.when(avg_days.isNotNull(), F.format_string("%.1f Days", avg_days)).alias("Avg Shipping Time"),
     )
     names = ["Total Revenue", "Total Profit", "Overall Profit Margin", "Total Orders", "Units Sold", "Avg Shipping Time"]
     stack = ", ".join(f"'{n}', `{n}`" for n in names)
@@ -160,22 +162,22 @@ def profit_box_stats(df: DataFrame, by: str = "segment", value: str = "profit",
     within ``whisker`` × IQR of the box, and the count of points beyond them."""
     data = df.where(F.col(by).isNotNull() & F.col(value).isNotNull()).select(by, value)
     q = exact_quantiles(data, value, ["0.25", "0.5", "0.75"], [by])
-    w = float(whisker)
+    w = F.lit(Decimal(whisker))  # exact, since capped values lie right on a fence
     iqr = F.col("q2") - F.col("q0")
     fences = q.select(
         by,
         F.col("q0").cast("double").alias("q1"),
         F.col("q1").cast("double").alias("median"),
         F.col("q2").cast("double").alias("q3"),
-        (F.col("q0") - F.lit(w) * iqr).cast("double").alias("_lo"),
-        (F.col("q2") + F.lit(w) * iqr).cast("double").alias("_hi"),
+        (F.col("q0") - w * iqr).alias("_lo"),
+        (F.col("q2") + w * iqr).alias("_hi"),
     )
     fences = cut_lineage(fences, "box_fences")
     v = F.col(value).cast("double")
     joined = data.join(bounded_broadcast(fences), by)
     whiskers = joined.groupBy(by).agg(
-        F.min(F.when(v >= F.col("_lo"), v)).alias("whisker_low"),
-        F.max(F.when(v <= F.col("_hi"), v)).alias("whisker_high"),
+        F.min(F.when(F.col(value) >= F.col("_lo"), v)).alias("whisker_low"),
+        F.max(F.when(F.col(value) <= F.col("_hi"), v)).alias("whisker_high"),
         F.count(F.lit(1)).alias("lines"),
     )
     whiskers = cut_lineage(whiskers, "box_whiskers")
@@ -261,10 +263,10 @@ def discount_breakeven(df: DataFrame) -> DataFrame:
     that mean, the lines at or above it, and all lines."""
     data = df.where(F.col("discount").isNotNull() & F.col("profit").isNotNull() & F.col("sub_category").isNotNull())
     levels = data.groupBy("sub_category", "discount").agg(
-        F.avg(F.col("profit").cast("double")).alias("_avg"), F.count(F.lit(1)).alias("_n")
+        F.avg(F.col("profit").cast("double")).alias("_avg"), F.sum("profit").alias("_sum"), F.count(F.lit(1)).alias("_n")
     )
     per_sub = Window.partitionBy("sub_category")
-    first_neg = F.min(F.when(F.col("_avg") < 0, F.struct("discount", "_avg"))).over(per_sub)
+    first_neg = F.min(F.when(F.col("_sum") < 0, F.struct("discount", "_avg"))).over(per_sub)
     marked = levels.withColumn("_b", first_neg)
     return marked.groupBy("sub_category").agg(
         F.first("_b.discount").alias("breakeven_discount"),

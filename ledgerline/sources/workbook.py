@@ -115,6 +115,7 @@ def read_sheet(content: bytes, sheet_name: str | int) -> list[list[object]] | No
     rows: list[list[object]] = []
     for row in sheet.iterfind("m:sheetData/m:row", _NS):
         values: dict[int, object] = {}
+        at = -1
         for cell in row.findall("m:c", _NS):
             kind = cell.get("t", "n")
             v = cell.find("m:v", _NS)
@@ -123,7 +124,7 @@ def read_sheet(content: bytes, sheet_name: str | int) -> list[list[object]] | No
             elif kind == "inlineStr":
                 node = cell.find("m:is", _NS)
                 value = _text_of(node) if node is not None else None
-            elif kind in ("str", "e"):
+            elif kind in ("str", "e", "d"):
                 value = v.text if v is not None else None
             elif kind == "b":
                 value = float(v.text) if v is not None else None
@@ -131,7 +132,8 @@ def read_sheet(content: bytes, sheet_name: str | int) -> list[list[object]] | No
                 value = float(v.text) if v is not None and v.text not in (None, "") else None
             if value == "":
                 value = None
-            values[_column_index(cell.get("r"))] = value
+            at = _column_index(cell.get("r")) if cell.get("r") else at + 1  # cells may leave out their reference
+            values[at] = value
         width = max(values) + 1 if values else 0
         rows.append([values.get(i) for i in range(width)])
     return rows
@@ -143,7 +145,7 @@ def _to_date(value: object) -> dt.date | None:
     if isinstance(value, float):
         return dt.date(1970, 1, 1) + dt.timedelta(days=int(value) - UNIX_EPOCH_SERIAL)
     try:
-        return dt.date.fromisoformat(str(value).strip())
+        return dt.date.fromisoformat(str(value).strip()[:10])
     except ValueError:
         return None
 
@@ -180,7 +182,7 @@ def decode_workbook(path: str, content: bytes, sheet_name: str | int = "Orders")
     """One output record per data row of the sheet, mapped by column title."""
     try:
         rows = read_sheet(content, sheet_name)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError) as exc:
+    except Exception as exc:  # whatever is wrong with one file, the others must load
         return [{"path": path, "problem": f"unreadable workbook: {type(exc).__name__}"}]
     if rows is None:
         return [{"path": path, "problem": f"no sheet named {sheet_name}"}]
@@ -195,8 +197,6 @@ def decode_workbook(path: str, content: bytes, sheet_name: str | int = "Orders")
             mapping[i] = TITLE_TO_COLUMN[str(title)]
     out = []
     for row in rows[1:]:
-        if all(v is None for v in row):
-            continue
         rec: dict[str, object] = {"path": path}
         for i, column in mapping.items():
             value = row[i] if i < len(row) else None
