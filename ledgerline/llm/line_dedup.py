@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.arrow import append_columns
 from ledgerline.llm.words import NOT_SPACE, hash_words, range_hashes, text_blocks
+from ledgerline.session import cut_lineage
 
 PASSAGES = "passages array<struct<fingerprint:long,passage:long,first:int,last:int>>"
 
@@ -78,7 +79,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50, doc_id: str = "doc
     """
     key = [F.col(f"`{doc_id}`").alias("_id"), F.xxhash64(f"`{text}`").alias("_text_hash")]
     found = append_columns(docs.select(*key, F.col(f"`{text}`").alias("_text")), "_text", PASSAGES, lambda t: _passages(t, min_words))
-    passages = found.select("_id", "_text_hash", F.inline("passages"))
+    passages = cut_lineage(found.select("_id", "_text_hash", F.inline("passages")), "passages")  # read four times below
     repeated = passages.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
     passages = passages.join(repeated, "fingerprint", "left_semi")
     place = F.struct(F.col("_id").isNull().alias("no_id"), "_id", "_text_hash", "first")
