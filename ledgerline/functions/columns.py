@@ -103,21 +103,13 @@ def is_valid_line(columns: tuple[str, ...] = BUSINESS_COLUMNS) -> Column:
     Length is counted in Unicode code points, spaces included, which is what
     Spark's ``char_length`` returns for strings.
     """
-    cond = F.lit(True)
-    for name in columns:
-        cond = cond & F.col(name).isNotNull()
-        if name in TEXT_LIMITS:
-            cond = cond & (F.char_length(name) <= TEXT_LIMITS[name])
-    return cond
+    present = [f"`{name}` IS NOT NULL" for name in columns]
+    fits = [f"char_length(`{name}`) <= {TEXT_LIMITS[name]}" for name in columns if name in TEXT_LIMITS]
+    return F.expr(" AND ".join(present + fits))
 
 
 def invalid_reason() -> Column:
     """The first rule a line breaks, as text, or null for a valid line."""
-    branches = None
-    for name in BUSINESS_COLUMNS:
-        check = F.col(name).isNull()
-        reason = F.lit(f"not_null:{name}")
-        branches = F.when(check, reason) if branches is None else branches.when(check, reason)
-    for name, limit in TEXT_LIMITS.items():
-        branches = branches.when(F.char_length(name) > limit, F.lit(f"max_length:{name}"))
-    return branches
+    missing = [f"WHEN `{name}` IS NULL THEN 'not_null:{name}'" for name in BUSINESS_COLUMNS]
+    too_long = [f"WHEN char_length(`{name}`) > {limit} THEN 'max_length:{name}'" for name, limit in TEXT_LIMITS.items()]
+    return F.expr(f"CASE {' '.join(missing + too_long)} END")

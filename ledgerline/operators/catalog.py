@@ -57,3 +57,35 @@ def refresh_staging(df: DataFrame, path: str) -> DataFrame:
     """Replace all staging rows with ``df`` and return the stored table."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def create_kpi_objects(spark: SparkSession, database: str) -> None:
+    """Store the KPI view and the date-range KPI function in ``database``, replacing earlier ones.
+
+    Every session of the catalog can then, after ``USE db``, run ``SELECT *
+    FROM kpi_category_year`` and ``SELECT * FROM kpi_by_date_range(DATE
+    '2017-01-01', DATE '2017-12-31')``, both over the tables that
+    :func:`create_warehouse` registered.
+    """
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW `{database}`.kpi_category_year AS
+        SELECT category, order_year AS calendar_year,
+               count(DISTINCT order_id) AS total_orders, sum(quantity) AS total_units,
+               sum(sales) AS total_sales, sum(profit) AS total_profit,
+               CAST(round(try_divide(100 * sum(profit), sum(sales)), 2) AS DOUBLE) AS margin_pct,
+               CAST(round(try_divide(sum(discount), count(1)), 3) AS DOUBLE) AS avg_discount
+        FROM `{database}`.fact_sales JOIN `{database}`.dim_product USING (product_key)
+        GROUP BY category, order_year
+    """)
+    spark.sql(f"""
+        CREATE OR REPLACE FUNCTION `{database}`.kpi_by_date_range(period_start DATE, period_end DATE)
+        RETURNS TABLE (total_orders BIGINT, total_customers BIGINT, total_sales DECIMAL(20,4),
+                       total_profit DECIMAL(20,4), margin_pct DOUBLE, avg_order_value DOUBLE)
+        RETURN SELECT count(DISTINCT order_id), count(DISTINCT customer_key), sum(sales), sum(profit),
+                      CAST(round(try_divide(100 * sum(profit), sum(sales)), 2) AS DOUBLE),
+                      CAST(round(try_divide(sum(sales), count(DISTINCT order_id)), 2) AS DOUBLE)
+               FROM `{database}`.fact_sales
+               WHERE order_year BETWEEN year(period_start) AND year(period_end)
+                 AND order_date_key BETWEEN CAST(date_format(period_start, 'yyyyMMdd') AS INT)
+                                        AND CAST(date_format(period_end, 'yyyyMMdd') AS INT)
+    """)

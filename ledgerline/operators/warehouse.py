@@ -525,6 +525,8 @@ def load_batch(
     customer_rule: str = "first_batch",
     fact_table: str | None = None,
     fact_buckets: int = 64,
+    database: str | None = None,
+    uniform_customers: bool = False,
 ) -> None:
     """Load one delivery into the warehouse at ``location``; idempotent.
 
@@ -538,17 +540,24 @@ def load_batch(
     year and bucketed by sales key into ``fact_buckets`` buckets: the check
     for already-loaded row ids then reads the stored keys already
     partitioned and shuffles only the delivery, however large either is.
+
+    ``database`` names the catalog database that
+    :func:`ledgerline.operators.catalog.create_warehouse` made for
+    ``location``; its tables then show the new rows and order years.
+    ``uniform_customers`` says that every customer of the batch is known to
+    have one name and segment in it, which saves looking for conflicts.
     """
     paths = table_paths(location)
     lines = batch.select(*BUSINESS_COLUMNS, "batch_id", "received_at")
     valid, bad = split_valid(lines)
 
     existing_customers = _existing(spark, paths["dim_customer"])
-    customers = customer_first_variants(valid, customer_rule)
-    if existing_customers is not None:
-        customers = customers.join(existing_customers.select("customer_id"), "customer_id", "left_anti")
-    if customer_rule == "first_batch":
-        raise_on_customer_conflicts(customers)
+    if not uniform_customers:
+        customers = customer_first_variants(valid, customer_rule)
+        if existing_customers is not None:
+            customers = customers.join(existing_customers.select("customer_id"), "customer_id", "left_anti")
+        if customer_rule == "first_batch":
+            raise_on_customer_conflicts(customers)
 
     def write_quarantine() -> None:
         (
@@ -566,8 +575,9 @@ def load_batch(
     staged = spark.read.schema(lines.schema).parquet(paths["staging"])
 
     def append_customers() -> None:
+        entering = staged.select(*CUSTOMER_ATTRS).distinct() if uniform_customers else customers
         _append_new_keys(
-            customers.select(*CUSTOMER_ATTRS),
+            entering.select(*CUSTOMER_ATTRS),
             existing_customers,
             "customer_key",
             ["customer_id"],
@@ -612,9 +622,19 @@ def load_batch(
     else:
         write_fact_layout(new_facts, paths["fact_sales"], mode="append", ordered=False)
 
-    spark.createDataFrame([(batch_label,)], "batch_label string").withColumn(
-        "loaded_at", F.localtimestamp()
-    ).write.mode("append").parquet(paths["batch_log"])
+    if database:
+        spark.catalog.recoverPartitions(f"{database}.fact_sales")
+        for name in ("staging", *DIMENSION_NAMES, "fact_sales"):
+            spark.catalog.refreshTable(f"{database}.{name}")
+    entry = spark.range(0, 1, 1, 1).select(F.lit(batch_label).alias("batch_label"), F.localtimestamp().alias("loaded_at"))
+    entry.write.mode("append").parquet(paths["batch_log"])
+
+
+def batches_with_customer_variants(lines: DataFrame) -> set[str]:
+    """Ids of the batches in which some customer has several names or segments (at most one id per batch)."""
+    attrs = F.struct("customer_name", "segment")
+    ranges = lines.where(is_valid_line()).groupBy("batch_id", "customer_id").agg(F.min(attrs).alias("low"), F.max(attrs).alias("high"))
+    return {r.batch_id for r in ranges.where("low <> high").select("batch_id").distinct().collect()}
 
 
 def loaded_batches(spark: SparkSession, location: str) -> set[str]:
@@ -632,12 +652,14 @@ def load_batches(
     batch_ids: Sequence[str] | None = None,
     skip_loaded: bool = True,
     fact_table: str | None = None,
+    database: str | None = None,
 ) -> Warehouse:
     """Load the given batches of ``lines`` (all, by default) in ascending order.
 
     With ``skip_loaded`` a batch already in the batch log is not run again;
     without it, the rerun still adds nothing because every append is
-    anti-joined against stored keys.
+    anti-joined against stored keys. ``fact_table`` and ``database`` are
+    passed on to :func:`load_batch`.
     """
     if batch_ids is None:
         batch_ids = [r.batch_id for r in lines.select("batch_id").distinct().orderBy("batch_id").collect()]
@@ -649,8 +671,17 @@ def load_batches(
         deliveries = work_path(spark, "deliveries")
         lines.hint("rebalance", "batch_id").withColumn("delivery", F.col("batch_id")).write.partitionBy("delivery").parquet(deliveries)
         folders = spark.read.schema(T.StructType([*lines.schema, T.StructField("delivery", T.StringType())])).parquet(deliveries)
+        varied = batches_with_customer_variants(folders)
     for bid in left:
-        load_batch(spark, location, folders.where(F.col("delivery") == bid), bid, fact_table=fact_table)
+        load_batch(
+            spark,
+            location,
+            folders.where(F.col("delivery") == bid),
+            bid,
+            fact_table=fact_table,
+            database=database,
+            uniform_customers=bid not in varied,
+        )
     return read_warehouse(spark, location, fact_table)
 
 

@@ -204,3 +204,54 @@ def test_fact_layout_sorted_by_date_key_within_year(spark, sf001):
     years = per_file.groupBy("_file").agg(F.countDistinct("order_year").alias("n"))
     assert years.where("n > 1").count() == 0
     assert all((r.order_date_key // 10000) == r.order_year for r in back.select("order_date_key", "order_year").distinct().collect())
+
+
+def test_catalog_tables_show_a_year_loaded_later_and_sql_reads_the_kpis(spark):
+    from ledgerline.operators.catalog import create_kpi_objects, create_warehouse
+
+    rows = [
+        line(row_id=1, batch_id="B2017-03"),
+        line(row_id=2, order_id="O2", order_date=dt.date(2018, 1, 2), ship_date=dt.date(2018, 1, 3), batch_id="B2018-01"),
+    ]
+    lines = lines_df(spark, rows)
+    location = work_path(spark, "growing")
+    load_batches(spark, location, lines, ["B2017-03"])
+    create_warehouse(spark, "growing_test", location)
+    create_kpi_objects(spark, "growing_test")
+    assert spark.table("growing_test.fact_sales").count() == 1
+    wh = load_batches(spark, location, lines, database="growing_test")
+    other = spark.newSession()
+    assert other.table("growing_test.fact_sales").count() == 2
+    view = other.table("growing_test.kpi_category_year")
+    expected = reports.kpi_category_year(wh, view_name=None)
+    assert sorted(map(tuple, view.collect())) == sorted(map(tuple, expected.select(*view.columns).collect()))
+    other.sql("USE growing_test")
+    called = other.sql("SELECT * FROM kpi_by_date_range(DATE '2017-01-01', DATE '2017-12-31')")
+    assert tuple(called.first()) == tuple(reports.kpi_by_date_range(wh).select(*called.columns).first())
+
+
+def test_reports_see_files_added_to_the_source(spark):
+    from ledgerline.plans.warehouse_jobs import fact_layout_write, yearly_trend
+
+    source = work_path(spark, "source")
+    lines_df(spark, [line(row_id=1)]).write.parquet(f"{source}/order_lines.parquet")
+    assert float(yearly_trend(spark, source).first().total_sales) == 100
+    target = work_path(spark, "layout")
+    fact_layout_write(spark, source, target).collect()
+    lines_df(spark, [line(row_id=2, order_id="O2")]).write.mode("append").parquet(f"{source}/order_lines.parquet")
+    assert float(yearly_trend(spark, source).first().total_sales) == 200
+    fact_layout_write(spark, source, target).collect()
+    assert sorted(r.sales_key for r in spark.read.parquet(target).collect()) == [1, 2]
+
+
+def test_every_delivery_of_a_folder_loads_as_the_one_shot_build(spark, sf0001):
+    from ledgerline.operators.warehouse import star_view
+    from ledgerline.sources.tables import read_order_lines
+
+    lines = read_order_lines(spark, sf0001)
+    batches = [r.batch_id for r in lines.select("batch_id").distinct().orderBy("batch_id").limit(6).collect()]
+    lines = lines.where(F.col("batch_id").isin(batches))
+    loaded = star_view(load_batches(spark, work_path(spark, "all"), lines))
+    built = star_view(write_warehouse(build_star(lines), work_path(spark, "built")))
+    assert loaded.count() == built.count() > 0
+    assert loaded.exceptAll(built).count() == 0
