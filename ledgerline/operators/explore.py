@@ -124,17 +124,15 @@ def correlation_matrix(df: DataFrame, measures: Sequence[str] = MEASURES) -> Dat
             )
             aggs.append(r.alias(f"{a}|{b}"))
     pairs = d.agg(*aggs)
+    # One struct per output row, so that the single aggregate row is read once.
     rows = []
     for a in measures:
         cells = []
         for b in measures:
             key = f"{a}|{b}" if measures.index(a) <= measures.index(b) else f"{b}|{a}"
             cells.append(F.col(f"`{key}`").alias(b))
-        rows.append(pairs.select(F.lit(a).alias("measure"), *cells))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        rows.append(F.struct(F.lit(a).alias("measure"), *cells))
+    return pairs.select(F.inline(F.array(*rows)))
 
 
 def monthly_sales(df: DataFrame) -> DataFrame:

@@ -53,16 +53,18 @@ def duplicate_keys(
     (nulls equal to each other) and distinct batches.
 
     Contents are compared as whole structs, so a null field matches a null
-    field and text compares exactly.
+    field and text compares exactly. A first pass over the key column finds
+    the repeated keys; only their rows are compared.
     """
+    repeated = df.groupBy(key).count().where("count > 1").select(F.col(key).alias("_repeated"))
     return (
-        df.groupBy(key)
+        df.join(repeated, F.col(key).eqNullSafe(F.col("_repeated")), "left_semi")
+        .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.countDistinct(F.struct(*content)).alias("versions"),
             F.countDistinct(batch_col).alias("batches"),
         )
-        .where(F.col("rows") > 1)
     )
 
 

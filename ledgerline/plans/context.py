@@ -1,31 +1,39 @@
 """Built inputs shared by many jobs: the loaded warehouse and the prepared lines.
 
 Building the star schema or the prepared exploration lines is the heavy
-part of most jobs. Each is built once per (application, source folder),
-written to the session's shared checkpoint folder, and read back; later
+part of most jobs. Each is built once per application and state of the
+source files (a new or changed file gives a new build), written to the session's shared checkpoint folder, and read back; later
 jobs in the same application reuse the stored tables. Only DataFrame
 handles are kept here, never data.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from typing import TypeVar, cast
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators.prep import prepare_orders
 from ledgerline.operators.warehouse import Warehouse, build_star, write_warehouse
 from ledgerline.session import cut_lineage, work_path
-from ledgerline.sources.tables import first_received, read_order_lines
+from ledgerline.sources.tables import first_received, read_order_lines, table_path
 
 T = TypeVar("T")
-_BUILT: dict[tuple[str, str, str], object] = {}
+_BUILT: dict[tuple[str, ...], object] = {}
+
+
+def source_version(spark: SparkSession, source_dir: str) -> str:
+    """A digest of the names, sizes and times of the order-line files; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(source_dir, "order_lines"))
+    each = F.xxhash64("path", "length", "modificationTime")
+    found = files.agg(F.count(F.lit(1)).alias("files"), F.bit_xor(each).alias("digest")).first()
+    return f"{found.files}-{found.digest}"
 
 
 def _memo(spark: SparkSession, source_dir: str, what: str, build: Callable[[], T]) -> T:
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), what)
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), source_version(spark, source_dir), what)
     if key not in _BUILT:
         _BUILT[key] = build()
     return cast(T, _BUILT[key])

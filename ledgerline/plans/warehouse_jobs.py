@@ -63,11 +63,12 @@ def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFram
     return star_view(wh)
 
 
-def fact_layout_write(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_layout_write(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite the facts partitioned by order year and sorted by date key; summarize
-    each written partition from the table read back."""
+    each written partition from the table read back. The layout replaces what
+    ``target`` holds; without a target it goes to a new work folder."""
     wh = _wh(spark, source_dir)
-    path = work_path(spark, "fact_layout")
+    path = target or work_path(spark, "fact_layout")
     write_fact_layout(wh.fact_sales, path)
     return reports.fact_partition_summary(spark.read.parquet(path))
 
