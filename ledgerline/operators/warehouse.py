@@ -299,9 +299,9 @@ def with_batch_numbers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def batch_of_number(df: DataFrame, ordinals: DataFrame, number_col: str, out_col: str) -> DataFrame:
-    """Replace a batch ordinal column by its ``batch_id`` (small broadcast lookup)."""
+    """Replace a batch ordinal column by its ``batch_id``; adaptive execution broadcasts the names when small."""
     names = ordinals.select(F.col("_batch_no").alias(number_col), F.col("batch_id").alias(out_col))
-    return df.join(F.broadcast(names), number_col).drop(number_col)
+    return df.join(names, number_col).drop(number_col)
 
 
 def first_seen_keys(valid: DataFrame) -> DataFrame:
