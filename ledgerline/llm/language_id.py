@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -184,15 +185,15 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 8.0, text:
     def run(texts: pa.Array) -> list[pa.Array]:
         n, width = len(texts), len(model.languages)
         names, scores, counts, spans = np.full(n, UNDETERMINED, object), np.zeros(n), np.zeros(n + 1, np.int64), []
+        # Digits and signs alone are no language, however many.
+        lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
         for first, bounds, words, labels in _label(texts, model, penalty):
             rows, per_text = len(bounds) - 1, np.diff(words.offsets)
             if not width or not len(labels):
                 continue
             text = np.repeat(np.arange(rows), per_text)
             letters = np.bincount(text * width + labels, words.ends - words.starts, rows * width).reshape(rows, width)
-            some = per_text > 0
-            for k in np.flatnonzero(some & (per_text < 20)):  # digits and signs alone are no language
-                some[k] = any(map(str.isalpha, texts[first + int(k)].as_py()))
+            some = (per_text > 0) & lettered[first : first + rows]
             names[first : first + rows][some] = np.array(model.languages, object)[letters.argmax(1)[some]]
             scores[first : first + rows][some] = letters.max(1)[some] / letters.sum(1)[some]
             begins = np.flatnonzero(np.concatenate([[True], (np.diff(labels) != 0) | (np.diff(text) != 0)]))
