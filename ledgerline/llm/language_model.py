@@ -5,15 +5,14 @@ Good-Turing discount, and what that frees goes to the words not seen after a
 history, in proportion to their own frequency, with weights that make all
 probabilities of a history add up to one exactly.
 
-The corpus is counted as a whole, in tables partitioned by word and by pair.
-Its size does not limit the model's reach but its detail: words rarer than one
-in 2**16 tokens share a class, within which their own counts tell them apart,
-and pairs rarer than one in 2**22 back off. So at most 2**16 words and 2**22
-pairs travel to the tasks, and a text is scored where it is read. Only its rare
-words are looked up by a join, which sends one row for each of them and text.
+Every word and every pair of the corpus keeps its own entry, in a table that is
+partitioned like any other. A text's words and pairs are looked up in it by a
+join. Those that make up a large share of all tokens would crowd the join, so
+they also travel to the tasks, where texts are read; their number is bounded by
+that share, and their values are the same as in the table.
 
 A text's tokens are its words and one end; the end is also what comes before
-the first word.
+the first word. So each token is once a word and once a history.
 """
 
 from __future__ import annotations
@@ -22,16 +21,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.arrow import append_columns
-from ledgerline.llm.words import NOT_SPACE, hash_words, text_blocks
+from ledgerline.llm.words import NOT_SPACE, hash_words, mix, text_blocks
 from ledgerline.session import cut_lineage
 
 END = np.uint64(0x656E64)
-#: Stands for a row itself among the rare words that are looked up for it.
-ROW = 0x726F77
+#: Words and pairs with at least one in so many tokens are looked up where texts are read, not by the join.
 WORD_SHARE = 1 << 16
 PAIR_SHARE = 1 << 22
 #: Pair counts above this are taken as they are.
@@ -39,61 +37,47 @@ DISCOUNTED = 5
 
 
 def _tokens(texts: pa.Array):
-    """Per block: the first row, all token hashes, and the row of each."""
+    """Per block: the first row, all token hashes, those of the tokens before them, and the row of each."""
     for first, data, bounds in text_blocks(texts):
         words = hash_words(data, bounds, NOT_SPACE)
         tokens = np.insert(words.hashes, words.offsets[1:], END)
-        yield first, tokens, np.repeat(np.arange(len(bounds) - 1), np.diff(words.offsets) + 1)
+        yield first, tokens, np.append(END, tokens[:-1]), np.repeat(np.arange(len(bounds) - 1), np.diff(words.offsets) + 1)
 
 
-def _merge(keys: np.ndarray, counts: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts by key after those of ``new`` have joined them."""
-    more, n = np.unique(new, return_counts=True)
-    both, at = np.unique(np.concatenate([keys, more]), return_inverse=True)
-    return both, np.bincount(at, np.concatenate([counts, n]), len(both)).astype(np.int64)
+def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return mix(mix(before) + after)
 
 
-def _count(docs: DataFrame, keys_of) -> DataFrame:
-    """``key`` and ``count`` over all texts; each Arrow batch adds up its own keys first."""
+def _longs(hashes: np.ndarray, mask: np.ndarray | None = None) -> pa.Array:
+    return pa.array(hashes.view(np.int64), mask=mask)
 
-    def run(batches):
-        for batch in batches:
-            keys = [keys_of(tokens) for _, tokens, _ in _tokens(batch["text"])]
-            key, count = _merge(np.zeros(0, np.int64), np.zeros(0, np.int64), np.concatenate(keys or [np.zeros(0, np.int64)]))
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(count)], names=["key", "count"])
 
-    return docs.select("text").mapInArrow(run, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+def _count_pairs(batches):
+    """``before``, ``after`` and ``count`` of the pairs in each batch."""
+    for batch in batches:
+        parts = [(before, after) for _, after, before, _ in _tokens(batch["text"])]
+        if parts:
+            before, after = (np.concatenate(p) for p in zip(*parts, strict=True))
+            _, one, count = np.unique(_pair_keys(before, after), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([_longs(before[one]), _longs(after[one]), pa.array(count)], names=["before", "after", "count"])
 
 
 @dataclass
 class KatzModel:
-    """The tables of a trained model. Class ``len(words)`` holds all rare words."""
+    """The tables of a trained model.
+
+    ``entries`` has a row for each word (``before``, with a null ``after``) and
+    each pair. A word's ``base`` is the log10 of its count plus one, and its
+    ``extra`` the log10 weight of words not seen after it. A pair's ``extra``
+    is what its log10 probability has over that of backing off.
+    """
 
-    counts: DataFrame
+    entries: DataFrame
     tokens: int
     distinct: int
-    words: np.ndarray
-    word_counts: np.ndarray
-    pairs: np.ndarray
-    pair_logs: np.ndarray
-    single_logs: np.ndarray
-    backoff_logs: np.ndarray
-    #: Occurrences of rare words, with one added for each of them and for all unknown words together.
-    rare_total: int
-
-
-def _classes(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    if not len(words):
-        return np.zeros(len(tokens), np.int64)
-    at = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
-    return np.where(words[at] == tokens, at, len(words))
-
-
-def _pairs(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Each token's class with that of the one before it, as one number."""
-    classes = _classes(words, tokens)
-    before = np.concatenate([_classes(words, np.array([END])), classes[:-1]])
-    return before * (len(words) + 1) + classes
+    #: Frequent words and pairs by sorted key, with ``base`` and ``extra`` in rows.
+    words: tuple[np.ndarray, np.ndarray]
+    pairs: tuple[np.ndarray, np.ndarray]
 
 
 def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -108,39 +92,64 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
     return factors
 
 
+def _frequent(entries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    table = entries.select("before", "after", F.coalesce("base", F.lit(0.0)).alias("base"), "extra").toArrow()
+    before = table["before"].to_numpy().view(np.uint64)
+    keys = before if table["after"].null_count else _pair_keys(before, table["after"].to_numpy().view(np.uint64))
+    order = np.argsort(keys)
+    return keys[order], np.stack([table["base"].to_numpy(), table["extra"].to_numpy()])[:, order]
+
+
 def train(docs: DataFrame, text: str = "text") -> KatzModel:
     """Count the words and pairs of all texts of ``docs``; a null text counts as empty."""
-    docs = docs.select(F.col(text).alias("text"))
-    counts = cut_lineage(_count(docs, lambda tokens: tokens.view(np.int64)), "word_counts")
-    total, distinct = counts.agg(F.sum("count"), F.count("*")).first()
+    pairs = docs.select(F.col(text).alias("text")).mapInArrow(_count_pairs, "before long, after long, count long")
+    # Dealt by the later word, one shuffle serves the counts of pairs and of that word.
+    pairs = pairs.repartition("after").groupBy("after", "before").agg(F.sum("count").alias("count"))
+    pairs = pairs.withColumn("after_count", F.sum("count").over(Window.partitionBy("after")))
+    history = Window.partitionBy("before")
+    pairs = cut_lineage(
+        pairs.select(
+            "*",
+            F.sum("count").over(history).alias("before_count"),
+            F.sum(F.col("after_count") + 1).over(history).alias("followers"),
+            (F.col("after") == F.min("after").over(history)).alias("first"),
+            *[F.sum((F.col("count") == r).cast("int")).over(history).alias(f"n{r}") for r in range(1, DISCOUNTED + 1)],
+        ),
+        "pair_counts",
+    )
+    sizes = [F.count_if(F.col("count") == r) for r in range(1, DISCOUNTED + 2)]
+    total, distinct, *sizes = pairs.agg(F.sum("count"), F.count_if("first"), *sizes).first()
     total = total or 0
-    frequent = counts.where(F.col("count") * WORD_SHARE >= total).toArrow()
-    words, word_counts = frequent["key"].to_numpy().view(np.uint64), frequent["count"].to_numpy()
-    order = np.argsort(words)
-    words, word_counts = words[order], word_counts[order]
-    width = len(words) + 1
-
-    table = cut_lineage(_count(docs, lambda tokens: _pairs(words, tokens)), "pair_counts")
-    few = table.where(F.col("count") <= DISCOUNTED + 1).groupBy("count").agg(F.count("*").alias("n")).collect()
-    factors = discounts({r["count"]: r["n"] for r in few})
-    kept = table.where(F.col("count") * PAIR_SHARE >= total).toArrow()
-    pairs, pair_counts = kept["key"].to_numpy(), kept["count"].to_numpy()
-    order = np.argsort(pairs)
-    pairs, pair_counts = pairs[order], pair_counts[order]
-
-    rare = total - int(word_counts.sum())
-    single = np.append(word_counts, rare + 1) / (total + 1)
-    before, after = np.divmod(pairs, width)
-    # Every token but the last end of all stands before another; ends stand before first words.
-    histories = np.maximum(np.append(word_counts, rare), 1)
-    chance = factors[np.minimum(pair_counts, DISCOUNTED + 1)] * pair_counts / histories[before]
-    seen, known = np.bincount(before, chance, width), np.bincount(before, single[after], width)
+    factors = discounts(dict(enumerate(sizes, 1))).tolist()
+
+    count, size = F.col("count"), F.col("before_count")
+    seen = (size - sum((F.col(f"n{r}") * (r * (1 - factors[r])) for r in range(1, DISCOUNTED + 1)), F.lit(0.0))) / size
     # A history whose counts leave nothing for new words gives up one part in its count plus one.
-    full = np.where(seen > histories / (histories + 1), histories / (histories + 1) / np.maximum(seen, 1e-300), 1.0)
-    chance, seen = chance * full[before], seen * full
-    with np.errstate(divide="ignore"):
-        backoff = np.log10(np.maximum(1 - seen, 1e-300) / np.maximum(1 - known, 1e-12))
-        return KatzModel(counts, total, distinct, words, word_counts, pairs, np.log10(chance), np.log10(single), backoff, rare + distinct - len(words) + 1)
+    most = size / (size + 1)
+    kept = F.least(seen, most)
+    everything = total + distinct + 1
+    backoff = F.log10((1 - kept) * everything / (everything - F.col("followers")))
+    factor = F.element_at(F.array(*map(F.lit, factors)), F.least(count, F.lit(DISCOUNTED + 1)).cast("int") + 1)
+    chance = F.log10(factor * count / size * kept / seen)
+    single = F.log10((F.col("after_count") + 1) / everything)
+    words = pairs.where("first").select("before", F.lit(None).cast("long").alias("after"), F.log10(size + 1).alias("base"), backoff.alias("extra"), size.alias("count"))
+    pairs = pairs.select("before", "after", F.lit(None).cast("double").alias("base"), (chance - backoff - single).alias("extra"), "count")
+    return KatzModel(
+        words.unionAll(pairs).drop("count"),
+        total,
+        distinct,
+        _frequent(words.where(count * WORD_SHARE >= total)),
+        _frequent(pairs.where(count * PAIR_SHARE >= total)),
+    )
+
+
+def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys the table has, and the values of these."""
+    if not len(table[0]):
+        return np.zeros(len(keys), bool), np.zeros((2, 0))
+    at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
+    found = table[0][at] == keys
+    return found, table[1][:, at[found]]
 
 
 def score(docs: DataFrame, model: KatzModel, text: str = "text") -> DataFrame:
@@ -152,54 +161,54 @@ def score(docs: DataFrame, model: KatzModel, text: str = "text") -> DataFrame:
     scored as an empty one, which has only its end. Repeated rows score alike.
     Columns named like the new ones are replaced.
     """
-    words, word_counts, width = model.words, model.word_counts, len(model.words) + 1
-    pairs, pair_logs, single_logs, backoff_logs = model.pairs, model.pair_logs, model.single_logs, model.backoff_logs
+    words, pairs = model.words, model.pairs
 
     def frequent(texts: pa.Array) -> list[pa.Array]:
-        sums = np.zeros((4, len(texts)))
-        for first, tokens, row in _tokens(texts):
-            pair = _pairs(words, tokens)
-            before, own = np.divmod(pair, width)
-            at = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
-            seen = pairs[at] == pair if len(pairs) else np.zeros(len(pair), bool)
-            logs = backoff_logs[before] + single_logs[own]
-            logs[seen] = pair_logs[at[seen]]
-            common = own < width - 1
+        counts, sums = np.zeros((2, len(texts)), np.int64), np.zeros((2, len(texts)))
+        for first, tokens, before, row in _tokens(texts):
             n = row[-1] + 1
             part = slice(first, first + n)
-            sums[0, part] = np.bincount(row, minlength=n)
-            sums[1, part] = np.bincount(row, common, n)
-            sums[2, part] = np.bincount(row[common], np.log10(word_counts[own[common]] + 1.0), n)
-            sums[3, part] = np.bincount(row, logs, n)
-        return [pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.int64)), pa.array(sums[2]), pa.array(sums[3])]
-
-    def rare(batches):
+            counts[0, part] = np.bincount(row, minlength=n)
+            found, (base, extra) = _find(words, tokens)
+            counts[1, part] = np.bincount(row[found], minlength=n)
+            sums[0, part] = np.bincount(row[found], base, n)
+            sums[1, part] = np.bincount(row[found], extra, n)
+            found, (_, extra) = _find(pairs, _pair_keys(before, tokens))
+            sums[1, part] += np.bincount(row[found], extra, n)
+        return [*map(pa.array, counts), *map(pa.array, sums)]
+
+    def others(batches):
         for batch in batches:
-            for first, tokens, row in _tokens(batch["_text"]):
-                left = np.flatnonzero(_classes(words, tokens) == width - 1)
-                of, n = np.asarray(batch["_row"]), row[-1] + 1
-                keys = np.concatenate([of[first : first + n], of[first + row[left]]])
-                found = np.concatenate([np.full(n, ROW), tokens[left].view(np.int64)])
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(found)], names=["_of", "key"])
+            for first, tokens, before, row in _tokens(batch["_text"]):
+                of = np.asarray(batch["_row"])[first : first + row[-1] + 1]
+                word = np.flatnonzero(~_find(words, tokens)[0])
+                pair = np.flatnonzero(~_find(pairs, _pair_keys(before, tokens))[0])
+                # Each row also looks up its own key, which tells how many equal rows there are.
+                single = np.concatenate([of.view(np.uint64), tokens[word]])
+                after = np.concatenate([np.zeros(len(single), np.uint64), tokens[pair]])
+                keys = np.concatenate([of, of[row[word]], of[row[pair]]])
+                arrays = [pa.array(keys), _longs(np.concatenate([single, before[pair]])), _longs(after, np.arange(len(after)) < len(single))]
+                yield pa.RecordBatch.from_arrays(arrays, names=["_of", "before", "after"])
 
     names = {"n_tokens", "n_known", "train_tokens", "base_score", "score"}
     docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in names])
-    key = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    looked_up = docs.select(key, F.col(text).alias("_text")).mapInArrow(rare, "_of long, key long")
-    looked_up = looked_up.join(model.counts, "key", "left")
-    # Equal rows have one key, and their rare words add up; the marks tell how many they are.
-    rows, word = F.count_if(F.col("key") == ROW), F.col("key") != ROW
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
+    key = F.when(F.col("after").isNull(), F.col("before")).otherwise(F.xxhash64("before", "after")).alias("key")
+    looked_up = docs.select(row, F.col(text).alias("_text")).mapInArrow(others, "_of long, before long, after long").select("_of", key)
+    looked_up = looked_up.join(model.entries.select(key, "base", "extra"), "key", "left")
+    rows = F.count_if(F.col("key") == F.col("_of"))
     looked_up = looked_up.groupBy("_of").agg(
-        (F.count_if(word & F.col("count").isNotNull()) / rows).cast("long").alias("_known"),
-        (F.sum(F.when(word, F.log10(F.coalesce("count", F.lit(0)) + 1)).otherwise(0.0)) / rows).alias("_logs"),
+        (F.count("base") / rows).cast("long").alias("_known"),
+        (F.coalesce(F.sum("base"), F.lit(0.0)) / rows).alias("_base"),
+        (F.coalesce(F.sum("extra"), F.lit(0.0)) / rows).alias("_extra"),
     )
-    found = append_columns(docs.select("*", key), text, "n_tokens long, _common long, _common_logs double, _score double", frequent)
-    base = float(np.log10(model.tokens + model.distinct + 1))
+    found = append_columns(docs.select("*", row), text, "n_tokens long, _common long, _common_base double, _common_extra double", frequent)
+    base = F.col("_common_base") + F.col("_base") - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))
     return found.join(looked_up, found["_row"] == looked_up["_of"]).select(
         *[F.col(f"`{c}`") for c in docs.columns],
         "n_tokens",
         (F.col("_common") + F.col("_known")).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("_common_logs") + F.col("_logs") - F.col("n_tokens") * base).alias("base_score"),
-        (F.col("_score") + F.col("_logs") - (F.col("n_tokens") - F.col("_common")) * float(np.log10(model.rare_total))).alias("score"),
+        base.alias("base_score"),
+        (base + F.col("_common_extra") + F.col("_extra")).alias("score"),
     )

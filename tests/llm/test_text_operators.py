@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.llm import language_model
 from ledgerline.llm.decontaminate import find_passages
 from ledgerline.llm.fm_index import FMIndex
 from ledgerline.llm.language_id import best_path, identify
@@ -146,25 +147,45 @@ def test_languages_of_mixed_and_odd_texts(spark):
     assert found[2].lang_pred != "und"
 
 
-def test_word_probabilities(spark):
+@pytest.mark.parametrize("share", [None, 1])
+def test_word_probabilities(spark, monkeypatch, share):
+    if share:  # no word or pair is frequent enough to skip the join
+        monkeypatch.setattr(language_model, "WORD_SHARE", share)
+        monkeypatch.setattr(language_model, "PAIR_SHARE", share)
     docs = documents(spark, seed=4)
     model = train_words(docs.where("doc_id % 3 > 0"))
-    width = len(model.words) + 1
-    table = np.tile(model.single_logs, (width, 1)) + model.backoff_logs[:, None]
-    table[np.divmod(model.pairs, width)] = model.pair_logs
-    assert (10**table).sum(1) == pytest.approx(np.ones(width), abs=1e-9)
-
-    counts = collections.Counter()
+    counts, pairs = collections.Counter(), collections.Counter()
     for r in docs.where("doc_id % 3 > 0").collect():
-        counts.update([*words(r.text), None])
+        tokens = [*words(r.text), None]
+        counts.update(tokens)
+        pairs.update(zip([None, *tokens], tokens))
     total = math.log10(sum(counts.values()) + len(counts) + 1)
+    factors = language_model.discounts(collections.Counter(pairs.values()))
+    table = {}
+    for v in counts:
+        after = {w: factors[min(n, 6)] * n / counts[v] for (u, w), n in pairs.items() if u == v}
+        most = counts[v] / (counts[v] + 1)
+        scale = min(1, most / sum(after.values()))
+        left = (1 - scale * sum(after.values())) / (1 - sum((counts[w] + 1) / 10**total for w in after))
+        table[v] = {w: scale * after[w] if w in after else left * (counts[w] + 1) / 10**total for w in [*counts, "unknown word"]}
+        assert sum(table[v].values()) == pytest.approx(1, abs=1e-9)
+
     found = score_words(docs, model).collect()
     assert len(found) == docs.count()
     for r in found:
         tokens = [*words(r.text), None]
         assert (r.n_tokens, r.n_known) == (len(tokens), sum(counts[t] > 0 for t in tokens))
         assert r.base_score == pytest.approx(sum(math.log10(counts[t] + 1) - total for t in tokens))
-        assert -1e9 < r.score < 0
+        chances = [table[v].get(w, table[v]["unknown word"]) if v in table else (counts[w] + 1) / 10**total for v, w in zip([None, *tokens], tokens)]
+        assert r.score == pytest.approx(sum(map(math.log10, chances)))
+
+
+def test_rare_words_keep_their_own_pairs(spark):
+    common = "a b c d " * 50_000
+    model = train_words(spark.createDataFrame([(common + "red fox blue whale",)], "text string"))
+    found = {r.text: r.score for r in score_words(spark.createDataFrame([("red fox",), ("red blue",)], "text string"), model).collect()}
+    # All four words are as rare, but only one of the two pairs occurs.
+    assert found["red fox"] > found["red blue"] + 4
 
 
 def test_untrained_model_still_scores(spark):
