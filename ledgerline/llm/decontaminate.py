@@ -128,9 +128,9 @@ def _search(texts: pa.Array, phrases: Phrases) -> list[pa.Array]:
     begins, stops = np.concatenate(begins), np.concatenate(stops)
     order = np.argsort(begins, kind="stable")
     begins, stops = begins[order], np.maximum.accumulate(stops[order]) if len(order) else stops
-    # A span ends where the next place begins behind all earlier ends, or in another document.
-    new = np.ones(len(begins), bool)
-    new[1:] = (begins[1:] > stops[:-1]) | (row[begins[1:]] != row[begins[:-1]])
+    # A span ends where the next place begins behind all earlier ends, or in another run: there are words between runs.
+    new, run = np.ones(len(begins), bool), np.repeat(np.arange(len(lengths)), lengths)[begins]
+    new[1:] = (begins[1:] > stops[:-1]) | (run[1:] != run[:-1])
     first = np.flatnonzero(new)
     last = stops[np.concatenate([first[1:], [len(begins)]]) - 1] if len(first) else first
     first = begins[first]

@@ -65,6 +65,15 @@ def test_passages_match_a_scan_of_all_windows(spark):
         assert len(words(inside, LETTERS)) == r.n_hit
 
 
+def test_words_between_passages_stay_outside_the_spans(spark):
+    one, two = "a b c d e f g h i j", "k l m n o p q r s t"
+    items = spark.createDataFrame([("x", one), ("y", two)], "item_id string, text string")
+    text = f"{one} words of no item {two} {one}"
+    row = find_passages(spark.createDataFrame([(text,)], "text string"), items).first()
+    assert [text[s.start : s.end] for s in row.spans] == [one, f"{two} {one}"]
+    assert row.n_hit == 30
+
+
 def test_no_items_and_no_documents(spark):
     none = spark.createDataFrame([], "item_id string, text string")
     assert find_passages(documents(spark), none).where("n_hit > 0").isEmpty()
