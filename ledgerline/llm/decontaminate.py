@@ -8,21 +8,25 @@ into the spans to remove.
 Words that no item contains cannot be part of an occurrence, so they cut a
 document into runs, and only runs at least as long as the shortest phrase
 enter the index. Documents are neither shuffled nor shortened. The items
-travel to every task, after a check of their size.
+travel to every task, in blocks of bounded size that are searched one by one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.arrow import append_columns
 from ledgerline.llm.fm_index import FMIndex
 from ledgerline.llm.words import LETTERS, hash_words, range_hashes, text_blocks
+from ledgerline.session import cut_lineage
 
-#: Most text of items that is sent to every task; collections of test items are far smaller.
+#: Most text of items that is sent to every task at once, if no single item is longer.
 ITEM_BYTES = 64 << 20
 #: Symbols in one index; a longer run of one document gets an index of its own.
 INDEX_SYMBOLS = 1 << 20
@@ -149,6 +153,50 @@ def _search(texts: pa.Array, phrases: Phrases) -> list[pa.Array]:
     ]
 
 
+def _search_more(found: pa.StructArray, phrases: Phrases) -> list[pa.Array]:
+    """The result for the texts in ``found`` after its spans and item ids have joined those of ``phrases``."""
+    texts, spans, ids = found.flatten()
+    counts, more, _, more_ids = _search(texts, phrases)
+    row = np.concatenate([pc.list_parent_indices(s).to_numpy() for s in (spans, more)])
+    start, end = (np.concatenate([s.flatten().field(k).to_numpy(zero_copy_only=False) for s in (spans, more)]) for k in (0, 1))
+    hit, parts = np.zeros(len(texts), np.int64), [np.zeros((3, 0), np.int64)]
+    for first, data, bounds in text_blocks(texts):
+        words, n = hash_words(data, bounds, LETTERS), len(bounds) - 1
+        own = (row >= first) & (row < first + n)
+        shift, size = bounds[row[own] - first], len(words.starts) + 1
+        opened = np.bincount(np.searchsorted(words.starts, start[own] + shift), minlength=size)
+        closed = np.bincount(np.searchsorted(words.starts, end[own] + shift), minlength=size)
+        inside = np.flatnonzero(np.cumsum(opened - closed) > 0)
+        text = np.repeat(np.arange(n), np.diff(words.offsets))[inside]
+        hit[first : first + n] = np.bincount(text, minlength=n)
+        new = np.flatnonzero((np.diff(inside, prepend=-2) != 1) | (np.diff(text, prepend=-1) != 0))
+        last = np.append(new[1:], len(inside))[: len(new)] - 1
+        shift = bounds[text[new]]
+        parts.append(np.stack([first + text[new], words.starts[inside[new]] - shift, words.ends[inside[last]] - shift]))
+    row, start, end = np.concatenate(parts, axis=1)
+    merged = pa.StructArray.from_arrays([pa.array(start), pa.array(end)], ["start", "end"])
+    return [
+        counts,
+        pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32()), merged),
+        pa.array(hit),
+        pa.array([sorted({*a, *b}) for a, b in zip(ids.to_pylist(), more_ids.to_pylist(), strict=True)], pa.list_(pa.string())),
+    ]
+
+
+def _item_blocks(items: DataFrame, window: int) -> Iterator[Phrases]:
+    """The phrases of all items, ``ITEM_BYTES`` of text at a time."""
+    ids, texts, size = [], [], 0
+    for r in items.toLocalIterator():
+        more = len((r.text or "").encode())
+        if ids and size + more > ITEM_BYTES:
+            yield Phrases(ids, pa.array(texts, pa.string()), window)
+            ids, texts, size = [], [], 0
+        ids.append(r.id)
+        texts.append(r.text)
+        size += more
+    yield Phrases(ids, pa.array(texts, pa.string()), window)
+
+
 def find_passages(
     docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text", item_id: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
@@ -163,11 +211,13 @@ def find_passages(
     Null and empty texts have no words and no spans. Repeated documents are
     searched each for itself; repeated items count once. An item without an
     id still marks words, but is not listed. Without items nothing is found.
+    Between two blocks of items, the documents and what was found are stored.
     """
     items = items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > ITEM_BYTES:
-        raise ValueError(f"the items hold {size} bytes of text, over {ITEM_BYTES}; search for them in several calls")
-    rows = items.collect()
-    phrases = Phrases([r.id for r in rows], pa.array([r.text for r in rows], pa.string()), window)
-    return append_columns(docs, text, RESULT, lambda column: _search(column, phrases))
+    blocks = _item_blocks(items, window)
+    phrases = next(blocks)
+    found = append_columns(docs, text, RESULT, lambda column, phrases=phrases: _search(column, phrases))
+    for phrases in blocks:
+        found = cut_lineage(found, "passages").withColumn("_found", F.struct(F.col(f"`{text}`"), "spans", "item_ids"))
+        found = append_columns(found, "_found", RESULT, lambda column, phrases=phrases: _search_more(column, phrases)).drop("_found")
+    return found

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm import language_model
+from ledgerline.llm import decontaminate, language_model
 from ledgerline.llm.decontaminate import find_passages
 from ledgerline.llm.fm_index import FMIndex
 from ledgerline.llm.language_id import best_path, identify
@@ -37,7 +37,10 @@ def test_index_finds_every_place():
         assert sorted(index.locate(np.arange(low, high))) == places
 
 
-def test_passages_match_a_scan_of_all_windows(spark):
+@pytest.mark.parametrize("item_bytes", [None, 40])
+def test_passages_match_a_scan_of_all_windows(spark, monkeypatch, item_bytes):
+    if item_bytes:  # the items are searched in several blocks
+        monkeypatch.setattr(decontaminate, "ITEM_BYTES", item_bytes)
     docs = documents(spark, seed=5)
     texts = [r.text for r in docs.collect()]
     long = words(texts[12], LETTERS)
