@@ -75,15 +75,15 @@ def _scripts(data: np.ndarray, words: Words) -> np.ndarray:
 def train(docs: DataFrame, texts_per_language: int = 2000, lang: str = "lang", text: str = "text") -> LanguageModel:
     """Learn a model from labelled texts, from about ``texts_per_language`` whole texts of each language.
 
-    The texts are chosen by a hash of their content. Rows without a language
-    or text are left out. Without any labelled text, the model has no language.
+    The texts are chosen by a hash of their content, and copies count once. Rows
+    without a language or text are left out. Without any labelled text, the model has no language.
     """
     docs = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
-    sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
+    sizes = dict(map(tuple, docs.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"))).collect()))
     if not sizes:
         return LanguageModel([], np.zeros((0, BUCKETS)), np.zeros((0, SCRIPTS), bool))
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_language / n))])
-    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_language / max(n, 1)))])
+    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003).dropDuplicates(["lang", "text"])
 
     def count(table: pa.Table) -> pa.Table:
         trigrams, scripts = np.zeros(BUCKETS), np.zeros(SCRIPTS)

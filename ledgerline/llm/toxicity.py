@@ -134,15 +134,15 @@ def _with_features(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray], text
 
 
 def train(labelled: DataFrame, most_rows: int = 20_000, text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """Learn from about ``most_rows`` rows of ``labelled``, chosen by a hash of their text.
+    """Learn from about ``most_rows`` texts of ``labelled``, chosen by a hash of their content.
 
-    Rows without a label or text are left out. If no two classes remain, the
+    Copies with the same label count once. Rows without a label or text are left out. If no two classes remain, the
     score is the share of toxic rows, or 0 without any.
     """
     rows = labelled.select(F.col(label).cast("double").alias("toxic"), F.col(text).alias("text")).dropna()
-    n = rows.count()
+    n = rows.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
     share = int(min(1.0, most_rows / max(n, 1)) * 1_000_003)
-    sample = cut_lineage(rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share), "labelled")
+    sample = cut_lineage(rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share).dropDuplicates(["toxic", "text"]), "labelled")
     n, toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic or toxic == n:
         return ToxicityModel((np.zeros(0, np.uint64), np.zeros(0)), None, None, float((toxic or 0) / max(n, 1)))

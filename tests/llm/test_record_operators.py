@@ -84,6 +84,9 @@ def test_toxic_texts_score_higher(spark):
         rows.append((" ".join(text), int(i % 4 == 0)))
     docs = spark.createDataFrame(rows, "text string, toxic int")
     model = toxicity.train(docs.limit(300))
+    copies = docs.limit(1).crossJoin(spark.range(500)).drop("id")
+    for own, other in zip(model.lexicon, toxicity.train(docs.limit(300).union(copies)).lexicon, strict=True):
+        assert np.array_equal(own, other)  # a text that is copied often weighs no more than others
     odd = spark.createDataFrame([(None, None), ("", None)], "text string, toxic int")
     found = toxicity.score(docs.union(odd).withColumn("score", F.lit("x")), model).collect()
     assert all(0 <= r.score <= 1 for r in found)

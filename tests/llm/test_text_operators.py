@@ -153,6 +153,9 @@ def test_languages_of_mixed_and_odd_texts(spark):
     assert [s.lang for s in found[0].lang_spans] == ["en", "de"]
     assert (english + ". " + german).encode()[found[0].lang_spans[1].start :].decode() == german
     assert {r.lang_pred for r in identify(documents(spark), train_languages(documents(spark).limit(0))).collect()} == {"und"}
+    copies = spark.range(5000).selectExpr("cast(id as int) doc_id", "'often copied' text", "'en' lang")
+    once = spark.createDataFrame([*rows, (3, "often copied", "en")], "doc_id int, text string, lang string")
+    assert np.array_equal(train_languages(once.union(copies)).trigrams, train_languages(once).trigrams)
     figures = [(" ".join(map(str, range(25))),), ("— € " * 30,), (" ".join(map(str, range(25))) + " the house",)]
     found = identify(spark.createDataFrame(figures, "text string"), model).collect()
     assert [(r.lang_pred, r.score > 0, len(r.lang_spans) > 0) for r in found[:2]] == [("und", False, False)] * 2
