@@ -20,7 +20,9 @@ from ledgerline.llm.line_dedup import drop_repeated_lines
 from ledgerline.llm.mixing import copy_counts
 from ledgerline.llm.near_duplicates import group_near_duplicates
 from ledgerline.llm.token_counts import count_tokens
+from ledgerline.llm.token_files import read_token_files, write_token_files
 from ledgerline.llm.top_k import highest_products
+from ledgerline.session import work_path
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -107,3 +109,14 @@ def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     away = held_out("doc_id", 7, 2)
     scored = language_model.score(docs, language_model.train(docs.where(~away)))
     return scored.select("doc_id", away.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_in_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, where its ids stand in the token files written for all documents, how many they are, and their checksum.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder TOKENIZER_DIR names; id 2 ends each document.
+    """
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    folder = work_path(spark, "token_files")
+    write_token_files(_table(spark, source_dir, "documents"), definition, folder, end_id=2)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -34,6 +34,9 @@ _NOT_LETTERS = {*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7
 #: Words are what white space separates. A NUL character belongs to a word and is hashed as 1.
 NOT_SPACE = b"\x01" + _folding(set(range(256)) - _SPACE)[1:]
 
+#: Like NOT_SPACE, but with A-Z as they are; a NUL character is hashed as a byte that no UTF-8 text has.
+EXACT = b"\xff" + bytes(0 if b in _SPACE else b for b in range(1, 256))
+
 #: Words are runs of digits, letters and non-ASCII characters.
 LETTERS = _folding(set(range(256)) - _NOT_LETTERS)
 
