@@ -48,10 +48,13 @@ def _distances(points: np.ndarray, center: np.ndarray) -> np.ndarray:
 
 
 def _cover(points: np.ndarray, radius: float, most: int) -> np.ndarray:
-    """Numbers of up to ``most`` points, far apart, that leave no point over ``radius`` away if that many can."""
+    """Numbers of up to ``most`` points, over ``radius`` apart, that leave no point further away if that many can.
+
+    Each is the first point not covered yet. The furthest one would often stand alone.
+    """
     centers, nearest = [0], _distances(points, points[0])
     while len(centers) < most and nearest.max() > radius:
-        centers.append(int(nearest.argmax()))
+        centers.append(int((nearest > radius).argmax()))
         nearest = np.minimum(nearest, _distances(points, points[centers[-1]]))
     return np.array(centers)
 
@@ -110,16 +113,19 @@ def _descend(searches: pa.Table, rows: pa.Table, k: int, same: bool) -> pa.Table
         for node, parent in enumerate(tree.parents):
             open_[:, node] = (most[:, node] >= low) & (least[:, node] <= high) & (parent < 0 or open_[:, parent])
         left = np.where(open_[:, leaves], most[:, leaves], -np.inf)
-        while True:
-            left[left < low[:, None]] = -np.inf
-            first = left.argmax(1)
-            going = np.flatnonzero(left[np.arange(len(left)), first] > -np.inf)
+        order, visited = np.argsort(-left, axis=1), 0
+        # Every search takes its best leaf, then its next best ones, more each time, as long as they can still add to it.
+        while visited < len(leaves):
+            batch, new = order[:, visited : 4 * visited + 1], []
+            visited += batch.shape[1]
+            score = np.take_along_axis(left, batch, 1)
+            going, column = np.nonzero((score >= low[:, None]) & (score > -np.inf))
             if not len(going):
                 break
-            new = []
-            for leaf in np.unique(first[going]):
-                own, points = going[first[going] == leaf], tree.leaves[int(leaves[leaf])]
-                left[own, leaf] = -np.inf
+            leaf = batch[going, column]
+            by = np.argsort(leaf, kind="stable")
+            for own in np.split(by, np.flatnonzero(np.diff(leaf[by])) + 1):
+                points, own = tree.leaves[int(leaves[leaf[own[0]]])], going[own]
                 products = _products(q[own], v[points])
                 fits = (products >= low[own, None]) & (products <= high[own, None]) & (ids[points] != own_id[own, None])
                 fits &= (labels[points] == own_label[own, None]) == same
