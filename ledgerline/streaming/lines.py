@@ -1,10 +1,11 @@
 """Streaming reduction of order lines to one row per ``row_id`` and running aggregates.
 
 ``start_first_lines`` keeps, for each ``row_id``, its earliest-received row
-(optionally only valid rows) in a table partitioned by ``_epoch``. Within a
-micro-batch the earliest copy wins; across micro-batches a row id already
-stored by an earlier epoch is skipped, which is right because the stream
-arrives in ``received_at`` order. Aggregators receive each epoch's new rows
+(optionally only valid rows) in a table partitioned by ``_epoch``. Spark's
+state store remembers the row ids seen so far, so a micro-batch looks up its
+own ids and never reads what earlier ones stored. Within a micro-batch the
+earliest copy wins; later micro-batches skip the id, which is right because
+the stream arrives in ``received_at`` order. Aggregators receive each epoch's new rows
 and store partial results per epoch; readers combine the partials, so the
 result is current after every micro-batch and late rows land in their own
 order month.
@@ -12,21 +13,20 @@ order month.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.columns import ORDER_LINE_SCHEMA, is_valid_line
 from ledgerline.functions.numeric import percent, round_ratio
-from ledgerline.functions.sizing import without_known_keys
 from ledgerline.session import cut_lineage
-from ledgerline.sources.tables import first_received
 
 EPOCH = "_epoch"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def read_line_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -37,15 +37,6 @@ def read_line_stream(spark: SparkSession, path: str, files_per_trigger: int | No
     return reader.option("recursiveFileLookup", True).parquet(path)
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
 def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
     """Replace the partition of ``epoch`` (idempotent under replay)."""
     (
@@ -65,14 +56,32 @@ class Aggregator:
     partial: Callable[[DataFrame], DataFrame]
 
 
-def new_rows_of_epoch(batch: DataFrame, rows_path: str, epoch: int, valid_only: bool) -> DataFrame:
-    """The micro-batch's earliest row per row id, minus ids stored by earlier epochs."""
-    spark = batch.sparkSession
-    lines = batch.where(is_valid_line()) if valid_only else batch
-    first = first_received(lines)
-    stored = _stored(spark, rows_path)
-    earlier = None if stored is None else stored.where(F.col(EPOCH) < epoch)
-    return without_known_keys(first, earlier, "row_id")
+def first_copies(stream: DataFrame) -> DataFrame:
+    """The earliest copy of each row id among all that arrived, and whether its first copies are in this micro-batch.
+
+    Emits the ids that a micro-batch touches. Every copy carries the time of
+    its micro-batch, which Spark logs and repeats on a replay: an id is new
+    when the earliest and the latest of these times are the same.
+    """
+    others = [c for c in stream.columns if c not in ("row_id", "received_at")]
+    seen = stream.withColumn("_at", F.current_timestamp()).groupBy("row_id").agg(
+        F.min(F.struct("received_at", *others)).alias("_first"), F.min("_at").alias("_since"), F.max("_at").alias("_until")
+    )
+    return seen.select("row_id", "_first.*", (F.col("_since") == F.col("_until")).alias("_new")).select(*stream.columns, "_new")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, which isn't bounded by the executors' memory."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
 
 
 def start_first_lines(
@@ -92,16 +101,18 @@ def start_first_lines(
     """
 
     def process(batch: DataFrame, epoch: int) -> None:
-        new = cut_lineage(new_rows_of_epoch(batch, rows_path, epoch, valid_only))
+        new = cut_lineage(batch.where("_new").drop("_new"))
         for agg, path in aggregators:
             _write_epoch(agg.partial(new), path, epoch)
         _write_epoch(new, rows_path, epoch)
 
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
+    lines = first_copies(stream.where(is_valid_line()) if valid_only else stream)
+    writer = lines.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint_path)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with _state_on_disk(stream.sparkSession):
+        return writer.start()
 
 
 def stored_rows(spark: SparkSession, rows_path: str) -> DataFrame:

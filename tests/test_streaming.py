@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from ledgerline.operators.warehouse import read_warehouse, star_view
 from ledgerline.session import work_path
 from ledgerline.streaming import lines as sl
@@ -44,17 +47,38 @@ def test_first_lines_and_monthly_partials_across_restarts(spark):
     assert monthly == {"2017-03-01": (17.0, 2), "2016-01-01": (7.0, 1)}
 
 
-def test_replayed_epoch_rewrites_its_partition(spark):
+def test_micro_batch_that_failed_is_replayed_once(spark):
     base = work_path(spark, "replay")
-    rows_path = f"{base}/rows"
-    batch = lines_df(spark, [line(row_id=1), line(row_id=2, order_id="O2")])
-    for _ in range(2):
-        sl._write_epoch(sl.new_rows_of_epoch(batch, rows_path, 0, True), rows_path, 0)
-    later = lines_df(spark, [line(row_id=2, sales=50, received_at=dt.datetime(2017, 9, 1)), line(row_id=3, order_id="O3")])
+    landing, rows_path, ckpt = f"{base}/in", f"{base}/rows", f"{base}/ckpt"
+    start = lambda *more: sl.start_first_lines(sl.read_line_stream(spark, landing), rows_path, ckpt, aggregators=more)
+    _arrive(spark, landing, 0, [line(row_id=1), line(row_id=2, order_id="O2")])
+    _run(start())
+    _arrive(spark, landing, 1, [
+        line(row_id=2, sales=50, received_at=dt.datetime(2017, 9, 1)),
+        line(row_id=3, order_id="O3", received_at=dt.datetime(2017, 9, 2)),
+    ])
+
+    def fail(new):
+        raise RuntimeError("made up for the test")
+
+    with pytest.raises(StreamingQueryException):
+        start((sl.Aggregator("failing", fail), f"{base}/none")).awaitTermination()
     for _ in range(2):
-        sl._write_epoch(sl.new_rows_of_epoch(later, rows_path, 1, True), rows_path, 1)
-    stored = sorted((r.row_id, float(r.sales)) for r in sl.stored_rows(spark, rows_path).collect())
-    assert stored == [(1, 100.0), (2, 100.0), (3, 100.0)]
+        _run(start())
+        stored = sorted((r.row_id, float(r.sales)) for r in sl.stored_rows(spark, rows_path).collect())
+        assert stored == [(1, 100.0), (2, 100.0), (3, 100.0)]
+
+
+def test_micro_batch_reads_no_stored_rows(spark):
+    base = work_path(spark, "own_rows")
+    landing, rows_path, ckpt = f"{base}/in", f"{base}/rows", f"{base}/ckpt"
+    for group in range(2):
+        _arrive(spark, landing, group, [line(row_id=group)])
+        query = sl.start_first_lines(sl.read_line_stream(spark, landing), rows_path, ckpt)
+        _run(query)
+    state = query.lastProgress.stateOperators[0]
+    assert (state.numRowsTotal, state.numRowsUpdated) == (2, 1)
+    assert query.lastProgress.numInputRows == 1
 
 
 def test_stream_warehouse_keeps_earliest_customer_variant(spark):
