@@ -19,6 +19,7 @@ from ledgerline.operators.warehouse import (
     batch_of_number,
     with_batch_numbers,
 )
+from ledgerline.session import cut_lineage
 
 
 def batch_reconciliation(lines: DataFrame) -> DataFrame:
@@ -160,3 +161,44 @@ def customer_key_assignment(lines: DataFrame) -> DataFrame:
     return assign_surrogate_keys(first, "customer_key", ["first_batch_id", "customer_id"]).select(
         "customer_id", "customer_key", "first_batch_id"
     )
+
+
+def sales_as_known(lines: DataFrame) -> DataFrame:
+    """Sales per order month as known after each delivery batch, late lines and corrections applied.
+
+    After a batch, a line counts with its latest valid version so far. Each
+    version is turned into what it changes: it adds its own amounts and takes
+    back those of the version before. Summed per batch and month, these few
+    changes give the state after every batch by a running sum, so no line is
+    read once per batch. Months keep their state through batches that don't
+    touch them; months without known lines are left out.
+    """
+    version = F.struct("received_at", F.trunc("order_date", "month").alias("year_month"), "sales", "profit")
+    versions = lines.where(is_valid_line()).groupBy("row_id", "batch_id").agg(F.max(version).alias("new"))
+    versions = versions.withColumn("old", F.lag("new").over(Window.partitionBy("row_id").orderBy("batch_id")))
+    part = lambda name, sign: F.struct(
+        F.col(f"{name}.year_month").alias("year_month"),
+        F.lit(sign).cast("long").alias("lines"),
+        (F.col(f"{name}.sales") * sign).cast("decimal(20,4)").alias("sales"),
+        (F.col(f"{name}.profit") * sign).cast("decimal(20,4)").alias("profit"),
+    )
+    amounts = ["lines", "sales", "profit"]
+    changes = versions.select("batch_id", F.inline(F.array(part("new", 1), part("old", -1)))).where("year_month IS NOT NULL")
+    changes = changes.groupBy("batch_id", "year_month").agg(*[F.sum(c).alias(c) for c in amounts])
+
+    # One row per batch and, below, per changed month and batch: small whatever the number of lines.
+    batches = lines.select("batch_id").distinct().withColumn("number", F.row_number().over(Window.orderBy("batch_id")))
+    batches = cut_lineage(batches, "batches")
+    month = Window.partitionBy("year_month").orderBy("number")
+    last = batches.agg(F.max("number")).first()[0] or 0
+    states = changes.join(batches, "batch_id").select(
+        "year_month", "number", F.lead("number", 1, last + 1).over(month).alias("next"), *[F.sum(c).over(month).alias(c) for c in amounts]
+    )
+    states = states.where("lines > 0").withColumn("number", F.explode(F.sequence("number", F.col("next") - 1)))
+    return states.join(batches, "number").select(
+        "batch_id",
+        "year_month",
+        F.col("lines").alias("known_lines"),
+        F.col("sales").cast("decimal(20,4)").alias("known_sales"),
+        F.col("profit").cast("decimal(20,4)").alias("known_profit"),
+    )

@@ -8,10 +8,12 @@ keeping existing data, so SQL users can query ``db.fact_sales`` directly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.columns import STAGING_SCHEMA
-from ledgerline.operators.warehouse import DIMENSION_NAMES, table_paths
+from ledgerline.operators.warehouse import DIMENSION_NAMES, load_batch, table_paths
 
 _DDL = {
     "staging": ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STAGING_SCHEMA.fields)
@@ -79,13 +81,53 @@ def create_kpi_objects(spark: SparkSession, database: str) -> None:
     """)
     spark.sql(f"""
         CREATE OR REPLACE FUNCTION `{database}`.kpi_by_date_range(period_start DATE, period_end DATE)
-        RETURNS TABLE (total_orders BIGINT, total_customers BIGINT, total_sales DECIMAL(20,4),
+        RETURNS TABLE (period_start DATE, period_end DATE, total_orders BIGINT, total_customers BIGINT, total_sales DECIMAL(20,4),
                        total_profit DECIMAL(20,4), margin_pct DOUBLE, avg_order_value DOUBLE)
-        RETURN SELECT count(DISTINCT order_id), count(DISTINCT customer_key), sum(sales), sum(profit),
-                      CAST(round(try_divide(100 * sum(profit), sum(sales)), 2) AS DOUBLE),
-                      CAST(round(try_divide(sum(sales), count(DISTINCT order_id)), 2) AS DOUBLE)
-               FROM `{database}`.fact_sales
-               WHERE order_year BETWEEN year(period_start) AND year(period_end)
-                 AND order_date_key BETWEEN CAST(date_format(period_start, 'yyyyMMdd') AS INT)
-                                        AND CAST(date_format(period_end, 'yyyyMMdd') AS INT)
+        RETURN SELECT period_start, period_end, kpis.* FROM (
+                 SELECT count(DISTINCT order_id), count(DISTINCT customer_key), sum(sales), sum(profit),
+                        CAST(round(try_divide(100 * sum(profit), sum(sales)), 2) AS DOUBLE),
+                        CAST(round(try_divide(sum(sales), count(DISTINCT order_id)), 2) AS DOUBLE)
+                 FROM `{database}`.fact_sales
+                 WHERE order_year BETWEEN year(period_start) AND year(period_end)
+                   AND order_date_key BETWEEN CAST(date_format(period_start, 'yyyyMMdd') AS INT)
+                                          AND CAST(date_format(period_end, 'yyyyMMdd') AS INT)
+               ) AS kpis
     """)
+
+
+def publish_warehouse(spark: SparkSession, database: str, location: str, lines: DataFrame) -> DataFrame:
+    """Load order lines into the tables at ``location`` and publish them as ``database``, for every session of the catalog.
+
+    Lines that are already loaded add nothing, so a second run changes nothing
+    and a later one adds what has arrived since. Returns what another session
+    finds: ``object_name``, ``object_type``, ``row_count`` and ``total_sales``
+    of the six tables, the KPI view and the date-range function.
+    """
+    load_batch(spark, location, lines, "publish")
+    create_warehouse(spark, database, location)
+    create_kpi_objects(spark, database)
+    for name in (*DIMENSION_NAMES, "fact_sales"):
+        spark.catalog.refreshTable(f"{database}.{name}")
+    return published_objects(spark.newSession(), database)
+
+
+def published_objects(spark: SparkSession, database: str) -> DataFrame:
+    """Rows and total sales of each object of a published warehouse; the function covers all order dates."""
+    spark.sql(f"USE `{database}`")
+    day = lambda edge: f"to_date(CAST({edge}(order_date_key) AS STRING), 'yyyyMMdd')"
+    first, last = spark.sql(f"SELECT {day('min')}, {day('max')} FROM fact_sales").first()
+    call = "kpi_by_date_range({}, {})".format(*(f"DATE '{d}'" if d else "CAST(NULL AS DATE)" for d in (first, last)))
+    objects = [(name, "table", name, "NULL") for name in DIMENSION_NAMES]
+    objects += [
+        ("fact_sales", "table", "fact_sales", "sum(sales)"),
+        ("kpi_category_year", "view", "kpi_category_year", "sum(total_sales)"),
+        ("kpi_by_date_range", "function", call, "sum(total_sales)"),
+    ]
+    rows = [
+        spark.sql(
+            f"SELECT '{name}' AS object_name, '{kind}' AS object_type, count(1) AS row_count, "
+            f"CAST({total} AS DECIMAL(20,4)) AS total_sales FROM {source}"
+        )
+        for name, kind, source, total in objects
+    ]
+    return reduce(DataFrame.unionAll, rows)

@@ -53,9 +53,14 @@ def iqr_fences(
     """Quartiles, IQR and fences ``q1 - factor·iqr`` and ``q3 + factor·iqr`` per column.
 
     Exact mode returns decimals (input scale + 3 places) computed without
-    rounding; approximate mode returns doubles from quantile sketches.
+    rounding; approximate mode returns doubles from quantile sketches. A
+    column without any value has null quartiles and fences.
     """
-    long = _stacked(df, columns)
+    listed = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    return listed.join(_fences(_stacked(df, columns), factor, exact), "column_name", "left")
+
+
+def _fences(long: DataFrame, factor: float | str, exact: bool) -> DataFrame:
     if exact:
         q = exact_quantiles(long, "value", ["0.25", "0.75"], ["column_name"])
         fac = F.lit(Decimal(str(factor)))
@@ -120,9 +125,6 @@ def remove_outliers_iqr(df: DataFrame, columns: Sequence[str], factor: float | s
     kept = df
     for c in columns:
         fences = _fence_values(iqr_fences(kept, [c], factor))
-        if c not in fences:
-            kept = kept.where(F.lit(False))
-            continue
         lo, hi = fences[c]
         v = F.col(c).cast(FENCE_TYPE)
         kept = cut_lineage(kept.where((v >= F.lit(lo).cast(FENCE_TYPE)) & (v <= F.lit(hi).cast(FENCE_TYPE))))

@@ -41,7 +41,7 @@ def iqr_fences(spark: SparkSession, source_dir: str) -> DataFrame:
             F.count_if(F.col("value") > F.col("upper_fence")).alias("above"),
         )
     )
-    return fences.join(counts, "column_name")
+    return fences.join(counts, "column_name", "left").fillna(0, ["below", "above"])
 
 
 def approx_iqr_fences(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -57,3 +57,8 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     the ship date is missing), and the largest delay.
     """
     return audit.late_arrivals(read_order_lines(spark, source_dir))
+
+
+def sales_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery batch and order month: lines, sales and profit as known after that batch."""
+    return audit.sales_as_known(read_order_lines(spark, source_dir))

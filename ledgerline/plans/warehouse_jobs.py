@@ -7,9 +7,13 @@ Reports share one warehouse per session and folder
 
 from __future__ import annotations
 
+import re
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import audit, reports
+from ledgerline.operators.catalog import publish_warehouse
 from ledgerline.operators.warehouse import load_batches, star_view, write_fact_layout
 from ledgerline.plans.context import loaded_warehouse
 from ledgerline.session import work_path
@@ -63,6 +67,19 @@ def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFram
     return star_view(wh)
 
 
+def warehouse_publish(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Publish the star schema of the order lines as a database for SQL users, and list what it holds.
+
+    The tables lie in the session's SQL warehouse folder. Without a name the
+    database is called after the source folder, so each source has its own.
+    """
+    source = source_dir.rstrip("/")
+    if database is None:
+        database = f"sales_{re.sub('[^a-z0-9]+', '_', source.rsplit('/', 1)[-1].lower())}_{zlib.crc32(source.encode()):08x}"
+    location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}_tables"
+    return publish_warehouse(spark, database, location, read_order_lines(spark, source_dir))
+
+
 def fact_layout_write(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite the facts partitioned by order year and sorted by date key; summarize
     each written partition from the table read back. The layout replaces what
