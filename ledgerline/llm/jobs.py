@@ -97,8 +97,8 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: the probability that it is toxic, learned from three quarters of the labelled documents."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     away = held_out("doc_id", 4, 2)
-    labels = _table(spark, source_dir, "labels").where(~away).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.train(docs.join(labels, "doc_id"))
+    labels = _table(spark, source_dir, "labels").where(~away)
+    model = toxicity.train(toxicity.labelled_texts(docs, labels))
     scored = toxicity.score(docs, model)
     return scored.select("doc_id", away.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -133,6 +133,19 @@ def _with_features(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray], text
     return append_columns(docs, text, "_features array<double>", lambda t: _features(t, lexicon, persons)).withColumn("_features", array_to_vector("_features"))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> DataFrame:
+    """``text`` and ``toxic`` of about ``most_rows`` labelled documents, chosen by a hash of their ids.
+
+    They are chosen among the labels, which hold no texts, and sent to the
+    documents; no text moves but theirs. A document with several labels is
+    toxic if one of them says so.
+    """
+    labels = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = int(min(1.0, most_rows / max(labels.count(), 1)) * 1_000_003)
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share)
+    return cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled")
+
+
 def train(labelled: DataFrame, most_rows: int = 20_000, text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Learn from about ``most_rows`` texts of ``labelled``, chosen by a hash of their content.
 
@@ -146,8 +159,10 @@ def train(labelled: DataFrame, most_rows: int = 20_000, text: str = "text", labe
     n, toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic or toxic == n:
         return ToxicityModel((np.zeros(0, np.uint64), np.zeros(0)), None, None, float((toxic or 0) / max(n, 1)))
-    lexicon = _learn_lexicon(sample)
-    sample = cut_lineage(_with_features(sample, lexicon, "text").select("toxic", "_features", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4)).alias("part")), "features")
+    # A quarter of the texts is kept for calibration, which neither the lexicon nor the trees see.
+    sample = sample.withColumn("part", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4)))
+    lexicon = _learn_lexicon(sample.where("part > 0"))
+    sample = cut_lineage(_with_features(sample, lexicon, "text").select("toxic", "_features", "part"), "features")
     trees = GBTClassifier(featuresCol="_features", labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.2, seed=1)
     trees = trees.setPredictionCol("_class").setProbabilityCol("_odds").setRawPredictionCol("_raw").fit(sample.where("part > 0"))
     raw = trees.transform(sample.where("part = 0")).select("toxic", vector_to_array("_odds")[1].alias("_odds"))
