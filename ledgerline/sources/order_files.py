@@ -82,7 +82,7 @@ def _unquoted(field: Column) -> Column:
 
 
 def _read_csv(files: DataFrame) -> OrderFiles:
-    text = F.regexp_replace(F.col("content").cast("string"), "^﻿", "")
+    text = F.regexp_replace(F.col("content").cast("string"), "^\ufeff", "")
     valid = F.is_valid_utf8(F.col("content").cast("string"))
     problem = F.when(~valid, "not_utf8").when(F.trim(F.translate(text, "\r\n", "")) == "", "empty")
     checked = files.select("path", problem.alias("reason"), F.when(problem.isNull(), text).alias("text"))

@@ -38,7 +38,7 @@ def test_records_end_where_quotes_are_closed(spark, block_lines):
 def test_files_of_every_shape_load_side_by_side(spark):
     # Made-up files, some of them damaged on purpose.
     files = {
-        "a.csv": '﻿,Sales,Product Name,Postal Code,Order Date,Quantity,Row ID\r\n0,1.5,"x, ""y""\r\nz",00123,2017-02-03,2,7\r\n\r\n1,N/A, w ,,2017-02-30,2.5,8\r\n2,3\r\n3,1,a,b,c,d,e,f\r\n'.encode(),
+        "a.csv": '\ufeff,Sales,Product Name,Postal Code,Order Date,Quantity,Row ID\r\n0,1.5,"x, ""y""\r\nz",00123,2017-02-03,2,7\r\n\r\n1,N/A, w ,,2017-02-30,2.5,8\r\n2,3\r\n3,1,a,b,c,d,e,f\r\n'.encode(),
         "b.csv": b"",
         "c.csv": "Row ID\n\xe9".encode("latin-1"),
         "d.CSV": b"Row ID\n1\n",
