@@ -524,6 +524,99 @@ def loss_share_by_subcategory(wh: Warehouse) -> DataFrame:
     )
 
 
+def customer_retention(wh: Warehouse) -> DataFrame:
+    """Quarterly cohorts of customers by first order, and how many of each order again in every later quarter.
+
+    ``quarters_since`` runs from 0 to the quarter of the latest order of all;
+    quarters in which nobody of a cohort ordered have a row too. Facts are
+    summed per customer and quarter before a customer's quarters meet, so a
+    customer never brings more rows there than the calendar has quarters.
+    """
+    quarter = _year() * 4 + F.floor((_month() - 1) / 3).cast("int")
+    per_customer = wh.fact_sales.groupBy("customer_key", quarter.alias("quarter")).agg(F.sum("sales").alias("sales"))
+    cohort = F.min("quarter").over(Window.partitionBy("customer_key"))
+    active = (
+        per_customer.withColumn("cohort", cohort)
+        .groupBy("cohort", "quarter")
+        .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("sales").alias("sales"))
+    )
+    # From here on rows are pairs of quarters.
+    active = active.withColumn("last", F.max("quarter").over(Window.partitionBy()))
+    cohorts = active.where(F.col("quarter") == F.col("cohort")).select(
+        "cohort", F.col("active_customers").alias("customers"), F.explode(F.sequence("cohort", "last")).alias("quarter")
+    )
+    return cohorts.join(active.drop("last"), ["cohort", "quarter"], "left").select(
+        F.make_date(F.floor(F.col("cohort") / 4).cast("int"), F.col("cohort") % 4 * 3 + 1, F.lit(1)).alias("cohort_quarter"),
+        (F.col("quarter") - F.col("cohort")).alias("quarters_since"),
+        "customers",
+        F.coalesce("active_customers", F.lit(0)).cast("long").alias("active_customers"),
+        F.coalesce("sales", F.lit(0)).cast("decimal(20,4)").alias("sales"),
+        (F.coalesce("active_customers", F.lit(0)) / F.col("customers")).alias("retention"),
+    )
+
+
+def discount_cap_effect(wh: Warehouse, cap: float | str = "0.20") -> DataFrame:
+    """Per sub-category, sales and profit as loaded and as they were with discounts of at most ``cap``, units unchanged.
+
+    A line above the cap is repriced from its full price, and its profit
+    changes by as much as its sales. At a discount of 1 or more no full price
+    can be known, so such lines stay as they are. Sales are summed exactly per
+    discount level first; only these sums are repriced.
+    """
+    highest = F.lit(str(cap)).cast("decimal(10,6)")
+    repriced = (F.col("discount") > highest) & (F.col("discount") < 1)
+    levels = (
+        _with_product(wh, "category", "sub_category")
+        .groupBy("category", "sub_category", "discount")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
+    )
+    discount = F.col("discount").cast("double")
+    gain = F.when(repriced, F.col("sales").cast("double") * (discount - highest.cast("double")) / (1 - discount)).otherwise(0.0)
+    totals = levels.groupBy("category", "sub_category").agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.when(repriced, F.col("n")).otherwise(0)).alias("repriced_lines"),
+        F.sum("sales").cast("decimal(20,4)").alias("total_sales"),
+        F.sum("profit").cast("decimal(20,4)").alias("total_profit"),
+        F.sum(gain).alias("_gain"),
+    )
+    return totals.select(
+        "*",
+        (F.col("total_sales").cast("double") + F.col("_gain")).alias("capped_sales"),
+        (F.col("total_profit").cast("double") + F.col("_gain")).alias("capped_profit"),
+    ).drop("_gain")
+
+
+def subcategories_bought_together(wh: Warehouse) -> DataFrame:
+    """Pairs of sub-categories that share orders, and how much more often than chance (``lift``).
+
+    Orders with the same set of sub-categories are counted together before
+    any pair is formed, so pairs come from the few different baskets.
+    """
+    orders = _with_product(wh, "sub_category").groupBy("order_id").agg(F.sort_array(F.collect_set("sub_category")).alias("basket"))
+    baskets = cut_lineage(orders.groupBy("basket").agg(F.count(F.lit(1)).alias("orders")), "baskets")
+    each = baskets.select(F.explode("basket").alias("sub_category"), "orders").groupBy("sub_category").agg(F.sum("orders").alias("n"))
+    later = F.slice("basket", F.col("place") + 2, F.size("basket"))
+    pairs = (
+        baskets.select("basket", "orders", F.posexplode("basket").alias("place", "subcategory_a"))
+        .select("subcategory_a", "orders", F.explode(later).alias("subcategory_b"))
+        .groupBy("subcategory_a", "subcategory_b")
+        .agg(F.sum("orders").alias("orders_together"))
+    )
+    everything = baskets.agg(F.sum("orders")).scalar()
+    return (
+        pairs.join(each.select(F.col("sub_category").alias("subcategory_a"), F.col("n").alias("orders_a")), "subcategory_a")
+        .join(each.select(F.col("sub_category").alias("subcategory_b"), F.col("n").alias("orders_b")), "subcategory_b")
+        .select(
+            "subcategory_a",
+            "subcategory_b",
+            "orders_together",
+            "orders_a",
+            "orders_b",
+            (F.col("orders_together").cast("double") * everything / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+        )
+    )
+
+
 def approx_distinct_customers_by_month(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct customers and orders per order month (HyperLogLog++).
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import audit, reports
 from ledgerline.operators.catalog import publish_warehouse
+from ledgerline.operators.fact_clusters import file_ranges, write_clustered_facts
+from ledgerline.operators.period_kpis import kpi_trailing_months, write_daily_kpis
 from ledgerline.operators.warehouse import load_batches, star_view, write_fact_layout
 from ledgerline.plans.context import loaded_warehouse
 from ledgerline.session import work_path
@@ -90,6 +92,14 @@ def fact_layout_write(spark: SparkSession, source_dir: str, target: str | None =
     return reports.fact_partition_summary(spark.read.parquet(path))
 
 
+def fact_clustered_write(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Rewrite the facts so that filters on date, customer, product or place skip most files;
+    list each written file with its range of every key. The layout replaces what
+    ``target`` holds; without a target it goes to a new work folder."""
+    path = target or work_path(spark, "fact_clusters")
+    return file_ranges(write_clustered_facts(_wh(spark, source_dir).fact_sales, path))
+
+
 def kpi_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per category and order year: orders, units, sales, profit, margin % and mean discount."""
     return reports.kpi_category_year(_wh(spark, source_dir))
@@ -105,6 +115,12 @@ def kpi_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.kpi_by_quarter(_wh(spark, source_dir))
 
 
+def kpi_trailing_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every month of the order period, the KPI row of the twelve months that end with it."""
+    daily = write_daily_kpis(_wh(spark, source_dir), work_path(spark, "daily_kpis"))
+    return kpi_trailing_months(daily, 12)
+
+
 def sales_by_region_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per region and product category, in no set order."""
     return reports.sales_by_region_category(_wh(spark, source_dir))
@@ -209,6 +225,21 @@ def loss_share_by_subcategory(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.loss_share_by_subcategory(_wh(spark, source_dir))
 
 
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly cohorts of customers by first order, and how many of each order again in every later quarter."""
+    return reports.customer_retention(_wh(spark, source_dir))
+
+
+def discount_cap_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sub-category, sales and profit as loaded and as they were with discounts of at most 20 percent."""
+    return reports.discount_cap_effect(_wh(spark, source_dir))
+
+
+def subcategories_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of sub-categories that share orders, and how much more often than chance."""
+    return reports.subcategories_bought_together(_wh(spark, source_dir))
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct customers and orders per order month (HyperLogLog++)."""
     return reports.approx_distinct_customers_by_month(_wh(spark, source_dir))

@@ -8,7 +8,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from ledgerline.operators import audit, quality
-from ledgerline.sources.csv_extract import bad_records, good_records, parse_extract_lines
+from ledgerline.sources.csv_extract import bad_records, good_records, parse_extract_lines, rejected_lines
 from ledgerline.sources.workbook import decode_workbooks, workbook_problems, workbook_rows
 from tests.helpers import line, lines_df
 
@@ -45,6 +45,23 @@ def test_csv_quotes_bom_crlf_and_rejects(spark):
     assert reasons == ["empty:postal_code", "field_count", "parse:order_date", "parse:sales"]
 
 
+def test_rejected_lines_name_the_first_failed_check_and_its_leftmost_column(spark):
+    cases = {
+        GOOD.replace("Furniture", '"Furniture'): ("field_count", None),
+        GOOD.replace("-1.25", '"-1.25') + "\r": ("field_count", None),
+        GOOD + ",more": ("field_count", None),
+        GOOD.replace("Norland", '""').replace("10.5", "ten"): ("empty", "country"),
+        GOOD.replace("2017-03-04", "2017-02-30").replace("10.5", "ten"): ("type", "ship_date"),
+        GOOD.replace("First Class", "é" * 31).replace("AA-1", "A" * 21): ("length", "ship_mode"),
+    }
+    lines = [HEADER, GOOD, GOOD.replace("First Class", "é" * 30), *cases, *cases]
+    found = rejected_lines(parse_extract_lines(_extract(spark, lines))).collect()
+    assert len(found) == 2 * len(cases)
+    for row in found:
+        assert row.line == lines[row.line_no - 1]
+        assert (row.failed_check, row.failed_column) == cases[row.line], row.line
+
+
 def _xlsx(sheets: dict[str, list[list[object]]]) -> bytes:
     """Build a minimal workbook with inline strings (made up for the test)."""
     buf = io.BytesIO()
