@@ -74,6 +74,21 @@ def powers(n: int, base: int = _BASE) -> np.ndarray:
     return have[:n]
 
 
+def range_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, places: np.ndarray | None = None) -> np.ndarray:
+    """Each range ``values[start:end]`` as one polynomial of its values, which depends on order, not on position.
+
+    Such sums can be values themselves: with ``places``, how many plain values
+    come before each, and one more for the end, a range of them gives the sum
+    of all the plain values in it.
+    """
+    if places is None:
+        places = np.arange(len(values) + 1)
+    n = int(places.max(initial=0)) + 1
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(n)[places[:-1]], out=sums[1:])
+    return (sums[ends] - sums[starts]) * powers(n, _INVERSE)[places[starts]]
+
+
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each range ``values[start:end]`` that depends on order, not on position."""
     sums = np.zeros(len(values) + 1, np.uint64)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import collections
 import math
+import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from ledgerline.llm.language_id import best_path, identify
 from ledgerline.llm.language_id import train as train_languages
 from ledgerline.llm.language_model import score as score_words
 from ledgerline.llm.language_model import train as train_words
-from ledgerline.llm.line_dedup import drop_repeated_lines
+from ledgerline.llm.line_dedup import _extended, _fingerprints, _lines_of_texts, drop_repeated_lines
 from ledgerline.llm.near_duplicates import group_near_duplicates
 from tests.llm.rows import SCHEMA, documents, words
 
@@ -206,3 +208,25 @@ def test_rare_words_keep_their_own_pairs(spark):
 def test_untrained_model_still_scores(spark):
     rows = score_words(documents(spark), train_words(spark.createDataFrame([], SCHEMA))).collect()
     assert all(r.n_known == 0 and r.score <= 0 for r in rows)
+
+
+def test_only_selected_lines_are_compared_and_matches_grow_from_them():
+    rng = random.Random(5)
+    # Made-up lines; both texts hold the same twelve in the middle.
+    make = lambda n: [" ".join(rng.choices("abcdefghij", k=rng.randint(3, 9))) for _ in range(n)]
+    shared = make(12)
+    texts = pa.array(["\n".join([*make(20), *shared, "", *make(20)]), None, "\n".join([*make(7), *shared, *make(9)])])
+    lines = _lines_of_texts(texts)[0]
+    selected = _fingerprints(lines, 20)[0].to_pylist()
+    assert 0 < sum(map(len, selected)) < 0.6 * sum(map(len, lines.to_pylist()))
+    prints = [{f["fingerprint"] for f in s} for s in selected]
+    common = prints[0] & prints[2]
+    assert common
+    at = [[f["line"] for f in s if f["fingerprint"] in common] for s in selected]
+    grown = _extended(pa.StructArray.from_arrays([lines, pa.array(at, pa.list_(pa.int32()))], ["lines", "repeated"]), 20)[0].to_pylist()
+    both = {w["window"] for w in grown[0]} & {w["window"] for w in grown[2]}
+    assert {i for w in grown[0] if w["window"] in both for i in range(w["first"], w["last"] + 1)} == set(range(20, 32))
+    assert {i for w in grown[2] if w["window"] in both for i in range(w["first"], w["last"] + 1)} == set(range(7, 19))
+    # Without a shared fingerprint nothing grows.
+    none = pa.array([[], [], []], pa.list_(pa.int32()))
+    assert _extended(pa.StructArray.from_arrays([lines, none], ["lines", "repeated"]), 20)[0].to_pylist() == [[], [], []]
