@@ -5,11 +5,13 @@ Good-Turing discount, and what that frees goes to the words not seen after a
 history, in proportion to their own frequency, with weights that make all
 probabilities of a history add up to one exactly.
 
-Every word and every pair of the corpus keeps its own entry, in a table that is
-partitioned like any other. A text's words and pairs are looked up in it by a
-join. Those that make up a large share of all tokens would crowd the join, so
-they also travel to the tasks, where texts are read; their number is bounded by
-that share, and their values are the same as in the table.
+Every word and every pair of the corpus keeps its own entry. Frequent words are
+numbered, so that pairs of them take few bytes, and pairs are kept in slices of
+similar size: all pairs of a history are in one slice, but those of a very
+frequent word are spread over all slices, and only their sums are put together.
+Texts send each slice the pairs it has to look up, packed in the same way. Very
+frequent pairs are looked up where texts are read, since they would crowd a
+slice; their number is bounded by their share of all tokens.
 
 A text's tokens are its words and one end; the end is also what comes before
 the first word. So each token is once a word and once a history.
@@ -17,11 +19,13 @@ the first word. So each token is once a word and once a history.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.arrow import append_columns
@@ -29,12 +33,17 @@ from ledgerline.llm.words import NOT_SPACE, hash_words, mix, text_blocks
 from ledgerline.session import cut_lineage
 
 END = np.uint64(0x656E64)
-#: Words and pairs with at least one in so many tokens are looked up where texts are read, not by the join.
-WORD_SHARE = 1 << 16
-PAIR_SHARE = 1 << 22
+#: Words with at least one in so many tokens are numbered.
+WORD_SHARE = 1 << 18
+#: Pairs with at least one in so many tokens are looked up where texts are read.
+PAIR_SHARE = 1 << 20
+#: Tokens of the training texts per slice of pairs. Words with over a quarter of that are spread over all slices.
+SLICE_TOKENS = 1 << 21
 #: Pair counts above this are taken as they are.
 DISCOUNTED = 5
 
+PACKED = "slice int, size int, packed binary"
+
 
 def _tokens(texts: pa.Array):
     """Per block: the first row, all token hashes, those of the tokens before them, and the row of each."""
@@ -48,36 +57,96 @@ def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return mix(mix(before) + after)
 
 
-def _longs(hashes: np.ndarray, mask: np.ndarray | None = None) -> pa.Array:
-    return pa.array(hashes.view(np.int64), mask=mask)
+def _longs(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64))
 
 
-def _count_pairs(batches):
-    """``before``, ``after`` and ``count`` of the pairs in each batch."""
+def _count_words(batches):
     for batch in batches:
-        parts = [(before, after) for _, after, before, _ in _tokens(batch["text"])]
-        if parts:
-            before, after = (np.concatenate(p) for p in zip(*parts, strict=True))
-            _, one, count = np.unique(_pair_keys(before, after), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([_longs(before[one]), _longs(after[one]), pa.array(count)], names=["before", "after", "count"])
+        for _, tokens, _, _ in _tokens(batch["text"]):
+            words, count = np.unique(tokens, return_counts=True)
+            yield pa.RecordBatch.from_arrays([_longs(words), pa.array(count)], names=["word", "count"])
 
 
 @dataclass
-class KatzModel:
-    """The tables of a trained model.
+class Numbering:
+    """Numbers of the frequent words, by falling count, and how pairs are dealt to slices.
 
-    ``entries`` has a row for each word (``before``, with a null ``after``) and
-    each pair. A word's ``base`` is the log10 of its count plus one, and its
-    ``extra`` the log10 weight of words not seen after it. A pair's ``extra``
-    is what its log10 probability has over that of backing off.
+    In pairs, a word is its number, or its hash if it has none. A hash is as
+    large as a number only once in 2**46 words.
     """
 
-    entries: DataFrame
-    tokens: int
-    distinct: int
-    #: Frequent words and pairs by sorted key, with ``base`` and ``extra`` in rows.
-    words: tuple[np.ndarray, np.ndarray]
-    pairs: tuple[np.ndarray, np.ndarray]
+    hashes: np.ndarray
+    numbers: np.ndarray
+    counts: np.ndarray
+    slices: int
+    spread: int
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, counts: np.ndarray, tokens: int) -> Numbering:
+        by_count = np.lexsort((hashes, -counts))
+        order = np.argsort(hashes[by_count])
+        counts = counts[by_count]
+        return cls(hashes[by_count][order], order.astype(np.uint64), counts, tokens // SLICE_TOKENS + 1, int((counts * 4 > SLICE_TOKENS).sum()))
+
+    def words(self, tokens: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return tokens
+        at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == tokens, self.numbers[at], tokens)
+
+    def numbered(self, words: np.ndarray) -> np.ndarray:
+        return words < np.uint64(len(self.hashes))
+
+    def deal(self, before: np.ndarray, after: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The rows of ``columns``, packed per slice of their pair."""
+        key = np.where(before < np.uint64(self.spread), _pair_keys(before, after), mix(before))
+        to = ((key >> np.uint64(32)) % np.uint64(self.slices)).astype(np.int32)
+        order = np.argsort(to, kind="stable")
+        slices, starts = np.unique(to[order], return_index=True)
+        if len(slices):
+            rows = np.split(order, starts[1:])
+            packed = [_pack(*[c[r] for c in columns]) for r in rows]
+            yield pa.RecordBatch.from_arrays([pa.array(slices), pa.array(list(map(len, rows)), pa.int32()), pa.array(packed, pa.binary())], names=["slice", "size", "packed"])
+
+
+def _pack(first: np.ndarray, *others: np.ndarray) -> bytes:
+    """64-bit columns as compressed bytes: the first, which has long runs, by its steps; all by the place of their bytes."""
+    columns = np.stack([np.diff(first, prepend=np.uint64(0)), *others]).astype("<u8")
+    return pa.compress(np.ascontiguousarray(columns.view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(size: int, packed: bytes, columns: int) -> np.ndarray:
+    data = np.frombuffer(pa.decompress(packed, size * columns * 8, "zstd"), np.uint8)
+    values = data.reshape(8, -1).T.copy().view("<u8").reshape(columns, size)
+    np.cumsum(values[0], out=values[0])
+    return values
+
+
+def _merge(pairs: np.ndarray) -> np.ndarray:
+    """Rows ``before``, ``after``, ``count``, ``after_count``, sorted, with the counts of equal pairs added up."""
+    pairs = pairs[:, np.lexsort((pairs[1], pairs[0]))]
+    starts = np.flatnonzero(np.append(True, (pairs[:2, 1:] != pairs[:2, :-1]).any(axis=0))[: pairs.shape[1]])
+    merged = pairs[:, starts]
+    if len(starts):
+        merged[2] = np.add.reduceat(pairs[2], starts)
+    return merged
+
+
+def _histories(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each history of sorted pairs starts, the history, and its sums.
+
+    The sums are its count, the counts plus one of all words seen after it,
+    and how many pairs have each count from 1 to DISCOUNTED + 1.
+    """
+    before, _, count, after_count = pairs
+    starts = np.flatnonzero(np.append(True, before[1:] != before[:-1])[: len(before)])
+    parts = [count, after_count + np.uint64(1), *[(count == r).astype(np.uint64) for r in range(1, DISCOUNTED + 2)]]
+    sums = np.stack([np.add.reduceat(p, starts) if len(starts) else p for p in parts])
+    return starts, before[starts], sums.astype(np.int64)
+
+
+SUMS = [f"sum{i}" for i in range(DISCOUNTED + 3)]
 
 
 def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -92,64 +161,150 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
     return factors
 
 
-def _frequent(entries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = entries.select("before", "after", F.coalesce("base", F.lit(0.0)).alias("base"), "extra").toArrow()
-    before = table["before"].to_numpy().view(np.uint64)
-    keys = before if table["after"].null_count else _pair_keys(before, table["after"].to_numpy().view(np.uint64))
-    order = np.argsort(keys)
-    return keys[order], np.stack([table["base"].to_numpy(), table["extra"].to_numpy()])[:, order]
+@dataclass
+class Weights:
+    """What turns the counts of a slice into log10 probabilities."""
+
+    numbering: Numbering
+    #: Sums of the histories that are spread over all slices, one column for each.
+    spread: np.ndarray
+    factors: np.ndarray
+    #: What word frequencies are divided by: all tokens, one more for each distinct word, and one for all others.
+    everything: int
+
+    def of(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Histories of a slice, their counts and log10 weights of backing off; and what each pair has over backing off."""
+        starts, words, sums = _histories(pairs)
+        whole = words < np.uint64(self.spread.shape[1])
+        sums[:, whole] = self.spread[:, words[whole].astype(np.int64)]
+        size, followers, n = sums[0], sums[1], sums[2:-1]
+        r = np.arange(1, DISCOUNTED + 1)
+        seen = (size - (r * (1 - self.factors[1:-1])) @ n) / size
+        # A history whose counts leave nothing for new words gives up one part in its count plus one.
+        kept = np.minimum(seen, size / (size + 1))
+        backoff = np.log10((1 - kept) * self.everything / (self.everything - followers))
+        _, _, count, after_count = pairs
+        chance = np.log10(self.factors[np.minimum(count, DISCOUNTED + 1).astype(np.int64)] * count)
+        single = np.log10((after_count + np.uint64(1)) / self.everything)
+        of_history = np.log10(kept / seen / size) - backoff
+        return words, size, backoff, chance - single + np.repeat(of_history, np.diff(np.append(starts, len(count))))
+
+
+@dataclass
+class KatzModel:
+    """The tables of a trained model.
+
+    ``slices`` holds all pairs with their counts. ``words`` has the ``base`` of
+    each word without a number, the log10 of its count plus one, and its
+    ``extra``, the log10 weight of words not seen after it. ``numbered`` has
+    both for the others, in rows. ``pairs`` has the keys of the very frequent
+    pairs, and what their log10 probability has over that of backing off.
+    """
+
+    slices: DataFrame
+    words: DataFrame
+    tokens: int
+    distinct: int
+    weights: Weights
+    numbered: np.ndarray
+    pairs: tuple[np.ndarray, np.ndarray]
 
 
 def train(docs: DataFrame, text: str = "text") -> KatzModel:
     """Count the words and pairs of all texts of ``docs``; a null text counts as empty."""
-    pairs = docs.select(F.col(text).alias("text")).mapInArrow(_count_pairs, "before long, after long, count long")
-    # Dealt by the later word, one shuffle serves the counts of pairs and of that word.
-    pairs = pairs.repartition("after").groupBy("after", "before").agg(F.sum("count").alias("count"))
-    pairs = pairs.withColumn("after_count", F.sum("count").over(Window.partitionBy("after")))
-    history = Window.partitionBy("before")
-    pairs = cut_lineage(
-        pairs.select(
-            "*",
-            F.sum("count").over(history).alias("before_count"),
-            F.sum(F.col("after_count") + 1).over(history).alias("followers"),
-            (F.col("after") == F.min("after").over(history)).alias("first"),
-            *[F.sum((F.col("count") == r).cast("int")).over(history).alias(f"n{r}") for r in range(1, DISCOUNTED + 1)],
-        ),
-        "pair_counts",
-    )
-    sizes = [F.count_if(F.col("count") == r) for r in range(1, DISCOUNTED + 2)]
-    total, distinct, *sizes = pairs.agg(F.sum("count"), F.count_if("first"), *sizes).first()
-    total = total or 0
-    factors = discounts(dict(enumerate(sizes, 1))).tolist()
-
-    count, size = F.col("count"), F.col("before_count")
-    seen = (size - sum((F.col(f"n{r}") * (r * (1 - factors[r])) for r in range(1, DISCOUNTED + 1)), F.lit(0.0))) / size
-    # A history whose counts leave nothing for new words gives up one part in its count plus one.
-    most = size / (size + 1)
-    kept = F.least(seen, most)
-    everything = total + distinct + 1
-    backoff = F.log10((1 - kept) * everything / (everything - F.col("followers")))
-    factor = F.element_at(F.array(*map(F.lit, factors)), F.least(count, F.lit(DISCOUNTED + 1)).cast("int") + 1)
-    chance = F.log10(factor * count / size * kept / seen)
-    single = F.log10((F.col("after_count") + 1) / everything)
-    words = pairs.where("first").select("before", F.lit(None).cast("long").alias("after"), F.log10(size + 1).alias("base"), backoff.alias("extra"), size.alias("count"))
-    pairs = pairs.select("before", "after", F.lit(None).cast("double").alias("base"), (chance - backoff - single).alias("extra"), "count")
-    return KatzModel(
-        words.unionAll(pairs).drop("count"),
-        total,
-        distinct,
-        _frequent(words.where(count * WORD_SHARE >= total)),
-        _frequent(pairs.where(count * PAIR_SHARE >= total)),
-    )
+    texts = docs.select(F.col(text).alias("text"))
+    words = cut_lineage(texts.mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")), "word_counts")
+    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("word")).first()
+    frequent = F.col("count") * WORD_SHARE >= total
+    table = words.where(frequent).toArrow()
+    numbering = Numbering.of(table["word"].to_numpy().view(np.uint64), table["count"].to_numpy(), total)
+
+    def counted(batches, numbered: bool):
+        """Pairs of each batch whose later word has a number, or has none."""
+        for batch in batches:
+            parts = [(before, after) for _, after, before, _ in _tokens(batch["text"])]
+            if parts:
+                before, after = (numbering.words(np.concatenate(p)) for p in zip(*parts, strict=True))
+                chosen = numbering.numbered(after) == numbered
+                before, after = before[chosen], after[chosen]
+                yield _merge(np.stack([before, after, np.ones_like(before), np.zeros_like(before)]))
+
+    def common(batches):
+        for pairs in counted(batches, True):
+            yield from numbering.deal(pairs[0], pairs[1], *pairs)
+
+    def rare(batches):
+        for pairs in counted(batches, False):
+            yield pa.RecordBatch.from_arrays(list(map(_longs, pairs[:3])), names=["before", "after", "pairs"])
+
+    def dealt(batches):
+        for batch in batches:
+            pairs = np.stack([np.asarray(batch[c]).view(np.uint64) for c in ("before", "after", "pairs", "count")])
+            pairs = _merge(pairs)
+            yield from numbering.deal(pairs[0], pairs[1], *pairs)
+
+    def merged(slices: pa.Table) -> pa.Table:
+        parts = [_unpack(r["size"], r["packed"], 4) for r in slices.select(["size", "packed"]).to_pylist()]
+        pairs = _merge(np.concatenate(parts, axis=1))
+        return pa.table({"slice": slices["slice"][:1], "size": pa.array([pairs.shape[1]], pa.int32()), "packed": pa.array([_pack(*pairs)], pa.binary())})
+
+    # The count of a later word without a number comes from the table of words; no such word is frequent.
+    others = texts.mapInArrow(rare, "before long, after long, pairs long").join(words.where(~frequent).withColumnRenamed("word", "after"), "after")
+    others = others.select("before", "after", "pairs", "count").mapInArrow(dealt, PACKED)
+    slices = texts.mapInArrow(common, PACKED).unionAll(others).groupBy("slice").applyInArrow(merged, PACKED)
+    slices = cut_lineage(slices, "pair_counts")
+
+    def unpacked(batches):
+        for batch in batches:
+            for r in batch.to_pylist():
+                pairs = _unpack(r["size"], r["packed"], 4)
+                known = numbering.numbered(pairs[1])
+                pairs[3, known] = numbering.counts[pairs[1, known].astype(np.int64)]
+                yield pairs
+
+    def summed(batches):
+        """The sums of each spread history, and at -1 those of all histories."""
+        for pairs in unpacked(batches):
+            _, histories, sums = _histories(pairs)
+            some = histories < np.uint64(numbering.spread)
+            sums = np.concatenate([sums.sum(axis=1, keepdims=True), sums[:, some]], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(-1, histories[some].astype(np.int64))), *map(pa.array, sums)], names=["word", *SUMS])
+
+    sums = slices.mapInArrow(summed, ", ".join(f"{c} long" for c in ["word", *SUMS]))
+    found = {r[0]: r[1:] for r in sums.groupBy("word").agg(*[F.sum(c) for c in SUMS]).collect()}
+    spread = np.array([found[i] for i in range(numbering.spread)], np.int64).reshape(-1, len(SUMS)).T
+    factors = discounts(dict(enumerate(found.get(-1, [0] * len(SUMS))[2:], 1)))
+    weights = Weights(numbering, spread, factors, total + distinct + 1)
+
+    def histories(batches):
+        for pairs in unpacked(batches):
+            found, size, backoff, _ = weights.of(pairs)
+            yield pa.RecordBatch.from_arrays([_longs(found), pa.array(np.log10(size + 1)), pa.array(backoff)], names=["word", "base", "extra"])
+
+    def frequent_pairs(batches):
+        for pairs in unpacked(batches):
+            chosen = pairs[2] * np.uint64(PAIR_SHARE) >= np.uint64(total)
+            extra = weights.of(pairs)[3][chosen]
+            yield pa.RecordBatch.from_arrays([_longs(_pair_keys(*pairs[:2, chosen])), pa.array(extra)], names=["pair", "extra"])
+
+    entries = slices.mapInArrow(histories, "word long, base double, extra double")
+    has_number = F.col("word").between(0, len(numbering.hashes) - 1)
+    table = entries.where(has_number).dropDuplicates(["word"]).toArrow()
+    numbered = np.zeros((2, len(numbering.hashes)))
+    numbered[:, table["word"].to_numpy()] = table["base"].to_numpy(), table["extra"].to_numpy()
+    table = slices.mapInArrow(frequent_pairs, "pair long, extra double").toArrow()
+    keys = table["pair"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return KatzModel(slices, entries.where(~has_number), total, distinct, weights, numbered, (keys[order], table["extra"].to_numpy()[order]))
 
 
 def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys the table has, and the values of these."""
     if not len(table[0]):
-        return np.zeros(len(keys), bool), np.zeros((2, 0))
+        return np.zeros(len(keys), bool), np.zeros(0)
     at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
     found = table[0][at] == keys
-    return found, table[1][:, at[found]]
+    return found, table[1][at[found]]
 
 
 def score(docs: DataFrame, model: KatzModel, text: str = "text") -> DataFrame:
@@ -161,7 +316,8 @@ def score(docs: DataFrame, model: KatzModel, text: str = "text") -> DataFrame:
     scored as an empty one, which has only its end. Repeated rows score alike.
     Columns named like the new ones are replaced.
     """
-    words, pairs = model.words, model.pairs
+    weights, numbered, frequent_pairs = model.weights, model.numbered, model.pairs
+    numbering = weights.numbering
 
     def frequent(texts: pa.Array) -> list[pa.Array]:
         counts, sums = np.zeros((2, len(texts)), np.int64), np.zeros((2, len(texts)))
@@ -169,34 +325,66 @@ def score(docs: DataFrame, model: KatzModel, text: str = "text") -> DataFrame:
             n = row[-1] + 1
             part = slice(first, first + n)
             counts[0, part] = np.bincount(row, minlength=n)
-            found, (base, extra) = _find(words, tokens)
-            counts[1, part] = np.bincount(row[found], minlength=n)
-            sums[0, part] = np.bincount(row[found], base, n)
-            sums[1, part] = np.bincount(row[found], extra, n)
-            found, (_, extra) = _find(pairs, _pair_keys(before, tokens))
+            tokens, before = numbering.words(tokens), numbering.words(before)
+            known = numbering.numbered(tokens)
+            base, extra = numbered[:, tokens[known].astype(np.int64)]
+            counts[1, part] = np.bincount(row[known], minlength=n)
+            sums[0, part] = np.bincount(row[known], base, n)
+            sums[1, part] = np.bincount(row[known], extra, n)
+            found, extra = _find(frequent_pairs, _pair_keys(before, tokens))
             sums[1, part] += np.bincount(row[found], extra, n)
         return [*map(pa.array, counts), *map(pa.array, sums)]
 
-    def others(batches):
+    def rows_of(batches):
+        """Per block: words, words before them, and the key of the row of each; and the keys of all rows."""
         for batch in batches:
             for first, tokens, before, row in _tokens(batch["_text"]):
-                of = np.asarray(batch["_row"])[first : first + row[-1] + 1]
-                word = np.flatnonzero(~_find(words, tokens)[0])
-                pair = np.flatnonzero(~_find(pairs, _pair_keys(before, tokens))[0])
-                # Each row also looks up its own key, which tells how many equal rows there are.
-                single = np.concatenate([of.view(np.uint64), tokens[word]])
-                after = np.concatenate([np.zeros(len(single), np.uint64), tokens[pair]])
-                keys = np.concatenate([of, of[row[word]], of[row[pair]]])
-                arrays = [pa.array(keys), _longs(np.concatenate([single, before[pair]])), _longs(after, np.arange(len(after)) < len(single))]
-                yield pa.RecordBatch.from_arrays(arrays, names=["_of", "before", "after"])
+                of = np.asarray(batch["_row"])[first : first + row[-1] + 1].view(np.uint64)
+                yield numbering.words(tokens), numbering.words(before), of[row], of
+
+    def rare_words(batches):
+        for tokens, _, of, rows in rows_of(batches):
+            rare = ~numbering.numbered(tokens)
+            # Each row also looks up its own key, which tells how many equal rows there are.
+            arrays = [_longs(np.concatenate([rows, of[rare]])), _longs(np.concatenate([rows, tokens[rare]]))]
+            yield pa.RecordBatch.from_arrays(arrays, names=["_of", "word"])
+
+    def rare_pairs(batches):
+        for tokens, before, of, _ in rows_of(batches):
+            rare = ~_find(frequent_pairs, _pair_keys(before, tokens))[0]
+            yield from numbering.deal(before[rare], tokens[rare], of[rare], before[rare], tokens[rare])
+
+    def look_up(slices: pa.Table) -> pa.Table:
+        """Per row of the texts, the sum over its pairs in this slice."""
+        asked, table = slices.filter(slices["asked"]), slices.filter(pc.invert(slices["asked"])).to_pylist()
+        rows, sums = [np.zeros(0, np.uint64)], [np.zeros(0)]
+        if table:
+            pairs = _unpack(table[0]["size"], table[0]["packed"], 4)
+            known = numbering.numbered(pairs[1])
+            pairs[3, known] = numbering.counts[pairs[1, known].astype(np.int64)]
+            keys, extra = _pair_keys(*pairs[:2]), weights.of(pairs)[3]
+            order = np.argsort(keys)
+            pairs = keys[order], extra[order]
+            for size, packed in zip(asked["size"].to_pylist(), asked["packed"], strict=True):
+                of, before, after = _unpack(size, packed.as_py(), 3)
+                found, extra = _find(pairs, _pair_keys(before, after))
+                if len(extra):
+                    of = of[found]
+                    starts = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
+                    rows.append(of[starts])
+                    sums.append(np.add.reduceat(extra, starts))
+        return pa.table({"_of": _longs(np.concatenate(rows)), "extra": np.concatenate(sums)})
 
     names = {"n_tokens", "n_known", "train_tokens", "base_score", "score"}
     docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in names])
     row = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    key = F.when(F.col("after").isNull(), F.col("before")).otherwise(F.xxhash64("before", "after")).alias("key")
-    looked_up = docs.select(row, F.col(text).alias("_text")).mapInArrow(others, "_of long, before long, after long").select("_of", key)
-    looked_up = looked_up.join(model.entries.select(key, "base", "extra"), "key", "left")
-    rows = F.count_if(F.col("key") == F.col("_of"))
+    texts = docs.select(row, F.col(text).alias("_text"))
+    of_words = texts.mapInArrow(rare_words, "_of long, word long").join(model.words, "word", "left")
+    of_words = of_words.select("_of", (F.col("word") == F.col("_of")).alias("own"), "base", "extra")
+    of_pairs = texts.mapInArrow(rare_pairs, PACKED).withColumn("asked", F.lit(True)).unionAll(model.slices.withColumn("asked", F.lit(False)))
+    of_pairs = of_pairs.groupBy("slice").applyInArrow(look_up, "_of long, extra double")
+    looked_up = of_words.unionAll(of_pairs.select("_of", F.lit(False), F.lit(None).cast("double"), "extra"))
+    rows = F.count_if("own")
     looked_up = looked_up.groupBy("_of").agg(
         (F.count("base") / rows).cast("long").alias("_known"),
         (F.coalesce(F.sum("base"), F.lit(0.0)) / rows).alias("_base"),

@@ -164,11 +164,17 @@ def test_languages_of_mixed_and_odd_texts(spark):
     assert found[2].lang_pred != "und"
 
 
-@pytest.mark.parametrize("share", [None, 1])
-def test_word_probabilities(spark, monkeypatch, share):
-    if share:  # no word or pair is frequent enough to skip the join
-        monkeypatch.setattr(language_model, "WORD_SHARE", share)
-        monkeypatch.setattr(language_model, "PAIR_SHARE", share)
+@pytest.mark.parametrize(
+    "limits",
+    [
+        {},
+        {"WORD_SHARE": 1, "PAIR_SHARE": 1},  # no word has a number, and all pairs are looked up in slices
+        {"WORD_SHARE": 100, "PAIR_SHARE": 100, "SLICE_TOKENS": 40},  # many slices; frequent words are in all of them
+    ],
+)
+def test_word_probabilities(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(language_model, name, value)
     docs = documents(spark, seed=4)
     model = train_words(docs.where("doc_id % 3 > 0"))
     counts, pairs = collections.Counter(), collections.Counter()
