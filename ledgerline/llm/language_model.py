@@ -11,7 +11,7 @@ similar size: all pairs of a history are in one slice, but those of a very
 frequent word are spread over all slices, and only their sums are put together.
 Texts send each slice the pairs it has to look up, packed in the same way. Very
 frequent pairs are looked up where texts are read, since they would crowd a
-slice; their number is bounded by their share of all tokens.
+slice. How many words and pairs count as frequent is bounded.
 
 A text's tokens are its words and one end; the end is also what comes before
 the first word. So each token is once a word and once a history.
@@ -33,10 +33,10 @@ from ledgerline.llm.words import NOT_SPACE, hash_words, mix, text_blocks
 from ledgerline.session import cut_lineage
 
 END = np.uint64(0x656E64)
-#: Words with at least one in so many tokens are numbered.
-WORD_SHARE = 1 << 18
-#: Pairs with at least one in so many tokens are looked up where texts are read.
-PAIR_SHARE = 1 << 20
+#: At most so many words, the most frequent, are numbered.
+NUMBERED_WORDS = 1 << 19
+#: At most so many pairs, the most frequent, are looked up where texts are read.
+FREQUENT_PAIRS = 1 << 19
 #: Tokens of the training texts per slice of pairs. Words with over a quarter of that are spread over all slices.
 SLICE_TOKENS = 1 << 21
 #: Pair counts above this are taken as they are.
@@ -68,6 +68,21 @@ def _count_words(batches):
             yield pa.RecordBatch.from_arrays([_longs(words), pa.array(count)], names=["word", "count"])
 
 
+def _least_count(counts: DataFrame, most: int) -> int:
+    """A count that at most ``most`` entries reach, from rows ``count`` and ``n``, how many have it.
+
+    Counts are put together in steps of about a tenth, so few rows are collected.
+    """
+    steps = counts.groupBy(F.floor(F.log2("count") * 8).alias("step")).agg(F.min("count").alias("least"), F.sum("n").alias("n"))
+    least = np.iinfo(np.int64).max
+    for r in sorted(steps.collect(), reverse=True):
+        most -= r.n
+        if most < 0:
+            break
+        least = r.least
+    return int(least)
+
+
 @dataclass
 class Numbering:
     """Numbers of the frequent words, by falling count, and how pairs are dealt to slices.
@@ -98,6 +113,13 @@ class Numbering:
     def numbered(self, words: np.ndarray) -> np.ndarray:
         return words < np.uint64(len(self.hashes))
 
+    def unpack(self, size: int, packed: bytes) -> np.ndarray:
+        """The pairs of a slice: ``before``, ``after``, ``count``, ``after_count``."""
+        pairs = _unpack(size, packed, 4)
+        known = self.numbered(pairs[1])
+        pairs[3, known] = self.counts[pairs[1, known].astype(np.int64)]
+        return pairs
+
     def deal(self, before: np.ndarray, after: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
         """The rows of ``columns``, packed per slice of their pair."""
         key = np.where(before < np.uint64(self.spread), _pair_keys(before, after), mix(before))
@@ -194,15 +216,14 @@ class Weights:
 class KatzModel:
     """The tables of a trained model.
 
-    ``slices`` holds all pairs with their counts. ``words`` has the ``base`` of
-    each word without a number, the log10 of its count plus one, and its
-    ``extra``, the log10 weight of words not seen after it. ``numbered`` has
-    both for the others, in rows. ``pairs`` has the keys of the very frequent
-    pairs, and what their log10 probability has over that of backing off.
+    ``slices`` holds all pairs with their counts. ``numbered`` has two rows for
+    the numbered words: the log10 of the count plus one, and the log10 weight of
+    words not seen after it. For all others, these follow from the slice that has
+    their pairs. ``pairs`` has the keys of the very frequent pairs, and what their
+    log10 probability has over that of backing off.
     """
 
     slices: DataFrame
-    words: DataFrame
     tokens: int
     distinct: int
     weights: Weights
@@ -215,16 +236,15 @@ def train(docs: DataFrame, text: str = "text") -> KatzModel:
     texts = docs.select(F.col(text).alias("text"))
     words = cut_lineage(texts.mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")), "word_counts")
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("word")).first()
-    frequent = F.col("count") * WORD_SHARE >= total
+    frequent = F.col("count") >= _least_count(words.groupBy("count").agg(F.count("word").alias("n")), NUMBERED_WORDS)
     table = words.where(frequent).toArrow()
     numbering = Numbering.of(table["word"].to_numpy().view(np.uint64), table["count"].to_numpy(), total)
 
     def counted(batches, numbered: bool):
-        """Pairs of each batch whose later word has a number, or has none."""
+        """Pairs of each block whose later word has a number, or has none."""
         for batch in batches:
-            parts = [(before, after) for _, after, before, _ in _tokens(batch["text"])]
-            if parts:
-                before, after = (numbering.words(np.concatenate(p)) for p in zip(*parts, strict=True))
+            for _, after, before, _ in _tokens(batch["text"]):
+                before, after = numbering.words(before), numbering.words(after)
                 chosen = numbering.numbered(after) == numbered
                 before, after = before[chosen], after[chosen]
                 yield _merge(np.stack([before, after, np.ones_like(before), np.zeros_like(before)]))
@@ -257,10 +277,7 @@ def train(docs: DataFrame, text: str = "text") -> KatzModel:
     def unpacked(batches):
         for batch in batches:
             for r in batch.to_pylist():
-                pairs = _unpack(r["size"], r["packed"], 4)
-                known = numbering.numbered(pairs[1])
-                pairs[3, known] = numbering.counts[pairs[1, known].astype(np.int64)]
-                yield pairs
+                yield numbering.unpack(r["size"], r["packed"])
 
     def summed(batches):
         """The sums of each spread history, and at -1 those of all histories."""
@@ -276,35 +293,39 @@ def train(docs: DataFrame, text: str = "text") -> KatzModel:
     factors = discounts(dict(enumerate(found.get(-1, [0] * len(SUMS))[2:], 1)))
     weights = Weights(numbering, spread, factors, total + distinct + 1)
 
-    def histories(batches):
+    def numbered_words(batches):
         for pairs in unpacked(batches):
-            found, size, backoff, _ = weights.of(pairs)
-            yield pa.RecordBatch.from_arrays([_longs(found), pa.array(np.log10(size + 1)), pa.array(backoff)], names=["word", "base", "extra"])
+            words, size, backoff, _ = weights.of(pairs)
+            chosen = numbering.numbered(words)
+            yield pa.RecordBatch.from_arrays([_longs(words[chosen]), pa.array(np.log10(size[chosen] + 1)), pa.array(backoff[chosen])], names=["word", "base", "extra"])
+
+    def pair_counts(batches):
+        for pairs in unpacked(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in np.unique(pairs[2], return_counts=True)], names=["count", "n"])
 
     def frequent_pairs(batches):
         for pairs in unpacked(batches):
-            chosen = pairs[2] * np.uint64(PAIR_SHARE) >= np.uint64(total)
+            chosen = (pairs[2] >= np.uint64(least)) & numbering.numbered(pairs[0])
             extra = weights.of(pairs)[3][chosen]
             yield pa.RecordBatch.from_arrays([_longs(_pair_keys(*pairs[:2, chosen])), pa.array(extra)], names=["pair", "extra"])
 
-    entries = slices.mapInArrow(histories, "word long, base double, extra double")
-    has_number = F.col("word").between(0, len(numbering.hashes) - 1)
-    table = entries.where(has_number).dropDuplicates(["word"]).toArrow()
+    table = slices.mapInArrow(numbered_words, "word long, base double, extra double").dropDuplicates(["word"]).toArrow()
     numbered = np.zeros((2, len(numbering.hashes)))
     numbered[:, table["word"].to_numpy()] = table["base"].to_numpy(), table["extra"].to_numpy()
+    least = _least_count(slices.mapInArrow(pair_counts, "count long, n long"), FREQUENT_PAIRS)
     table = slices.mapInArrow(frequent_pairs, "pair long, extra double").toArrow()
     keys = table["pair"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return KatzModel(slices, entries.where(~has_number), total, distinct, weights, numbered, (keys[order], table["extra"].to_numpy()[order]))
+    return KatzModel(slices, total, distinct, weights, numbered, (keys[order], table["extra"].to_numpy()[order]))
 
 
 def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys the table has, and the values of these."""
     if not len(table[0]):
-        return np.zeros(len(keys), bool), np.zeros(0)
+        return np.zeros(len(keys), bool), table[1]
     at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
     found = table[0][at] == keys
-    return found, table[1][at[found]]
+    return found, table[1][..., at[found]]
 
 
 def score(docs: DataFrame, model: KatzModel, text: str = "text") -> DataFrame:
@@ -335,60 +356,58 @@ def score(docs: DataFrame, model: KatzModel, text: str = "text") -> DataFrame:
             sums[1, part] += np.bincount(row[found], extra, n)
         return [*map(pa.array, counts), *map(pa.array, sums)]
 
-    def rows_of(batches):
-        """Per block: words, words before them, and the key of the row of each; and the keys of all rows."""
+    def others(batches):
+        """The pairs to look up: those that aren't frequent, so also all whose history has no number."""
         for batch in batches:
             for first, tokens, before, row in _tokens(batch["_text"]):
-                of = np.asarray(batch["_row"])[first : first + row[-1] + 1].view(np.uint64)
-                yield numbering.words(tokens), numbering.words(before), of[row], of
-
-    def rare_words(batches):
-        for tokens, _, of, rows in rows_of(batches):
-            rare = ~numbering.numbered(tokens)
-            # Each row also looks up its own key, which tells how many equal rows there are.
-            arrays = [_longs(np.concatenate([rows, of[rare]])), _longs(np.concatenate([rows, tokens[rare]]))]
-            yield pa.RecordBatch.from_arrays(arrays, names=["_of", "word"])
-
-    def rare_pairs(batches):
-        for tokens, before, of, _ in rows_of(batches):
-            rare = ~_find(frequent_pairs, _pair_keys(before, tokens))[0]
-            yield from numbering.deal(before[rare], tokens[rare], of[rare], before[rare], tokens[rare])
+                tokens, before = numbering.words(tokens), numbering.words(before)
+                rare = ~_find(frequent_pairs, _pair_keys(before, tokens))[0]
+                tokens, before = tokens[rare], before[rare]
+                of = np.asarray(batch["_row"])[first : first + row[-1] + 1].view(np.uint64)[row[rare]]
+                yield from numbering.deal(before, tokens, of, before, tokens)
 
     def look_up(slices: pa.Table) -> pa.Table:
-        """Per row of the texts, the sum over its pairs in this slice."""
+        """Sums for each row of the texts, over its pairs in this slice.
+
+        Each token is once a history. So a word without a number is looked up
+        as the history of a pair: whether it is known, and its values.
+        """
         asked, table = slices.filter(slices["asked"]), slices.filter(pc.invert(slices["asked"])).to_pylist()
-        rows, sums = [np.zeros(0, np.uint64)], [np.zeros(0)]
+        parts = [(np.zeros(0, np.uint64), np.zeros((3, 0)))]
         if table:
-            pairs = _unpack(table[0]["size"], table[0]["packed"], 4)
-            known = numbering.numbered(pairs[1])
-            pairs[3, known] = numbering.counts[pairs[1, known].astype(np.int64)]
-            keys, extra = _pair_keys(*pairs[:2]), weights.of(pairs)[3]
+            pairs = numbering.unpack(table[0]["size"], table[0]["packed"])
+            words, size, backoff, extra = weights.of(pairs)
+            words = words, np.stack([np.ones(len(size)), np.log10(size + 1), backoff])
+            keys = _pair_keys(*pairs[:2])
             order = np.argsort(keys)
             pairs = keys[order], extra[order]
             for size, packed in zip(asked["size"].to_pylist(), asked["packed"], strict=True):
                 of, before, after = _unpack(size, packed.as_py(), 3)
+                sums = np.zeros((3, size))
+                alone = np.flatnonzero(~numbering.numbered(before))
+                found, values = _find(words, before[alone])
+                sums[:, alone[found]] = values
                 found, extra = _find(pairs, _pair_keys(before, after))
-                if len(extra):
-                    of = of[found]
-                    starts = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
-                    rows.append(of[starts])
-                    sums.append(np.add.reduceat(extra, starts))
-        return pa.table({"_of": _longs(np.concatenate(rows)), "extra": np.concatenate(sums)})
+                sums[2, found] += extra
+                starts = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
+                sums = np.add.reduceat(sums, starts, axis=1)
+                some = sums.any(axis=0)
+                parts.append((of[starts][some], sums[:, some]))
+        rows, sums = (np.concatenate(p, axis=-1) for p in zip(*parts, strict=True))
+        return pa.table({"_of": _longs(rows), "known": sums[0].astype(np.int64), "base": sums[1], "extra": sums[2]})
 
     names = {"n_tokens", "n_known", "train_tokens", "base_score", "score"}
     docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in names])
     row = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    texts = docs.select(row, F.col(text).alias("_text"))
-    of_words = texts.mapInArrow(rare_words, "_of long, word long").join(model.words, "word", "left")
-    of_words = of_words.select("_of", (F.col("word") == F.col("_of")).alias("own"), "base", "extra")
-    of_pairs = texts.mapInArrow(rare_pairs, PACKED).withColumn("asked", F.lit(True)).unionAll(model.slices.withColumn("asked", F.lit(False)))
-    of_pairs = of_pairs.groupBy("slice").applyInArrow(look_up, "_of long, extra double")
-    looked_up = of_words.unionAll(of_pairs.select("_of", F.lit(False), F.lit(None).cast("double"), "extra"))
-    rows = F.count_if("own")
-    looked_up = looked_up.groupBy("_of").agg(
-        (F.count("base") / rows).cast("long").alias("_known"),
-        (F.coalesce(F.sum("base"), F.lit(0.0)) / rows).alias("_base"),
-        (F.coalesce(F.sum("extra"), F.lit(0.0)) / rows).alias("_extra"),
+    asked = docs.select(row, F.col(text).alias("_text")).mapInArrow(others, PACKED).withColumn("asked", F.lit(True))
+    looked_up = asked.unionAll(model.slices.withColumn("asked", F.lit(False))).groupBy("slice")
+    looked_up = looked_up.applyInArrow(look_up, "_of long, known long, base double, extra double").withColumn("rows", F.lit(0))
+    # Equal rows share their sums; one more line for each tells how many they are.
+    rows = docs.select(row, F.lit(0).cast("long"), F.lit(0.0), F.lit(0.0), F.lit(1))
+    looked_up = looked_up.unionAll(rows).groupBy("_of").agg(
+        (F.sum("known") / F.sum("rows")).cast("long").alias("_known"),
+        (F.sum("base") / F.sum("rows")).alias("_base"),
+        (F.sum("extra") / F.sum("rows")).alias("_extra"),
     )
     found = append_columns(docs.select("*", row), text, "n_tokens long, _common long, _common_base double, _common_extra double", frequent)
     base = F.col("_common_base") + F.col("_base") - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))

@@ -168,8 +168,8 @@ def test_languages_of_mixed_and_odd_texts(spark):
     "limits",
     [
         {},
-        {"WORD_SHARE": 1, "PAIR_SHARE": 1},  # no word has a number, and all pairs are looked up in slices
-        {"WORD_SHARE": 100, "PAIR_SHARE": 100, "SLICE_TOKENS": 40},  # many slices; frequent words are in all of them
+        {"NUMBERED_WORDS": 0, "FREQUENT_PAIRS": 0},  # no word has a number, and all pairs are looked up in slices
+        {"NUMBERED_WORDS": 6, "FREQUENT_PAIRS": 6, "SLICE_TOKENS": 40},  # many slices; frequent words are in all of them
     ],
 )
 def test_word_probabilities(spark, monkeypatch, limits):
