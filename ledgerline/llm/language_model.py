@@ -28,7 +28,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.arrow import append_columns
 from ledgerline.llm.words import NOT_SPACE, hash_words, mix, text_blocks
 from ledgerline.session import cut_lineage
 
@@ -38,7 +37,7 @@ NUMBERED_WORDS = 1 << 19
 #: At most so many pairs, the most frequent, are looked up where texts are read.
 FREQUENT_PAIRS = 1 << 19
 #: Tokens of the training texts per slice of pairs. Words with over a quarter of that are spread over all slices.
-SLICE_TOKENS = 1 << 21
+SLICE_TOKENS = 1 << 20
 #: Pair counts above this are taken as they are.
 DISCOUNTED = 5
 
@@ -134,8 +133,10 @@ class Numbering:
 
 def _pack(first: np.ndarray, *others: np.ndarray) -> bytes:
     """64-bit columns as compressed bytes: the first, which has long runs, by its steps; all by the place of their bytes."""
-    columns = np.stack([np.diff(first, prepend=np.uint64(0)), *others]).astype("<u8")
-    return pa.compress(np.ascontiguousarray(columns.view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
+    data = np.empty((8, 1 + len(others), len(first)), np.uint8)
+    for i, column in enumerate((np.diff(first, prepend=np.uint64(0)), *others)):
+        data[:, i] = column.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    return pa.compress(pa.py_buffer(data), "zstd", asbytes=True)
 
 
 def _unpack(size: int, packed: bytes, columns: int) -> np.ndarray:
@@ -264,8 +265,12 @@ def train(docs: DataFrame, text: str = "text") -> KatzModel:
             yield from numbering.deal(pairs[0], pairs[1], *pairs)
 
     def merged(slices: pa.Table) -> pa.Table:
-        parts = [_unpack(r["size"], r["packed"], 4) for r in slices.select(["size", "packed"]).to_pylist()]
-        pairs = _merge(np.concatenate(parts, axis=1))
+        sizes = slices["size"].to_pylist()
+        pairs, end = np.empty((4, sum(sizes)), np.uint64), 0
+        for size, packed in zip(sizes, slices["packed"], strict=True):
+            pairs[:, end : end + size] = _unpack(size, packed.as_py(), 4)
+            end += size
+        pairs = _merge(pairs)
         return pa.table({"slice": slices["slice"][:1], "size": pa.array([pairs.shape[1]], pa.int32()), "packed": pa.array([_pack(*pairs)], pa.binary())})
 
     # The count of a later word without a number comes from the table of words; no such word is frequent.
@@ -340,21 +345,19 @@ def score(docs: DataFrame, model: KatzModel, text: str = "text") -> DataFrame:
     weights, numbered, frequent_pairs = model.weights, model.numbered, model.pairs
     numbering = weights.numbering
 
-    def frequent(texts: pa.Array) -> list[pa.Array]:
-        counts, sums = np.zeros((2, len(texts)), np.int64), np.zeros((2, len(texts)))
-        for first, tokens, before, row in _tokens(texts):
-            n = row[-1] + 1
-            part = slice(first, first + n)
-            counts[0, part] = np.bincount(row, minlength=n)
-            tokens, before = numbering.words(tokens), numbering.words(before)
-            known = numbering.numbered(tokens)
-            base, extra = numbered[:, tokens[known].astype(np.int64)]
-            counts[1, part] = np.bincount(row[known], minlength=n)
-            sums[0, part] = np.bincount(row[known], base, n)
-            sums[1, part] = np.bincount(row[known], extra, n)
-            found, extra = _find(frequent_pairs, _pair_keys(before, tokens))
-            sums[1, part] += np.bincount(row[found], extra, n)
-        return [*map(pa.array, counts), *map(pa.array, sums)]
+    def frequent(batches):
+        """Sums for each row of the texts over its numbered words and frequent pairs."""
+        for batch in batches:
+            for first, tokens, before, row in _tokens(batch["_text"]):
+                n = row[-1] + 1
+                tokens, before = numbering.words(tokens), numbering.words(before)
+                known = numbering.numbered(tokens)
+                base, extra = numbered[:, tokens[known].astype(np.int64)]
+                found, of_pairs = _find(frequent_pairs, _pair_keys(before, tokens))
+                extra = np.bincount(row[known], extra, n) + np.bincount(row[found], of_pairs, n)
+                counts = [np.ones(n, np.int64), np.bincount(row, minlength=n), np.bincount(row[known], minlength=n)]
+                sums = [*map(pa.array, counts), *(pa.array(v, pa.float64()) for v in (np.bincount(row[known], base, n), extra))]
+                yield pa.RecordBatch.from_arrays([batch["_row"].slice(first, n), *sums], names=["_of", "rows", "tokens", "known", "base", "extra"])
 
     def others(batches):
         """The pairs to look up: those that aren't frequent, so also all whose history has no number."""
@@ -399,23 +402,21 @@ def score(docs: DataFrame, model: KatzModel, text: str = "text") -> DataFrame:
     names = {"n_tokens", "n_known", "train_tokens", "base_score", "score"}
     docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in names])
     row = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    asked = docs.select(row, F.col(text).alias("_text")).mapInArrow(others, PACKED).withColumn("asked", F.lit(True))
-    looked_up = asked.unionAll(model.slices.withColumn("asked", F.lit(False))).groupBy("slice")
-    looked_up = looked_up.applyInArrow(look_up, "_of long, known long, base double, extra double").withColumn("rows", F.lit(0))
-    # Equal rows share their sums; one more line for each tells how many they are.
-    rows = docs.select(row, F.lit(0).cast("long"), F.lit(0.0), F.lit(0.0), F.lit(1))
-    looked_up = looked_up.unionAll(rows).groupBy("_of").agg(
-        (F.sum("known") / F.sum("rows")).cast("long").alias("_known"),
-        (F.sum("base") / F.sum("rows")).alias("_base"),
-        (F.sum("extra") / F.sum("rows")).alias("_extra"),
-    )
-    found = append_columns(docs.select("*", row), text, "n_tokens long, _common long, _common_base double, _common_extra double", frequent)
-    base = F.col("_common_base") + F.col("_base") - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))
-    return found.join(looked_up, found["_row"] == looked_up["_of"]).select(
+    texts = docs.select(row, F.col(text).alias("_text"))
+    asked = texts.mapInArrow(others, PACKED).withColumn("asked", F.lit(True))
+    sums = asked.unionAll(model.slices.withColumn("asked", F.lit(False))).groupBy("slice")
+    sums = sums.applyInArrow(look_up, "_of long, known long, base double, extra double")
+    none = F.lit(0).cast("long")
+    sums = sums.select("_of", none.alias("rows"), none.alias("tokens"), "known", "base", "extra")
+    sums = sums.unionAll(texts.mapInArrow(frequent, "_of long, rows long, tokens long, known long, base double, extra double"))
+    # Equal rows share their sums.
+    sums = sums.groupBy("_of").agg(*[(F.sum(c) / F.sum("rows")).alias(f"_{c}") for c in ("tokens", "known", "base", "extra")])
+    base = F.col("_base") - F.col("_tokens") * float(np.log10(model.tokens + model.distinct + 1))
+    return docs.select("*", row).join(sums, F.col("_row") == F.col("_of")).select(
         *[F.col(f"`{c}`") for c in docs.columns],
-        "n_tokens",
-        (F.col("_common") + F.col("_known")).alias("n_known"),
+        F.col("_tokens").cast("long").alias("n_tokens"),
+        F.col("_known").cast("long").alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("_common_extra") + F.col("_extra")).alias("score"),
+        (base + F.col("_extra")).alias("score"),
     )
