@@ -41,7 +41,7 @@ from ledgerline.functions.columns import (
 from ledgerline.functions.dates import date_key, month_name
 from ledgerline.functions.sizing import without_known_keys
 from ledgerline.session import cut_lineage, work_path
-from ledgerline.sources.tables import first_received
+from ledgerline.sources.tables import earliest_copies, first_received
 
 DIMENSION_NAMES = ("dim_customer", "dim_product", "dim_location", "dim_ship_mode", "dim_date")
 FACT_COLUMNS = (
@@ -614,7 +614,7 @@ def load_batch(
         stored_facts = spark.table(fact_table) if spark.catalog.tableExists(fact_table) else None
     else:
         stored_facts = _existing(spark, paths["fact_sales"])
-    facts = without_known_keys(first_received(staged), stored_facts, "row_id", "sales_key")
+    facts = without_known_keys(earliest_copies(staged), stored_facts, "row_id", "sales_key")
     dims = {n: spark.read.schema(TABLE_SCHEMAS[n]).parquet(paths[n]) for n in ("dim_customer", "dim_product", "dim_location", "dim_ship_mode")}
     new_facts = resolve_fact(facts, dims["dim_customer"], dims["dim_product"], dims["dim_location"], dims["dim_ship_mode"])
     if fact_table:

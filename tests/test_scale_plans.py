@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from ledgerline.functions.columns import is_valid_line
 from ledgerline.operators.warehouse import first_seen_keys
 from ledgerline.plans.catalog import JOBS
-from ledgerline.sources.tables import read_order_lines
+from ledgerline.session import cut_lineage
+from ledgerline.sources.tables import first_received, read_order_lines
+from tests.helpers import line, lines_df, same_rows
 
 # The batch-by-batch load is many small jobs; its plans are the same operators as the others.
 SKIP = {"warehouse_incremental_load", "exploration_report"}
@@ -30,3 +34,20 @@ def test_first_seen_keys_is_one_hash_aggregation(spark, sf0001):
     final = plan.split("== Initial Plan ==")[0]
     assert "Expand" in final
     assert "HashAggregate" in final and "SortAggregate" not in final
+
+
+def _repeated_lines(spark):
+    later = dt.datetime(2017, 4, 1)
+    rows = [line(row_id=1, sales=5), line(row_id=1, sales=7, received_at=later), line(row_id=2), line(row_id=3)]
+    rows += [line(row_id=None, order_id="A"), line(row_id=None, order_id="B", received_at=later)]
+    return cut_lineage(lines_df(spark, rows))
+
+
+def test_only_lines_of_repeated_ids_are_compared(spark):
+    lines = _repeated_lines(spark)
+    first = first_received(lines)
+    assert "Union" in _plan(first)
+    assert {(r.row_id, r.order_id, int(r.sales)) for r in first.collect()} == {
+        (1, "NR-2017-1", 5), (2, "NR-2017-1", 100), (3, "NR-2017-1", 100), (None, "A", 100)
+    }
+    assert same_rows(first.collect(), first_received(lines, most_repeated=0).collect())
