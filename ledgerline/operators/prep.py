@@ -223,13 +223,13 @@ def prepare_orders(
     columns dropped; postal code filled with '5401' unless ``fill`` says
     otherwise; sales and profit capped at their IQR fences; then shipping
     days, profit margin, calendar parts and the sales tier from the capped
-    values. Pass ``deduplicate=False`` for lines already reduced to one per
-    row id. The cleaned lines are stored once because the quantile steps
-    read them several times.
+    values. Pass ``deduplicate=False`` for stored lines already reduced to one
+    per row id. The quantile steps read the lines several times, so they are
+    stored after deduplication, and only then.
     """
     fill = {"postal_code": "5401"} if fill is None else fill
-    base = first_received(lines) if deduplicate else lines
-    base = cut_lineage(fill_missing(drop_index_columns(base, drop), fill))
+    base = cut_lineage(first_received(lines)) if deduplicate else lines
+    base = fill_missing(drop_index_columns(base, drop), fill)
     capped = cap_outliers_iqr(base, outlier_columns)
     featured = add_profit_margin(add_date_features(capped))
     tiered = add_quantile_tiers(featured, "sales")

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from ledgerline.functions.columns import is_valid_line
+from ledgerline.operators.prep import prepare_orders
 from ledgerline.operators.warehouse import first_seen_keys
 from ledgerline.plans.catalog import JOBS
 from ledgerline.session import cut_lineage
@@ -51,3 +52,8 @@ def test_only_lines_of_repeated_ids_are_compared(spark):
         (1, "NR-2017-1", 5), (2, "NR-2017-1", 100), (3, "NR-2017-1", 100), (None, "A", 100)
     }
     assert same_rows(first.collect(), first_received(lines, most_repeated=0).collect())
+
+
+def test_stored_lines_are_prepared_without_another_copy(spark):
+    lines = cut_lineage(lines_df(spark, [line(row_id=i, sales=i, profit=i) for i in range(1, 9)]))
+    assert prepare_orders(lines, deduplicate=False).inputFiles() == lines.inputFiles()
