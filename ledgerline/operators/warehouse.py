@@ -39,7 +39,7 @@ from ledgerline.functions.columns import (
     is_valid_line,
 )
 from ledgerline.functions.dates import date_key, month_name
-from ledgerline.functions.sizing import without_known_keys
+from ledgerline.functions.sizing import BROADCAST_ROWS, has_at_most, without_known_keys
 from ledgerline.session import cut_lineage, work_path
 from ledgerline.sources.tables import earliest_copies, first_received
 
@@ -231,6 +231,15 @@ def date_rows(dates: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- fact rows
 
 
+def lookup_side(dimension: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """A stored dimension marked for looking up all facts in it.
+
+    Up to ``limit`` rows it is broadcast, and the facts stay where they are.
+    A larger one is hashed in partitions, which spares the facts a sort.
+    """
+    return F.broadcast(dimension) if has_at_most(dimension, limit) else dimension.hint("shuffle_hash")
+
+
 def resolve_fact(
     facts: DataFrame,
     dim_customer: DataFrame,
@@ -240,14 +249,15 @@ def resolve_fact(
 ) -> DataFrame:
     """Look up the four surrogate keys by the full natural keys and shape fact rows.
 
-    Adaptive execution decides each join by the dimension's size in bytes:
-    broadcast when small, else a shuffle with skewed keys split.
+    The dimensions may carry join hints (see :func:`lookup_side`). The
+    smallest ones come first: each lookup replaces long texts by a key, so
+    less is left to shuffle when a large dimension needs it.
     """
     joined = (
-        facts.join(dim_customer.select("customer_key", "customer_id"), "customer_id")
-        .join(dim_product.select("product_key", *PRODUCT_KEY), list(PRODUCT_KEY))
+        facts.join(dim_ship_mode.select("ship_mode_key", *SHIP_MODE_KEY), list(SHIP_MODE_KEY))
         .join(dim_location.select("location_key", *LOCATION_KEY), list(LOCATION_KEY))
-        .join(dim_ship_mode.select("ship_mode_key", *SHIP_MODE_KEY), list(SHIP_MODE_KEY))
+        .join(dim_product.select("product_key", *PRODUCT_KEY), list(PRODUCT_KEY))
+        .join(dim_customer.select("customer_key", "customer_id"), "customer_id")
     )
     return joined.select(
         F.col("row_id").alias("sales_key"),
@@ -389,7 +399,7 @@ def build_star(lines: DataFrame, customer_rule: str = "first_batch") -> Warehous
     dim_date = cut_lineage(date_rows(dates))
 
     facts = first_received(valid.select(*BUSINESS_COLUMNS, "batch_id", "received_at"))
-    fact_sales = resolve_fact(facts, dim_customer, dim_product, dim_location, dim_ship_mode)
+    fact_sales = resolve_fact(facts, *map(lookup_side, (dim_customer, dim_product, dim_location, dim_ship_mode)))
     return Warehouse(dim_customer, dim_product, dim_location, dim_ship_mode, dim_date, fact_sales)
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from ledgerline.functions.columns import is_valid_line
+from ledgerline.operators import warehouse
 from ledgerline.operators.prep import prepare_orders
 from ledgerline.operators.warehouse import first_seen_keys
 from ledgerline.plans.catalog import JOBS
@@ -57,3 +58,18 @@ def test_only_lines_of_repeated_ids_are_compared(spark):
 def test_stored_lines_are_prepared_without_another_copy(spark):
     lines = cut_lineage(lines_df(spark, [line(row_id=i, sales=i, profit=i) for i in range(1, 9)]))
     assert prepare_orders(lines, deduplicate=False).inputFiles() == lines.inputFiles()
+
+
+def test_facts_are_not_sorted_to_look_up_keys(spark):
+    lines = _repeated_lines(spark)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        star = warehouse.build_star(lines)
+        assert "SortMergeJoin" not in _plan(star.fact_sales)
+        large = [warehouse.lookup_side(d, limit=0) for d in (star.dim_customer, star.dim_product, star.dim_location, star.dim_ship_mode)]
+        facts = warehouse.resolve_fact(first_received(lines.where(is_valid_line())), *large)
+        assert "SortMergeJoin" not in _plan(facts)
+        assert same_rows(facts.collect(), star.fact_sales.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
