@@ -373,7 +373,7 @@ def build_star(lines: DataFrame, customer_rule: str = "first_batch") -> Warehous
     valid = lines.where(is_valid_line())
     if customer_rule == "first_batch":
         keys = cut_lineage(first_seen_keys(valid))
-        customers = _customers_from_keys(keys)
+        customers = cut_lineage(_customers_from_keys(keys))  # checked, counted and numbered
         raise_on_customer_conflicts(customers)
     else:
         keys = cut_lineage(first_seen_keys(valid))

@@ -73,3 +73,16 @@ def test_facts_are_not_sorted_to_look_up_keys(spark):
         assert same_rows(facts.collect(), star.fact_sales.collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_customers_are_aggregated_once(spark, monkeypatch):
+    numbered = {}
+    assign = warehouse.assign_surrogate_keys
+
+    def watched(rows, key_col, *args, **more):
+        numbered[key_col] = rows._jdf.queryExecution().executedPlan().toString()
+        return assign(rows, key_col, *args, **more)
+
+    monkeypatch.setattr(warehouse, "assign_surrogate_keys", watched)
+    warehouse.build_star(_repeated_lines(spark))
+    assert "Aggregate" not in numbered["customer_key"]
