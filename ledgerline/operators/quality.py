@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.columns import BUSINESS_COLUMNS, TEXT_LIMITS
+from ledgerline.functions.sizing import BROADCAST_KEYS, bounded_broadcast, mark_repeated, repeated_keys
 
 
 def column_rule_violations(
@@ -54,17 +55,19 @@ def duplicate_keys(
 
     Contents are compared as whole structs, so a null field matches a null
     field and text compares exactly. A first pass over the key column finds
-    the repeated keys; only their rows are compared.
+    the repeated keys; only their rows are shuffled and compared.
     """
-    repeated = df.groupBy(key).count().where("count > 1").select(F.col(key).alias("_repeated"))
+    repeated = bounded_broadcast(repeated_keys(df, key), BROADCAST_KEYS)
     return (
-        df.join(repeated, F.col(key).eqNullSafe(F.col("_repeated")), "left_semi")
+        mark_repeated(df, repeated, key, "_repeated")
+        .where("_repeated")
         .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.countDistinct(F.struct(*content)).alias("versions"),
             F.countDistinct(batch_col).alias("batches"),
         )
+        .where("rows > 1")
     )
 
 

@@ -9,6 +9,7 @@ import pytest
 from ledgerline.functions.columns import is_valid_line
 from ledgerline.operators import warehouse
 from ledgerline.operators.prep import prepare_orders
+from ledgerline.operators.quality import duplicate_keys
 from ledgerline.operators.warehouse import first_seen_keys
 from ledgerline.plans.catalog import JOBS
 from ledgerline.session import cut_lineage
@@ -86,3 +87,14 @@ def test_customers_are_aggregated_once(spark, monkeypatch):
     monkeypatch.setattr(warehouse, "assign_surrogate_keys", watched)
     warehouse.build_star(_repeated_lines(spark))
     assert "Aggregate" not in numbered["customer_key"]
+
+
+def test_duplicate_keys_shuffles_only_repeated_rows(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = duplicate_keys(_repeated_lines(spark))
+        assert "SortMergeJoin" not in _plan(found)
+        assert {tuple(r) for r in found.collect()} == {(1, 2, 2, 1), (None, 2, 2, 1)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
