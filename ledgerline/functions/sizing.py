@@ -39,7 +39,12 @@ def mark_repeated(rows: DataFrame, repeated: DataFrame, key: str, mark: str) ->
 
 
 def without_known_keys(
-    rows: DataFrame, stored: DataFrame | None, key: str, stored_key: str | None = None, limit: int = BROADCAST_ROWS
+    rows: DataFrame,
+    stored: DataFrame | None,
+    key: str,
+    stored_key: str | None = None,
+    limit: int = BROADCAST_ROWS,
+    suspects: DataFrame | None = None,
 ) -> DataFrame:
     """``rows`` whose ``key`` does not occur in ``stored``.
 
@@ -48,12 +53,13 @@ def without_known_keys(
     distinct keys, those keys are broadcast instead: a semi join scans the
     stored keys without shuffling them and returns only the few that are
     already there, and the anti join runs against that small set. Beyond the
-    limit the plain shuffle anti join is used.
+    limit the plain shuffle anti join is used. ``suspects`` names the keys that
+    may be stored, when the caller knows that all others are not.
     """
     if stored is None:
         return rows
     stored_keys = stored.select(F.col(stored_key or key).alias(key))
-    new_keys = rows.select(key).distinct()
+    new_keys = (rows if suspects is None else suspects).select(key).distinct()
     if new_keys.limit(limit + 1).count() > limit:
         return rows.join(stored_keys, key, "left_anti")
     known = stored_keys.join(F.broadcast(new_keys), key, "left_semi").distinct()

@@ -39,7 +39,15 @@ from ledgerline.functions.columns import (
     is_valid_line,
 )
 from ledgerline.functions.dates import date_key, month_name
-from ledgerline.functions.sizing import BROADCAST_ROWS, has_at_most, without_known_keys
+from ledgerline.functions.sizing import (
+    BROADCAST_KEYS,
+    BROADCAST_ROWS,
+    bounded_broadcast,
+    has_at_most,
+    mark_repeated,
+    repeated_keys,
+    without_known_keys,
+)
 from ledgerline.session import cut_lineage, work_path
 from ledgerline.sources.tables import earliest_copies, first_received
 
@@ -505,6 +513,26 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+#: Every delivery is compared with the stored dimensions. Beyond this many rows they are hashed
+#: in partitions, since a broadcast would bring them to the driver with each delivery.
+DELIVERY_BROADCAST_ROWS = 20_000
+
+
+def _stored_dimension(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored dimension, ready to be joined with a delivery; None before its first load."""
+    stored = _existing(spark, path)
+    if stored is None or has_at_most(stored, DELIVERY_BROADCAST_ROWS):
+        return stored
+    return stored.hint("shuffle_hash")
+
+
+def _stored_facts(spark: SparkSession, paths: dict[str, str], fact_table: str | None) -> DataFrame | None:
+    """The stored facts, from the catalog table ``fact_table`` when given; None before the first load."""
+    if fact_table:
+        return spark.table(fact_table) if spark.catalog.tableExists(fact_table) else None
+    return _existing(spark, paths["fact_sales"])
+
+
 def _append_new_keys(new_keys: DataFrame, existing: DataFrame | None, key_col: str, natural: Sequence[str], path: str) -> None:
     """Append keys absent from ``existing``, numbered above its largest key.
 
@@ -537,6 +565,7 @@ def load_batch(
     fact_buckets: int = 64,
     database: str | None = None,
     uniform_customers: bool = False,
+    suspects: DataFrame | None = None,
 ) -> None:
     """Load one delivery into the warehouse at ``location``; idempotent.
 
@@ -556,12 +585,14 @@ def load_batch(
     ``location``; its tables then show the new rows and order years.
     ``uniform_customers`` says that every customer of the batch is known to
     have one name and segment in it, which saves looking for conflicts.
+    ``suspects`` holds every ``row_id`` that the batch repeats or that may be
+    loaded already, which saves looking for the others; by default, all are looked for.
     """
     paths = table_paths(location)
     lines = batch.select(*BUSINESS_COLUMNS, "batch_id", "received_at")
     valid, bad = split_valid(lines)
 
-    existing_customers = _existing(spark, paths["dim_customer"])
+    existing_customers = _stored_dimension(spark, paths["dim_customer"])
     if not uniform_customers:
         customers = customer_first_variants(valid, customer_rule)
         if existing_customers is not None:
@@ -596,7 +627,7 @@ def load_batch(
 
     def appender(name: str, key_col: str, natural: Sequence[str]):
         def append() -> None:
-            existing = _existing(spark, paths[name])
+            existing = _stored_dimension(spark, paths[name])
             _append_new_keys(staged.select(*natural).distinct(), existing, key_col, natural, paths[name])
 
         return append
@@ -620,13 +651,11 @@ def load_batch(
         ]
     )
 
-    if fact_table:
-        stored_facts = spark.table(fact_table) if spark.catalog.tableExists(fact_table) else None
-    else:
-        stored_facts = _existing(spark, paths["fact_sales"])
-    facts = without_known_keys(earliest_copies(staged), stored_facts, "row_id", "sales_key")
-    dims = {n: spark.read.schema(TABLE_SCHEMAS[n]).parquet(paths[n]) for n in ("dim_customer", "dim_product", "dim_location", "dim_ship_mode")}
-    new_facts = resolve_fact(facts, dims["dim_customer"], dims["dim_product"], dims["dim_location"], dims["dim_ship_mode"])
+    stored_facts = _stored_facts(spark, paths, fact_table)
+    received = earliest_copies(staged) if suspects is None else first_received(staged, repeated=suspects.distinct())
+    facts = without_known_keys(received, stored_facts, "row_id", "sales_key", suspects=suspects)
+    dims = [_stored_dimension(spark, paths[n]) for n in ("dim_customer", "dim_product", "dim_location", "dim_ship_mode")]
+    new_facts = resolve_fact(facts, *dims)
     if fact_table:
         write_fact_table(new_facts, fact_table, "sales_key", fact_buckets, mode="append")
     else:
@@ -669,7 +698,9 @@ def load_batches(
     With ``skip_loaded`` a batch already in the batch log is not run again;
     without it, the rerun still adds nothing because every append is
     anti-joined against stored keys. ``fact_table`` and ``database`` are
-    passed on to :func:`load_batch`.
+    passed on to :func:`load_batch`. Into a warehouse without facts, only row
+    ids that several of the lines carry can be loaded twice; they are found
+    once, and each run looks for no others.
     """
     if batch_ids is None:
         batch_ids = [r.batch_id for r in lines.select("batch_id").distinct().orderBy("batch_id").collect()]
@@ -678,19 +709,26 @@ def load_batches(
     if left:
         # One pass deals the source out to a folder for each delivery; every run reads only its own.
         lines = lines.select(*BUSINESS_COLUMNS, "batch_id", "received_at").where(F.col("batch_id").isin(left))
+        stored_facts = _stored_facts(spark, table_paths(location), fact_table)
+        empty = stored_facts is None or stored_facts.isEmpty()
+        if empty:
+            repeated = repeated_keys(lines, "row_id")
+            lines = mark_repeated(lines, bounded_broadcast(repeated, BROADCAST_KEYS), "row_id", "suspect")
         deliveries = work_path(spark, "deliveries")
         lines.hint("rebalance", "batch_id").withColumn("delivery", F.col("batch_id")).write.partitionBy("delivery").parquet(deliveries)
         folders = spark.read.schema(T.StructType([*lines.schema, T.StructField("delivery", T.StringType())])).parquet(deliveries)
         varied = batches_with_customer_variants(folders)
     for bid in left:
+        delivery = folders.where(F.col("delivery") == bid)
         load_batch(
             spark,
             location,
-            folders.where(F.col("delivery") == bid),
+            delivery,
             bid,
             fact_table=fact_table,
             database=database,
             uniform_customers=bid not in varied,
+            suspects=delivery.where("suspect").select("row_id") if empty else None,
         )
     return read_warehouse(spark, location, fact_table)
 

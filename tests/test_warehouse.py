@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import reports
+from ledgerline.operators import reports, warehouse
 from ledgerline.operators.warehouse import (
     LoadError,
     assign_surrogate_keys,
@@ -255,3 +255,22 @@ def test_every_delivery_of_a_folder_loads_as_the_one_shot_build(spark, sf0001):
     built = star_view(write_warehouse(build_star(lines), work_path(spark, "built")))
     assert loaded.count() == built.count() > 0
     assert loaded.exceptAll(built).count() == 0
+
+
+def test_deliveries_do_not_bring_stored_dimensions_to_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "DELIVERY_BROADCAST_ROWS", 1)
+    plans = []
+    write = warehouse.write_fact_layout
+
+    def watched(fact, *args, **more):
+        plans.append(fact._jdf.queryExecution().optimizedPlan().toString())
+        write(fact, *args, **more)
+
+    monkeypatch.setattr(warehouse, "write_fact_layout", watched)
+    later = dt.datetime(2017, 4, 5)
+    first = [line(row_id=i, customer_id=f"C{i}", city=f"City {i}", product_id=f"P{i}") for i in (1, 2, 3)]
+    second = [line(row_id=i, customer_id=f"C{i}", batch_id="B2017-04", received_at=later) for i in (3, 4, 4, 5)]
+    wh = load_batches(spark, work_path(spark, "hashed"), lines_df(spark, first + second))
+    assert "strategy=shuffle_hash" in plans[-1]
+    loaded = {(r.sales_key, r.customer_id, r.city) for r in star_view(wh).collect()}
+    assert loaded == {(1, "C1", "City 1"), (2, "C2", "City 2"), (3, "C3", "City 3"), (4, "C4", "Calburg"), (5, "C5", "Calburg")}
