@@ -9,9 +9,11 @@ Every word and every pair of the corpus keeps its own entry. Frequent words are
 numbered, so that pairs of them take few bytes, and pairs are kept in slices of
 similar size: all pairs of a history are in one slice, but those of a very
 frequent word are spread over all slices, and only their sums are put together.
-Texts send each slice the pairs it has to look up, packed in the same way. Very
-frequent pairs are looked up where texts are read, since they would crowd a
-slice. How many words and pairs count as frequent is bounded.
+Texts are read in groups. A group sends each slice one packet of pairs to look up,
+and the slice answers it with one packet of sums. Slices and groups both grow with
+the square root of a large corpus, so that the number of packets grows no faster
+than the corpus. Very frequent pairs are looked up where texts are read, since they
+would crowd a slice. How many words and pairs count as frequent is bounded.
 
 A text's tokens are its words and one end; the end is also what comes before
 the first word. So each token is once a word and once a history.
@@ -21,10 +23,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
+from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,20 +42,45 @@ END = np.uint64(0x656E64)
 NUMBERED_WORDS = 1 << 19
 #: At most so many pairs, the most frequent, are looked up where texts are read.
 FREQUENT_PAIRS = 1 << 19
-#: Tokens of the training texts per slice of pairs. Words with over a quarter of that are spread over all slices.
+#: Tokens of the training texts per slice of pairs, at least. Words with over a quarter of that are spread over all slices.
 SLICE_TOKENS = 1 << 20
+#: Words are hashed in blocks of this size, which bounds the memory of a task.
+BLOCK_BYTES = 1 << 20
+#: Tokens of the texts that are handled together, at least, if a task has so many.
+GROUP_TOKENS = 1 << 19
+#: Slices and groups are made larger where a packet would be for fewer tokens than this on average.
+PACKET_TOKENS = 256
 #: Pair counts above this are taken as they are.
 DISCOUNTED = 5
+#: Slices answer in steps of 1 / STEPS, as integers: they take few bytes, and their sum doesn't depend on the order.
+STEPS = float(1 << 32)
 
 PACKED = "slice int, size int, packed binary"
 
 
-def _tokens(texts: pa.Array):
-    """Per block: the first row, all token hashes, those of the tokens before them, and the row of each."""
-    for first, data, bounds in text_blocks(texts):
-        words = hash_words(data, bounds, NOT_SPACE)
-        tokens = np.insert(words.hashes, words.offsets[1:], END)
-        yield first, tokens, np.append(END, tokens[:-1]), np.repeat(np.arange(len(bounds) - 1), np.diff(words.offsets) + 1)
+def _groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Groups of whole texts, which are the first column: the other columns, all token hashes, and the text of each token.
+
+    A group's last token is an end, so rolling its tokens by one gives what comes before each.
+    """
+    rows, tokens, lengths = [], [], []
+    for batch in batches:
+        others = batch.select(batch.schema.names[1:])
+        for first, data, bounds in text_blocks(batch[0], BLOCK_BYTES):
+            words = hash_words(data, bounds, NOT_SPACE)
+            rows.append(others.slice(first, len(bounds) - 1))
+            tokens.append(np.insert(words.hashes, words.offsets[1:], END))
+            lengths.append(np.diff(words.offsets) + 1)
+            if sum(map(len, tokens)) >= size:
+                yield _group(rows, tokens, lengths)
+                rows, tokens, lengths = [], [], []
+    if tokens:
+        yield _group(rows, tokens, lengths)
+
+
+def _group(rows: list[pa.RecordBatch], tokens: list[np.ndarray], lengths: list[np.ndarray]) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    lengths = np.concatenate(lengths)
+    return pa.Table.from_batches(rows), np.concatenate(tokens), np.repeat(np.arange(len(lengths)), lengths)
 
 
 def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -61,10 +92,9 @@ def _longs(values: np.ndarray) -> pa.Array:
 
 
 def _count_words(batches):
-    for batch in batches:
-        for _, tokens, _, _ in _tokens(batch["text"]):
-            words, count = np.unique(tokens, return_counts=True)
-            yield pa.RecordBatch.from_arrays([_longs(words), pa.array(count)], names=["word", "count"])
+    for _, tokens, _ in _groups(batches, GROUP_TOKENS):
+        words, count = np.unique(tokens, return_counts=True)
+        yield pa.RecordBatch.from_arrays([_longs(words), pa.array(count)], names=["word", "count"])
 
 
 def _least_count(counts: DataFrame, most: int) -> int:
@@ -95,13 +125,17 @@ class Numbering:
     counts: np.ndarray
     slices: int
     spread: int
+    group_tokens: int
 
     @classmethod
     def of(cls, hashes: np.ndarray, counts: np.ndarray, tokens: int) -> Numbering:
         by_count = np.lexsort((hashes, -counts))
         order = np.argsort(hashes[by_count])
         counts = counts[by_count]
-        return cls(hashes[by_count][order], order.astype(np.uint64), counts, tokens // SLICE_TOKENS + 1, int((counts * 4 > SLICE_TOKENS).sum()))
+        least = isqrt(PACKET_TOKENS * tokens)
+        slice_tokens = max(SLICE_TOKENS, least)
+        spread = int((counts * 4 > slice_tokens).sum())
+        return cls(hashes[by_count][order], order.astype(np.uint64), counts, tokens // slice_tokens + 1, spread, max(GROUP_TOKENS, least))
 
     def words(self, tokens: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
@@ -122,13 +156,13 @@ class Numbering:
     def deal(self, before: np.ndarray, after: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
         """The rows of ``columns``, packed per slice of their pair."""
         key = np.where(before < np.uint64(self.spread), _pair_keys(before, after), mix(before))
-        to = ((key >> np.uint64(32)) % np.uint64(self.slices)).astype(np.int32)
-        order = np.argsort(to, kind="stable")
-        slices, starts = np.unique(to[order], return_index=True)
+        slices, order = _in_order((key >> np.uint64(32)) % np.uint64(self.slices))
+        slices, starts = np.unique(slices, return_index=True)
         if len(slices):
-            rows = np.split(order, starts[1:])
-            packed = [_pack(*[c[r] for c in columns]) for r in rows]
-            yield pa.RecordBatch.from_arrays([pa.array(slices), pa.array(list(map(len, rows)), pa.int32()), pa.array(packed, pa.binary())], names=["slice", "size", "packed"])
+            bounds = np.append(starts, len(order))
+            columns = [c[order] for c in columns]
+            packed = [_pack(*[c[start:end] for c in columns]) for start, end in pairwise(bounds.tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(slices.astype(np.int32)), pa.array(np.diff(bounds).astype(np.int32)), pa.array(packed, pa.binary())], names=["slice", "size", "packed"])
 
 
 def _pack(first: np.ndarray, *others: np.ndarray) -> bytes:
@@ -146,13 +180,32 @@ def _unpack(size: int, packed: bytes, columns: int) -> np.ndarray:
     return values
 
 
+def _in_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values below 2**32 in rising order, and their places, which rise among equal ones."""
+    both = np.sort(values << np.uint64(32) | np.arange(len(values), dtype=np.uint64))
+    return both >> np.uint64(32), (both & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def _small(words: np.ndarray) -> np.ndarray:
+    """Words as values below 2**32 in the same order: numbers stay, hashes become their ranks above all numbers."""
+    least = np.uint64(1 << 31)
+    large = words >= least
+    small = words.copy()
+    small[large] = np.unique(words[large], return_inverse=True)[1].astype(np.uint64) + least
+    return small
+
+
 def _merge(pairs: np.ndarray) -> np.ndarray:
     """Rows ``before``, ``after``, ``count``, ``after_count``, sorted, with the counts of equal pairs added up."""
-    pairs = pairs[:, np.lexsort((pairs[1], pairs[0]))]
-    starts = np.flatnonzero(np.append(True, (pairs[:2, 1:] != pairs[:2, :-1]).any(axis=0))[: pairs.shape[1]])
-    merged = pairs[:, starts]
+    keys = _small(pairs[0])
+    keys <<= np.uint64(32)
+    keys |= _small(pairs[1])
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    merged = pairs[:, order[starts]]
     if len(starts):
-        merged[2] = np.add.reduceat(pairs[2], starts)
+        merged[2] = np.add.reduceat(pairs[2][order], starts)
     return merged
 
 
@@ -242,13 +295,12 @@ def train(docs: DataFrame, text: str = "text") -> KatzModel:
     numbering = Numbering.of(table["word"].to_numpy().view(np.uint64), table["count"].to_numpy(), total)
 
     def counted(batches, numbered: bool):
-        """Pairs of each block whose later word has a number, or has none."""
-        for batch in batches:
-            for _, after, before, _ in _tokens(batch["text"]):
-                before, after = numbering.words(before), numbering.words(after)
-                chosen = numbering.numbered(after) == numbered
-                before, after = before[chosen], after[chosen]
-                yield _merge(np.stack([before, after, np.ones_like(before), np.zeros_like(before)]))
+        """Pairs of each group of texts whose later word has a number, or has none."""
+        for _, tokens, _ in _groups(batches, numbering.group_tokens):
+            words = numbering.words(tokens)
+            chosen = numbering.numbered(words) == numbered
+            before, after = np.roll(words, 1)[chosen], words[chosen]
+            yield _merge(np.stack([before, after, np.ones_like(before), np.zeros_like(before)]))
 
     def common(batches):
         for pairs in counted(batches, True):
@@ -333,89 +385,127 @@ def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.nd
     return found, table[1][..., at[found]]
 
 
-def score(docs: DataFrame, model: KatzModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
+def _answers(texts: DataFrame, model: KatzModel) -> DataFrame:
+    """For each group of texts, its own packet of sums and one from each slice that it asks.
 
-    ``n_known`` counts the tokens that occur in the training texts. ``score``
-    is the log10 probability of the text under the model, ``base_score`` that
-    under word frequencies alone, with one added to each count. A null text is
-    scored as an empty one, which has only its end. Repeated rows score alike.
-    Columns named like the new ones are replaced.
+    ``texts`` has the texts and ``_row``, which names them. There are as many rows
+    as packets, not one for each text and slice.
     """
     weights, numbered, frequent_pairs = model.weights, model.numbered, model.pairs
     numbering = weights.numbering
 
-    def frequent(batches):
-        """Sums for each row of the texts over its numbered words and frequent pairs."""
-        for batch in batches:
-            for first, tokens, before, row in _tokens(batch["_text"]):
-                n = row[-1] + 1
-                tokens, before = numbering.words(tokens), numbering.words(before)
-                known = numbering.numbered(tokens)
-                base, extra = numbered[:, tokens[known].astype(np.int64)]
-                found, of_pairs = _find(frequent_pairs, _pair_keys(before, tokens))
-                extra = np.bincount(row[known], extra, n) + np.bincount(row[found], of_pairs, n)
-                counts = [np.ones(n, np.int64), np.bincount(row, minlength=n), np.bincount(row[known], minlength=n)]
-                sums = [*map(pa.array, counts), *(pa.array(v, pa.float64()) for v in (np.bincount(row[known], base, n), extra))]
-                yield pa.RecordBatch.from_arrays([batch["_row"].slice(first, n), *sums], names=["_of", "rows", "tokens", "known", "base", "extra"])
-
-    def others(batches):
-        """The pairs to look up: those that aren't frequent, so also all whose history has no number."""
-        for batch in batches:
-            for first, tokens, before, row in _tokens(batch["_text"]):
-                tokens, before = numbering.words(tokens), numbering.words(before)
-                rare = ~_find(frequent_pairs, _pair_keys(before, tokens))[0]
-                tokens, before = tokens[rare], before[rare]
-                of = np.asarray(batch["_row"])[first : first + row[-1] + 1].view(np.uint64)[row[rare]]
-                yield from numbering.deal(before, tokens, of, before, tokens)
+    def asked(batches):
+        """For each group of texts, a packet of pairs for each slice that has to look some up, and one of sums over the rest.
+
+        The sums of each text are over its numbered words and frequent pairs.
+        All other pairs are looked up, so also all whose history has no number.
+        A group is named by its place and its rows: if a lost task is run again
+        on rows in another order, its packets don't mix with those of before.
+        """
+        task = TaskContext.get().partitionId()
+        for place, (rows, tokens, text_of) in enumerate(_groups(batches, numbering.group_tokens)):
+            rows, n = rows["_row"].to_numpy().view(np.uint64), len(rows)
+            group = blake2b(np.array([task, place]).tobytes() + rows.tobytes(), digest_size=8).digest()
+            group = int.from_bytes(group, "little", signed=True)
+            tokens = numbering.words(tokens)
+            before = np.roll(tokens, 1)
+            found, of_pairs = _find(frequent_pairs, _pair_keys(before, tokens))
+            packets, names = 0, ["slice", "size", "packed", "group", "packets"]
+            for batch in numbering.deal(before[~found], tokens[~found], text_of[~found].astype(np.uint64), before[~found], tokens[~found]):
+                packets = len(batch)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([group] * packets), pa.nulls(packets, pa.int32())], names=names)
+            known = numbering.numbered(tokens)
+            base, extra = numbered[:, tokens[known].astype(np.int64)]
+            known = text_of[known]
+            extra = np.bincount(known, extra, n) + np.bincount(text_of[found], of_pairs, n)
+            sums = [np.bincount(text_of, minlength=n), np.bincount(known, minlength=n), np.bincount(known, base, n), extra]
+            packed = _pack(rows, *[c.view(np.uint64) for c in sums])
+            own = [[group % numbering.slices], [n], [packed], [group], [packets]]
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(own, (pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.int32()), strict=True)], names=names)
 
     def look_up(slices: pa.Table) -> pa.Table:
-        """Sums for each row of the texts, over its pairs in this slice.
+        """The answer to each packet: for its texts, sums over their pairs in this slice.
 
         Each token is once a history. So a word without a number is looked up
         as the history of a pair: whether it is known, and its values.
         """
-        asked, table = slices.filter(slices["asked"]), slices.filter(pc.invert(slices["asked"])).to_pylist()
-        parts = [(np.zeros(0, np.uint64), np.zeros((3, 0)))]
+        asks = pc.and_(pc.is_valid(slices["group"]), pc.is_null(slices["packets"]))
+        table, packets = slices.filter(pc.is_null(slices["group"])).to_pylist(), slices.filter(asks)
+        words, pairs = (np.zeros(0, np.uint64), np.zeros((3, 0))), (np.zeros(0, np.uint64), np.zeros(0))
         if table:
-            pairs = numbering.unpack(table[0]["size"], table[0]["packed"])
-            words, size, backoff, extra = weights.of(pairs)
-            words = words, np.stack([np.ones(len(size)), np.log10(size + 1), backoff])
-            keys = _pair_keys(*pairs[:2])
+            counts = numbering.unpack(table[0]["size"], table[0]["packed"])
+            histories, size, backoff, extra = weights.of(counts)
+            words = histories, np.stack([np.ones(len(size)), np.log10(size + 1), backoff])
+            keys = _pair_keys(*counts[:2])
             order = np.argsort(keys)
             pairs = keys[order], extra[order]
-            for size, packed in zip(asked["size"].to_pylist(), asked["packed"], strict=True):
-                of, before, after = _unpack(size, packed.as_py(), 3)
-                sums = np.zeros((3, size))
-                alone = np.flatnonzero(~numbering.numbered(before))
-                found, values = _find(words, before[alone])
-                sums[:, alone[found]] = values
-                found, extra = _find(pairs, _pair_keys(before, after))
-                sums[2, found] += extra
-                starts = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
-                sums = np.add.reduceat(sums, starts, axis=1)
-                some = sums.any(axis=0)
-                parts.append((of[starts][some], sums[:, some]))
-        rows, sums = (np.concatenate(p, axis=-1) for p in zip(*parts, strict=True))
-        return pa.table({"_of": _longs(rows), "known": sums[0].astype(np.int64), "base": sums[1], "extra": sums[2]})
 
+        def answers(sizes: np.ndarray, packed: pa.ChunkedArray) -> Iterator[tuple[int, bytes]]:
+            text_of, before, after = np.concatenate([_unpack(n, p.as_py(), 3) for n, p in zip(sizes.tolist(), packed, strict=True)], axis=1)
+            sums = np.zeros((3, len(before)))
+            alone = np.flatnonzero(~numbering.numbered(before))
+            found, values = _find(words, before[alone])
+            sums[:, alone[found]] = values
+            found, extra = _find(pairs, _pair_keys(before, after))
+            sums[2, found] += extra
+            text_of |= np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes) << np.uint64(32)
+            starts = np.flatnonzero(np.append(True, text_of[1:] != text_of[:-1]))
+            sums = np.add.reduceat(sums, starts, axis=1)
+            some = sums.any(axis=0)
+            text_of, sums = text_of[starts[some]], np.rint(sums[:, some] * [[1], [STEPS], [STEPS]]).astype(np.int64).view(np.uint64)
+            bounds = np.searchsorted(text_of >> np.uint64(32), np.arange(len(sizes) + 1, dtype=np.uint64))
+            text_of &= np.uint64(0xFFFFFFFF)
+            for start, end in pairwise(bounds.tolist()):
+                yield end - start, _pack(text_of[start:end], *sums[:, start:end])
+
+        sizes = packets["size"].to_numpy()
+        # Packets are small if there are many slices, so some are looked up together.
+        bounds = np.flatnonzero(np.diff(np.cumsum(sizes) // numbering.group_tokens, prepend=-1, append=-1))
+        found = [a for start, end in pairwise(bounds.tolist()) for a in answers(sizes[start:end], packets["packed"][start:end])]
+        answered = [packets["group"], packets["packets"], pa.array([n for n, _ in found], pa.int32()), pa.array([p for _, p in found], pa.binary())]
+        names = ["group", "packets", "size", "packed"]
+        return pa.concat_tables([pa.table(answered, names), slices.filter(pc.is_valid(slices["packets"])).select(names)])
+
+    packets = texts.mapInArrow(asked, f"{PACKED}, group long, packets int")
+    none = F.lit(None)
+    slices = model.slices.select("slice", "size", "packed", none.cast("long").alias("group"), none.cast("int").alias("packets"))
+    return packets.unionAll(slices).groupBy("slice").applyInArrow(look_up, "group long, packets int, size int, packed binary")
+
+
+def _added(parts: pa.Table) -> pa.Table:
+    """The sums of each text of a group, from its own packet and the answers of the slices."""
+    own, answers = parts.filter(pc.is_valid(parts["packets"])).to_pylist(), parts.filter(pc.is_null(parts["packets"]))
+    if len(own) != 1 or own[0]["packets"] != len(answers):
+        raise RuntimeError("The texts came in another order when a lost task was run again; store them before scoring.")
+    rows, tokens, known, base, extra = _unpack(own[0]["size"], own[0]["packed"], 5)
+    sums = np.zeros((3, len(rows)), np.int64)
+    for size, packed in zip(answers["size"].to_pylist(), answers["packed"], strict=True):
+        text_of, *values = _unpack(size, packed.as_py(), 4)
+        sums[:, text_of.astype(np.int64)] += np.stack(values).view(np.int64)
+    columns = [tokens.view(np.int64), known.view(np.int64) + sums[0], base.view(np.float64) + sums[1] / STEPS, extra.view(np.float64) + sums[2] / STEPS]
+    return pa.table([_longs(rows), *map(pa.array, columns)], ["_of", "_tokens", "_known", "_base", "_extra"])
+
+
+def score(docs: DataFrame, model: KatzModel, text: str = "text") -> DataFrame:
+    """``docs`` with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
+
+    ``n_known`` counts the tokens that occur in the training texts. ``score``
+    is the log10 probability of the text under the model, ``base_score`` that
+    under word frequencies alone, with one added to each count. A null text is
+    scored as an empty one, which has only its end. Repeated rows score alike.
+    Columns named like the new ones are replaced.
+    """
     names = {"n_tokens", "n_known", "train_tokens", "base_score", "score"}
     docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in names])
     row = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    texts = docs.select(row, F.col(text).alias("_text"))
-    asked = texts.mapInArrow(others, PACKED).withColumn("asked", F.lit(True))
-    sums = asked.unionAll(model.slices.withColumn("asked", F.lit(False))).groupBy("slice")
-    sums = sums.applyInArrow(look_up, "_of long, known long, base double, extra double")
-    none = F.lit(0).cast("long")
-    sums = sums.select("_of", none.alias("rows"), none.alias("tokens"), "known", "base", "extra")
-    sums = sums.unionAll(texts.mapInArrow(frequent, "_of long, rows long, tokens long, known long, base double, extra double"))
-    # Equal rows share their sums.
-    sums = sums.groupBy("_of").agg(*[(F.sum(c) / F.sum("rows")).alias(f"_{c}") for c in ("tokens", "known", "base", "extra")])
+    sums = _answers(docs.select(F.col(text), row), model).groupBy("group").applyInArrow(_added, "_of long, _tokens long, _known long, _base double, _extra double")
+    # Equal rows have equal sums.
+    sums = sums.dropDuplicates(["_of"])
     base = F.col("_base") - F.col("_tokens") * float(np.log10(model.tokens + model.distinct + 1))
     return docs.select("*", row).join(sums, F.col("_row") == F.col("_of")).select(
         *[F.col(f"`{c}`") for c in docs.columns],
-        F.col("_tokens").cast("long").alias("n_tokens"),
-        F.col("_known").cast("long").alias("n_known"),
+        F.col("_tokens").alias("n_tokens"),
+        F.col("_known").alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
         (base + F.col("_extra")).alias("score"),

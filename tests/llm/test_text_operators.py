@@ -169,7 +169,8 @@ def test_languages_of_mixed_and_odd_texts(spark):
     [
         {},
         {"NUMBERED_WORDS": 0, "FREQUENT_PAIRS": 0},  # no word has a number, and all pairs are looked up in slices
-        {"NUMBERED_WORDS": 6, "FREQUENT_PAIRS": 6, "SLICE_TOKENS": 40},  # many slices; frequent words are in all of them
+        {"NUMBERED_WORDS": 6, "FREQUENT_PAIRS": 6, "SLICE_TOKENS": 40, "PACKET_TOKENS": 0},  # many slices; frequent words are in all of them
+        {"NUMBERED_WORDS": 6, "FREQUENT_PAIRS": 6, "SLICE_TOKENS": 40, "PACKET_TOKENS": 0, "GROUP_TOKENS": 60},  # also many groups of texts
     ],
 )
 def test_word_probabilities(spark, monkeypatch, limits):
@@ -211,6 +212,29 @@ def test_rare_words_keep_their_own_pairs(spark):
     assert found["red fox"] > found["red blue"] + 4
 
 
+def test_slices_answer_for_many_texts_at_once(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SLICE_TOKENS", 100)
+    monkeypatch.setattr(language_model, "PACKET_TOKENS", 0)
+    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 0)
+    rng = random.Random(8)
+    texts = [(" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=60)),) for _ in range(300)]
+    docs = spark.createDataFrame([*texts, *texts[:20]], "text string").coalesce(1)
+    model = train_words(docs)
+    slices = model.weights.numbering.slices
+    assert slices > 150
+    # All texts are one group, so each slice has one answer, not one for each text.
+    assert language_model._answers(docs.selectExpr("text", "xxhash64(text) _row"), model).count() <= slices + 1
+    found = score_words(docs, model).collect()
+    assert len(found) == 320 and len({(r.text, r.score) for r in found}) == len(set(texts))
+
+
+@pytest.mark.parametrize("tokens", [10**8, 10**10, 10**12])
+def test_packets_grow_no_faster_than_the_corpus(tokens):
+    none = np.zeros(0, np.int64)
+    numbering = language_model.Numbering.of(none.view(np.uint64), none, tokens)
+    assert numbering.slices * tokens / numbering.group_tokens <= 1.01 * tokens / language_model.PACKET_TOKENS
+
+
 def test_untrained_model_still_scores(spark):
     rows = score_words(documents(spark), train_words(spark.createDataFrame([], SCHEMA))).collect()
     assert all(r.n_known == 0 and r.score <= 0 for r in rows)
